@@ -1,0 +1,23 @@
+"""Guards for joins with a small side.
+
+A side is broadcast only after counting it against a bound; beyond the bound
+the plan falls back to a shuffle join that Spark and AQE choose.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a caller-supplied lookup table may have to be broadcast.
+BROADCAST_ROW_LIMIT = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The count reads at most ``max_rows + 1`` rows of the small side.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
