@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.text import DEFAULT_TARGETS, words
 from wordtally.functions.time import utc_date
+from wordtally.operators.sizing import broadcast_if_small
 from wordtally.operators.topk import by_count_then_word, top_k
 
 
@@ -125,3 +126,19 @@ def vocabulary_growth_by_day(df: DataFrame, ts_col: str = "published_at",
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_day.select("day", "n_new_words",
                           F.sum("n_new_words").over(running).cast("bigint").alias("n_words_to_date"))
+
+
+def top_words_by_group(df: DataFrame, groups: DataFrame, key: str = "label",
+                       text_col: str = "description", k: int = 20) -> DataFrame:
+    """Top ``k`` words per known group of ``groups`` (e.g. topic labels with names).
+
+    Rows whose key is not in ``groups`` are left out before tokenizing.  The
+    per-group ranking gets a partial WindowGroupLimit below its shuffle, so a
+    hot group sends at most ``k`` rows per task.
+    """
+    known = broadcast_if_small(groups.select(key).distinct())
+    kept = df.join(known, key, "left_semi")
+    ranked = top_k(word_counts(kept, text_col, by=(key,)), k, by_count_then_word(), by=(key,))
+    names = broadcast_if_small(groups)
+    return ranked.join(names, key).select(key, *[c for c in groups.columns if c != key],
+                                          F.col("rank").cast("int"), "word", "count")

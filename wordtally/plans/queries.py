@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.operators import counts, tokens
+from wordtally.operators import counts, quality, sketches, targets, tokens
 from wordtally.plans.tables import load
 
 
@@ -120,3 +120,55 @@ def non_ascii_token_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 def tokens_per_record(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many records have each number of words."""
     return tokens.tokens_per_record(_articles(spark, base_dir))
+
+
+# -- caller-supplied targets, topics ------------------------------------------
+
+def custom_target_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Occurrences of every normalized target of every target list."""
+    return targets.custom_target_counts(_articles(spark, base_dir), load(spark, base_dir, "target_words"))
+
+
+def missing_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Normalized targets of every list that never occur."""
+    return targets.missing_targets(_articles(spark, base_dir), load(spark, base_dir, "target_words"))
+
+
+def top_words_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 most frequent words within each known topic, named from categories."""
+    return counts.top_words_by_group(_articles(spark, base_dir), load(spark, base_dir, "categories"),
+                                     key="label", k=20)
+
+
+# -- input checks --------------------------------------------------------------
+
+def input_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed: missing and blank text, no-word records, bad labels, missing times, repeats."""
+    return quality.input_quality_profile(_articles(spark, base_dir))
+
+
+def late_row_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed: how late records arrive after publication (threshold one hour)."""
+    return quality.late_row_audit(_articles(spark, base_dir), threshold_seconds=3600.0)
+
+
+# -- approximate answers ---------------------------------------------------------
+
+def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Estimated number of distinct words (HyperLogLog++)."""
+    return sketches.approx_distinct_words(_articles(spark, base_dir))
+
+
+def approx_top_words(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 most frequent words with count estimates."""
+    return sketches.approx_top_words(_articles(spark, base_dir))
+
+
+def approx_words_per_record_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of words per record."""
+    return sketches.words_per_record_quantiles(_articles(spark, base_dir))
+
+
+def approx_word_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Default-target counts from a count-min sketch (never below the truth)."""
+    return sketches.approx_word_lookup(_articles(spark, base_dir))
