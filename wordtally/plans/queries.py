@@ -10,8 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.operators import counts, quality, sketches, targets, tokens
+from wordtally.operators import counts, joblogs, quality, reports, sketches, targets, tokens
 from wordtally.plans.tables import load
+from wordtally.session import run_folder
+from wordtally.sources import history
 
 
 def _articles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -172,3 +174,63 @@ def approx_words_per_record_quantiles(spark: SparkSession, base_dir: str) -> Dat
 def approx_word_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Default-target counts from a count-min sketch (never below the truth)."""
     return sketches.approx_word_lookup(_articles(spark, base_dir))
+
+
+# -- published reports -------------------------------------------------------------
+
+def _reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load(spark, base_dir, "published_reports")
+
+
+def reconcile_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per corpus and date: do the target and all-word reports agree on each default target?"""
+    return reports.reconcile_counts(_reports(spark, base_dir))
+
+
+def missing_targets_per_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Default targets without a row in each latest target-word report."""
+    return reports.missing_targets_per_report(_reports(spark, base_dir))
+
+
+def targets_from_full_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Target-word reports derived from the latest all-word reports."""
+    return reports.targets_from_full_report(_reports(spark, base_dir))
+
+
+def published_report_validation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Size, repeated and conflicting words, total and superseded flag of every report."""
+    return reports.published_report_validation(_reports(spark, base_dir))
+
+
+def report_day_over_day_change(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each all-word report against the corpus's previous run date, word by word."""
+    return reports.day_over_day_change(_reports(spark, base_dir))
+
+
+def report_history_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge every published report into a new history table, twice, and read it back.
+
+    The second merge shows the upsert is safe to rerun: it rewrites nothing.
+    """
+    path = run_folder(spark, "report-history")
+    rows = _reports(spark, base_dir)
+    history.merge_reports(rows, path)
+    history.merge_reports(rows, path)
+    return history.history_view(spark, path)
+
+
+# -- job logs -------------------------------------------------------------------------
+
+def job_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per logged run: job, input, start, duration, outcome, records."""
+    return joblogs.run_summary(load(spark, base_dir, "job_logs"))
+
+
+def job_input_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per log file and input: runs, successes, failures, last outcome."""
+    return joblogs.input_status(load(spark, base_dir, "job_logs"))
+
+
+def job_stage_seconds(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Seconds spent per job and stage, from gaps between log lines."""
+    return joblogs.stage_seconds(load(spark, base_dir, "job_logs"))
