@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wordtally.operators import counts, joblogs, quality, reports, sketches, targets, tokens
 from wordtally.plans.tables import load
 from wordtally.session import run_folder
-from wordtally.sources import history
+from wordtally.sources import history, jsonl
 
 
 def _articles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -234,3 +234,29 @@ def job_input_status(spark: SparkSession, base_dir: str) -> DataFrame:
 def job_stage_seconds(spark: SparkSession, base_dir: str) -> DataFrame:
     """Seconds spent per job and stage, from gaps between log lines."""
     return joblogs.stage_seconds(load(spark, base_dir, "job_logs"))
+
+
+# -- landed JSON Lines ------------------------------------------------------------------
+
+def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return load(spark, base_dir, "raw_lines")
+
+
+def jsonl_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One record per non-blank landed line, malformed lines flagged."""
+    return jsonl.scan(_lines(spark, base_dir))
+
+
+def jsonl_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records that cannot give words from a JSON string description, with the reason."""
+    return jsonl.quarantine(_lines(spark, base_dir))
+
+
+def input_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per top-level field: presence, nulls and JSON types."""
+    return jsonl.input_profile(_lines(spark, base_dir))
+
+
+def landing_file_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed file: lines, records, malformed, no-word records, word occurrences."""
+    return jsonl.landing_file_stats(_lines(spark, base_dir))
