@@ -7,13 +7,16 @@ operators; these functions only wire tables to operators.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.operators import counts, joblogs, quality, reports, sketches, targets, tokens
+from wordtally.plans import jobs
 from wordtally.plans.tables import load
 from wordtally.session import run_folder
-from wordtally.sources import history, jsonl
+from wordtally.sources import history, jsonl, parquet
 
 
 def _articles(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -260,3 +263,25 @@ def input_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def landing_file_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed file: lines, records, malformed, no-word records, word occurrences."""
     return jsonl.landing_file_stats(_lines(spark, base_dir))
+
+
+# -- Parquet output ----------------------------------------------------------------------
+
+def parquet_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the all-word counts to a new folder (overwrite mode) and read them back from storage."""
+    path = run_folder(spark, "roundtrip")
+    parquet.write_parquet(counts.word_counts(_articles(spark, base_dir)), path)
+    return parquet.read_parquet(spark, path)
+
+
+def publish_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the default-target counts as one dated Parquet file; return its rows read back."""
+    out = run_folder(spark, "publish")
+    _, rows = parquet.publish(counts.target_counts(_articles(spark, base_dir)), out, "word_count",
+                              datetime.date.today())
+    return rows
+
+
+def report_readback_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publish the all-word counts, reopen the file and compare schema, rows and content."""
+    return jobs.readback_check(counts.word_counts(_articles(spark, base_dir)), run_folder(spark, "readback"))
