@@ -12,7 +12,7 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.operators import counts, joblogs, quality, reports, sketches, targets, tokens
+from wordtally.operators import classify, counts, joblogs, quality, reports, sketches, targets, tokens
 from wordtally.plans import jobs
 from wordtally.plans.tables import load
 from wordtally.session import run_folder
@@ -285,3 +285,20 @@ def publish_report(spark: SparkSession, base_dir: str) -> DataFrame:
 def report_readback_check(spark: SparkSession, base_dir: str) -> DataFrame:
     """Publish the all-word counts, reopen the file and compare schema, rows and content."""
     return jobs.readback_check(counts.word_counts(_articles(spark, base_dir)), run_folder(spark, "readback"))
+
+
+# -- topic model -------------------------------------------------------------------------
+
+def topic_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train on known topics (article_id % 5 != 0), save the model, predict every article.
+
+    The held-out accuracy is logged and kept on the returned frame's
+    ``held_out_accuracy`` attribute.
+    """
+    folder = run_folder(spark, "topic-model")
+    fitted, rows = classify.train(_articles(spark, base_dir), load(spark, base_dir, "categories"),
+                                  model_path=f"{folder}/model")
+    result = classify.predict(fitted.model, rows)
+    result.held_out_accuracy = fitted.held_out_accuracy
+    print(f"topic_classifier: held-out accuracy {fitted.held_out_accuracy} on {fitted.held_out_rows} rows")
+    return result
