@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 
 def running_max(df: DataFrame, partition: Sequence[str], order: str, value: str, out: str,
-                block: int, inclusive: bool = True, block_expr: F.Column | None = None) -> DataFrame:
+                block: int = 65_536, inclusive: bool = True,
+                block_expr: F.Column | None = None) -> DataFrame:
     """Add ``out``: max of ``value`` over rows of the same ``partition`` with ``order`` <= this row's.
 
     With ``inclusive=False`` only rows whose ``order`` is strictly smaller
