@@ -68,7 +68,11 @@ def count_min_sketch(df: DataFrame, text_col: str = "description",
 
 
 def _cells(word: F.Column, depth: int, width: int) -> F.Column:
-    return F.array(*[F.pmod(F.xxhash64(F.lit(r), word), F.lit(width)) for r in range(depth)])
+    """The ``depth`` cells of a word: double hashing ``h1 + r * h2`` from one 64-bit hash."""
+    h = F.xxhash64(word)
+    h1 = h.bitwiseAND(F.lit(0xFFFFFFFF))
+    h2 = F.shiftrightunsigned(h, 32)
+    return F.array(*[F.pmod(h1 + F.lit(r) * h2, F.lit(width)) for r in range(depth)])
 
 
 def sketch_width(relative_error: float = 0.001) -> int:

@@ -8,15 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 def load(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``.
 
-    A large corpus arrives as many files and row groups, so the scan already
-    runs in parallel.  A small table stored as a single row group would be
-    tokenized by one task; with ``spread`` such a single-split scan is
-    redistributed round-robin over the session's cores first.  This never
-    triggers on a multi-split input.
+    A large corpus arrives as many files and row groups, so its scan has far
+    more splits than there are cores and runs in parallel as it is.  A small
+    table stored as one row group is read by one task however many splits
+    it gets; with ``spread``, a scan with fewer splits than cores is
+    redistributed round-robin over the cores first, so tokenizing is not
+    single-threaded.  This never triggers on a corpus of realistic size.
     """
     df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if cores > 1 and df.rdd.getNumPartitions() == 1:
+        if cores > 1 and df.rdd.getNumPartitions() < cores:
             return df.repartition(cores)
     return df
