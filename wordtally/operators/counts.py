@@ -112,17 +112,18 @@ def vocabulary_growth_by_day(df: DataFrame, ts_col: str = "published_at",
                              text_col: str = "description") -> DataFrame:
     """New distinct words per UTC day and the running distinct total.
 
-    Work is a (day, word) aggregate, then each word's first day.  Only the
-    per-day rows (bounded by the calendar, not the corpus) meet in the final
-    running-sum window.
+    One pass over the text: distinct (day, word) pairs, each word's first day
+    by a window over that word's days (at most one row per day, so no
+    partition grows with the corpus), then one aggregate per day.  Only the
+    per-day rows, bounded by the calendar, meet in the running-sum window.
     """
     dated = df.where(F.col(ts_col).isNotNull()).select(utc_date(F.col(ts_col)).alias("day"), text_col)
     day_words = dated.select("day", F.explode(words(text_col)).alias("word")).distinct()
-    first_day = day_words.groupBy("word").agg(F.min("day").alias("day"))
-    new_per_day = first_day.groupBy("day").agg(F.count(F.lit(1)).alias("n_new_words"))
-    days = day_words.select("day").distinct()
-    per_day = days.join(new_per_day, "day", "left").select(
-        "day", F.coalesce("n_new_words", F.lit(0)).cast("bigint").alias("n_new_words"))
+    first = F.min("day").over(Window.partitionBy("word"))
+    per_day = (day_words.withColumn("first_day", first)
+                        .groupBy("day")
+                        .agg(F.count(F.when(F.col("day") == F.col("first_day"), 1)).cast("bigint")
+                              .alias("n_new_words")))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_day.select("day", "n_new_words",
                           F.sum("n_new_words").over(running).cast("bigint").alias("n_words_to_date"))

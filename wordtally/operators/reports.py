@@ -110,22 +110,32 @@ def published_report_validation(rows: DataFrame) -> DataFrame:
 
 
 def day_over_day_change(rows: DataFrame, prefix: str = FULL_PREFIX) -> DataFrame:
-    """Each latest report against the corpus's previous run date, word by word."""
+    """Each latest report against the corpus's previous run date, word by word.
+
+    Every latest report plays up to two roles: "current" for its own run date
+    and "previous" for the corpus's next run date.  A small role table (two
+    rows per report) is joined to the rows, and one aggregate per (corpus,
+    run date, word) takes each role's count, the larger one for a word listed
+    twice.  That replaces two joins and a full outer join with one shuffle.
+    The role table's size is only known once its stage has run, so the join
+    is left to AQE, which broadcasts it at runtime when it is small.
+    """
     latest = latest_headers(rows).where(F.col("prefix") == prefix)
     w = Window.partitionBy("corpus").orderBy("run_date")
-    steps = (latest.select("corpus", "run_date", "report_id",
-                           F.lag("run_date").over(w).alias("prev_run_date"),
-                           F.lag("report_id").over(w).alias("prev_id"))
-                   .where(F.col("prev_run_date").isNotNull()))
-    kept = rows.join(latest.select("report_id"), "report_id", "left_semi")
-    d = deduplicated_rows(kept)
-    cur = d.join(steps.select("report_id", "corpus", "run_date"), "report_id").select(
-        "corpus", "run_date", "word", F.col("count").alias("count"))
-    prev = d.join(steps.select(F.col("prev_id").alias("report_id"), "corpus", "run_date"), "report_id").select(
-        "corpus", "run_date", "word", F.col("count").alias("prev_count"))
-    both = cur.join(prev, ["corpus", "run_date", "word"], "full_outer")
-    both = both.join(steps.select("corpus", "run_date", "prev_run_date"), ["corpus", "run_date"])
-    c = F.coalesce("count", F.lit(0)).cast("bigint")
-    p = F.coalesce("prev_count", F.lit(0)).cast("bigint")
-    return both.select("corpus", "run_date", "prev_run_date", "word", c.alias("count"),
-                       p.alias("prev_count"), (c - p).alias("change"))
+    dated = latest.select("corpus", "run_date", "report_id",
+                          F.lag("run_date").over(w).alias("prev_run_date"),
+                          F.lead("run_date").over(w).alias("next_run_date"))
+    current = dated.where(F.col("prev_run_date").isNotNull()).select(
+        "report_id", "corpus", "run_date", "prev_run_date", F.lit("cur").alias("role"))
+    previous = dated.where(F.col("next_run_date").isNotNull()).select(
+        "report_id", "corpus", F.col("next_run_date").alias("run_date"),
+        F.col("run_date").alias("prev_run_date"), F.lit("prev").alias("role"))
+    roles = current.unionByName(previous)
+    tagged = rows.select("report_id", "word", "count").join(roles, "report_id")
+    merged = tagged.groupBy("corpus", "run_date", "prev_run_date", "word").agg(
+        F.max(F.when(F.col("role") == "cur", F.col("count"))).alias("c"),
+        F.max(F.when(F.col("role") == "prev", F.col("count"))).alias("p"))
+    c = F.coalesce("c", F.lit(0)).cast("bigint")
+    p = F.coalesce("p", F.lit(0)).cast("bigint")
+    return merged.select("corpus", "run_date", "prev_run_date", "word", c.alias("count"),
+                         p.alias("prev_count"), (c - p).alias("change"))
