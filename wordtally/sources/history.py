@@ -54,7 +54,9 @@ def merge_reports(reports: DataFrame, path: str) -> int:
     rows = rows.select("word", "report_id", "count", "written_at", *KEY).checkpoint()
     n_keys = rows.select(*KEY).distinct().count()
     if n_keys:
-        (rows.repartition(*KEY).write.mode("overwrite")
+        # Range partitioning on (key, word) keeps a small report in one file and
+        # splits a very large one over several tasks instead of one.
+        (rows.repartitionByRange(*KEY, "word").write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy(*KEY).parquet(path))
     return n_keys
