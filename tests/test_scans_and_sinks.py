@@ -33,3 +33,20 @@ def test_batch_table_replay_is_idempotent(spark):
     assert table.committed(spark) == [0, 1]
     assert sorted(map(tuple, table.latest(spark, ["word"]).collect())) == [("a", 3), ("b", 2)]
     assert sorted(map(tuple, table.summed(spark, ["word"], "count").collect())) == [("a", 4), ("b", 2)]
+
+
+def test_compaction_keeps_the_same_answers(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="wordtally-sink-"), "t")
+    sums = BatchTable(path, "word string, count bigint")
+    schema = "word string, count bigint"
+    sums.write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    sums.write(spark.createDataFrame([("a", 3)], schema), 1)
+    assert sums.compact(spark, sums.summed(spark, ["word"], "count")) == 1
+    sums.write(spark.createDataFrame([("b", 5), ("c", 1)], schema), 2)
+    assert sums.snapshots(spark) == [1]
+    assert sorted(map(tuple, sums.summed(spark, ["word"], "count").collect())) == [("a", 4), ("b", 7), ("c", 1)]
+    latest = BatchTable(os.path.join(os.path.dirname(path), "l"), schema)
+    latest.write(spark.createDataFrame([("a", 1), ("b", 2)], schema), 0)
+    latest.compact(spark, latest.latest(spark, ["word"]))
+    latest.write(spark.createDataFrame([("a", 9)], schema), 1)
+    assert sorted(map(tuple, latest.latest(spark, ["word"]).collect())) == [("a", 9), ("b", 2)]

@@ -43,6 +43,7 @@ class LandingCounts:
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
+        self.counts.compact(spark, self.cumulative(spark))
 
     def cumulative(self, spark: SparkSession) -> DataFrame:
         """``[word, count]`` over every taken file."""

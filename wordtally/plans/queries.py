@@ -251,8 +251,14 @@ def jsonl_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def jsonl_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records that cannot give words from a JSON string description, with the reason."""
-    return jsonl.quarantine(_lines(spark, base_dir))
+    """Write good records and the quarantine apart; return the quarantine as stored.
+
+    The per-reason counts of the run are printed as its metrics.
+    """
+    folder = run_folder(spark, "quarantine")
+    metrics = jsonl.ingest(_lines(spark, base_dir), f"{folder}/records", f"{folder}/quarantine")
+    print(f"jsonl_quarantine: {metrics}")
+    return parquet.read_parquet(spark, f"{folder}/quarantine")
 
 
 def input_profile(spark: SparkSession, base_dir: str) -> DataFrame:

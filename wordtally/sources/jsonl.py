@@ -60,22 +60,27 @@ def scan(lines: DataFrame) -> DataFrame:
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Records that cannot give words from a JSON string description, with the raw line."""
-    recs = parse_records(lines, keep_line=True)
-    return recs.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
+    return quarantined(parse_records(lines, keep_line=True))
 
 
-def split_good_and_quarantine(lines: DataFrame) -> tuple[DataFrame, DataFrame, Observation]:
-    """The parsed records, the quarantine rows, and an observation counting records per reason.
+def observed_records(lines: DataFrame) -> tuple[DataFrame, Observation]:
+    """Parsed records with an observation counting records and each quarantine reason.
 
-    The observation fills in when the good records are written.
+    The observation fills in with the first action over the records.
     """
     obs = Observation("jsonl_reasons")
     recs = parse_records(lines, keep_line=True).observe(
         obs, F.count(F.lit(1)).alias("records"),
         *[F.count(F.when(F.col("reason") == r, 1)).alias(r) for r in REASONS])
-    good = recs.select("file_name", "line_no", *RECORD_COLUMNS)
-    bad = recs.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
-    return good, bad, obs
+    return recs, obs
+
+
+def good_records(recs: DataFrame) -> DataFrame:
+    return recs.select("file_name", "line_no", *RECORD_COLUMNS)
+
+
+def quarantined(recs: DataFrame) -> DataFrame:
+    return recs.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
 
 
 def input_profile(lines: DataFrame) -> DataFrame:
@@ -120,3 +125,21 @@ def landing_file_stats(lines: DataFrame) -> DataFrame:
         F.count(F.when(F.col("malformed"), 1)).cast("bigint").alias("n_malformed"),
         F.count(F.when(F.col("n_words") == 0, 1)).cast("bigint").alias("n_no_words"),
         F.coalesce(F.sum("n_words"), F.lit(0)).cast("bigint").alias("n_tokens"))
+
+
+def ingest(lines: DataFrame, records_path: str, quarantine_path: str) -> dict:
+    """Write parsed records and quarantined lines to separate Parquet folders.
+
+    Returns the run's metrics: records and the count per quarantine reason.
+    The parsed records are persisted between the two writes, so each line is
+    parsed once.
+    """
+    recs, obs = observed_records(lines)
+    recs = recs.persist()
+    try:
+        good_records(recs).write.mode("overwrite").parquet(records_path)
+        metrics = dict(obs.get)
+        quarantined(recs).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        recs.unpersist()
+    return metrics

@@ -45,16 +45,25 @@ def article_stream(spark: SparkSession, landing: str, files_per_batch: int | Non
 
 def running_word_counts(stream: DataFrame, out: str, checkpoint: str,
                         targets: Iterable[str] | None = None,
-                        text_col: str = "description") -> StreamingQuery:
-    """Start the running all-word (or target-word) counts; new totals per batch go to ``out``."""
+                        text_col: str = "description", compact_every: int = 20) -> StreamingQuery:
+    """Start the running all-word (or target-word) counts; new totals per batch go to ``out``.
+
+    Every ``compact_every`` batches the current totals become a snapshot.
+    """
     toks = stream.select(F.explode(words(text_col)).alias("word"))
     if targets is not None:
         toks = toks.where(F.col("word").isin(list(targets)))
     counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     table = BatchTable(out, "word string, count bigint")
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        table.write(df, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            table.compact(df.sparkSession, table.latest(df.sparkSession, ["word"]))
+
     return (counts.writeStream.outputMode("update")
                   .option("checkpointLocation", checkpoint)
-                  .foreachBatch(lambda df, bid: table.write(df, bid))
+                  .foreachBatch(write)
                   .start())
 
 

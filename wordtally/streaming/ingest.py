@@ -56,14 +56,16 @@ class IngestSink:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        lines = file_lines(batch).persist()
-        good, bad, obs = jsonl.split_good_and_quarantine(lines)
-        self.records.write(good, batch_id)
-        self.quarantine.write(bad, batch_id)
-        m = obs.get
+        recs, obs = jsonl.observed_records(file_lines(batch))
+        recs = recs.persist()
+        try:
+            self.records.write(jsonl.good_records(recs), batch_id)
+            m = obs.get
+            self.quarantine.write(jsonl.quarantined(recs), batch_id)
+        finally:
+            recs.unpersist()
         self.metrics.write(spark.createDataFrame([tuple(int(m.get(k) or 0) for k in ["records", *jsonl.REASONS])],
                                                  METRICS_SCHEMA), batch_id)
-        lines.unpersist()
 
     def read_records(self, spark: SparkSession) -> DataFrame:
         return self.records.rows(spark).drop("batch")

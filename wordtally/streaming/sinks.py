@@ -12,7 +12,10 @@ counted twice.  Two reading modes cover the jobs here:
   deltas).
 
 Only the rows a batch changes are written, so storage grows with the
-updates rather than with the full table per batch.
+updates rather than with the full table per batch.  ``compact`` merges the
+latest snapshot and the batches after it into a new committed snapshot
+(``<path>/snapshot=<id>``), which bounds what a reader scans; readers use the
+newest committed snapshot plus the batches committed after it.
 """
 
 from __future__ import annotations
@@ -48,22 +51,52 @@ class BatchTable:
         fs, marker = _fs(spark, f"{self.path}/_commits/{batch_id}")
         fs.create(marker, True).close()
 
+    def snapshots(self, spark: SparkSession) -> list[int]:
+        fs, p = _fs(spark, f"{self.path}/_snapshots")
+        if not fs.exists(p):
+            return []
+        return sorted(int(s.getPath().getName()) for s in fs.listStatus(p)
+                      if s.getPath().getName().isdigit())
+
     def rows(self, spark: SparkSession) -> DataFrame:
         """Rows of every committed batch, with their ``batch`` number."""
-        done = self.committed(spark)
+        return self._batches_after(spark, None)
+
+    def _batches_after(self, spark: SparkSession, after: int | None) -> DataFrame:
+        done = [b for b in self.committed(spark) if after is None or b > after]
         full = f"{self.schema}, batch bigint"
         if not done:
             return spark.createDataFrame([], full)
-        df = spark.read.schema(full).option("basePath", self.path).parquet(
+        return spark.read.schema(full).option("basePath", self.path).parquet(
             *[f"{self.path}/batch={b}" for b in done])
-        return df
+
+    def _current_rows(self, spark: SparkSession) -> DataFrame:
+        """The newest snapshot (as batch ``id``) plus the batches committed after it."""
+        snaps = self.snapshots(spark)
+        if not snaps:
+            return self.rows(spark)
+        last = snaps[-1]
+        base = spark.read.schema(self.schema).parquet(f"{self.path}/snapshot={last}")
+        return base.withColumn("batch", F.lit(last).cast("bigint")).unionByName(
+            self._batches_after(spark, last))
 
     def latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
-        rows = self.rows(spark)
+        rows = self._current_rows(spark)
         values = [c for c in rows.columns if c not in keys and c != "batch"]
         best = F.max_by(F.struct(*values), F.col("batch"))
         return rows.groupBy(*keys).agg(best.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
     def summed(self, spark: SparkSession, keys: Sequence[str], value: str) -> DataFrame:
-        rows = self.rows(spark)
+        rows = self._current_rows(spark)
         return rows.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
+
+    def compact(self, spark: SparkSession, current: DataFrame) -> int | None:
+        """Commit ``current`` (this table's merged rows) as the snapshot of the last committed batch."""
+        done = self.committed(spark)
+        if not done:
+            return None
+        last = done[-1]
+        current.write.mode("overwrite").parquet(f"{self.path}/snapshot={last}")
+        fs, marker = _fs(spark, f"{self.path}/_snapshots/{last}")
+        fs.create(marker, True).close()
+        return last
