@@ -79,7 +79,14 @@ def train(articles: DataFrame, categories: DataFrame, model_path: str | None = N
     scored = _with_labels(model, model.transform(test)).agg(
         F.count(F.lit(1)).alias("n"),
         F.avg((F.col("predicted_label") == F.col("label")).cast("double")).alias("acc")).collect()[0]
-    return TopicModel(model, scored["acc"], int(scored["n"])), rows
+    fitted = TopicModel(model, scored["acc"], int(scored["n"]))
+    if model_path:
+        # The held-out figures are kept beside the saved model.
+        spark = articles.sparkSession
+        spark.createDataFrame([(fitted.held_out_accuracy, fitted.held_out_rows)],
+                              "held_out_accuracy double, held_out_rows bigint") \
+             .write.mode("overwrite").parquet(model_path.rstrip("/") + "_metrics")
+    return fitted, rows
 
 
 def predict(model: PipelineModel, rows: DataFrame) -> DataFrame:

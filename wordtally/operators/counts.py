@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtally.functions.text import DEFAULT_TARGETS, words
+from wordtally.functions.text import DEFAULT_TARGETS, word_total, words
 from wordtally.functions.time import utc_date
 from wordtally.operators.sizing import broadcast_if_small
 from wordtally.operators.topk import by_count_then_word, top_k
@@ -143,3 +143,34 @@ def top_words_by_group(df: DataFrame, groups: DataFrame, key: str = "label",
     names = broadcast_if_small(groups)
     return ranked.join(names, key).select(key, *[c for c in groups.columns if c != key],
                                           F.col("rank").cast("int"), "word", "count")
+
+
+def latest_deliveries(df: DataFrame, key: str = "article_id", arrival_col: str = "ingested_at") -> DataFrame:
+    """Each record's latest delivery: a redelivery replaces the earlier copy (and corrects its text).
+
+    ``max_by`` is a partial aggregate, so a record delivered many times is
+    combined in every task before the shuffle on ``key``.
+    """
+    cols = [c for c in df.columns if c != key]
+    latest = df.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(arrival_col)).alias("r"))
+    return latest.select(key, *[F.col(f"r.{c}").alias(c) for c in cols])
+
+
+def delivery_inflation(df: DataFrame, by: str = "feed", text_col: str = "description",
+                       key: str = "article_id", arrival_col: str = "ingested_at") -> DataFrame:
+    """Per ``by`` group: rows and words as delivered against each record's latest delivery.
+
+    Shows how much repeated and corrected deliveries change the counts.
+    """
+    all_rows = df.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.sum(word_total(text_col)).cast("bigint").alias("n_tokens"))
+    latest = latest_deliveries(df.select(key, arrival_col, by, text_col), key, arrival_col)
+    latest_rows = latest.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n_latest_rows"),
+        F.sum(word_total(text_col)).cast("bigint").alias("n_latest_tokens"))
+    joined = all_rows.join(latest_rows, by, "left")
+    return joined.select(
+        by, "n_rows", F.coalesce("n_latest_rows", F.lit(0)).cast("bigint").alias("n_latest_rows"),
+        "n_tokens", F.coalesce("n_latest_tokens", F.lit(0)).cast("bigint").alias("n_latest_tokens"),
+        (F.col("n_tokens") / F.col("n_latest_tokens")).cast("double").alias("token_inflation"))

@@ -80,6 +80,16 @@ def title_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.word_counts(_articles(spark, base_dir), "title")
 
 
+def word_count_latest_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All-word counts over each article's latest delivery, free of repeated deliveries."""
+    return counts.word_counts(counts.latest_deliveries(_articles(spark, base_dir)), "description")
+
+
+def delivery_inflation_by_feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per feed: rows and words as delivered against each article's latest delivery."""
+    return counts.delivery_inflation(_articles(spark, base_dir))
+
+
 def documents_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-word counts of the shared multilingual documents table."""
     return counts.word_counts(load(spark, base_dir, "documents"), "text")
