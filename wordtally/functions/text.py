@@ -14,7 +14,9 @@ no Python runs per row.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The default target words of the target-word report.
@@ -64,3 +66,9 @@ def is_blank(text: Column | str) -> Column:
 
 def has_non_ascii(text: Column | str) -> Column:
     return _col(text).rlike(NON_ASCII_PATTERN)
+
+
+def word_list(spark: SparkSession, targets: Iterable[str]) -> DataFrame:
+    """A one-column ``word`` frame of the given words (duplicates dropped), built inside Spark."""
+    unique = list(dict.fromkeys(targets))
+    return spark.range(1).select(F.explode(F.array(*[F.lit(t) for t in unique])).alias("word"))

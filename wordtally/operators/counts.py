@@ -12,7 +12,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wordtally.functions.text import DEFAULT_TARGETS, word_total, words
+from wordtally.functions.text import DEFAULT_TARGETS, word_list, word_total, words
 from wordtally.functions.time import utc_date
 from wordtally.operators.sizing import broadcast_if_small
 from wordtally.operators.topk import by_count_then_word, top_k
@@ -40,8 +40,7 @@ def target_counts(df: DataFrame, text_col: str = "description",
 
 def lookup(counts: DataFrame, targets: Iterable[str] = DEFAULT_TARGETS) -> DataFrame:
     """Each target with its count in ``counts``, 0 when absent: exactly one row per target."""
-    spark = counts.sparkSession
-    wanted = spark.createDataFrame([(t,) for t in dict.fromkeys(targets)], "word string")
+    wanted = word_list(counts.sparkSession, targets)
     hits = counts.join(wanted, "word", "left_semi")
     return (wanted.join(hits, "word", "left")
                   .select("word", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count")))
@@ -112,18 +111,18 @@ def vocabulary_growth_by_day(df: DataFrame, ts_col: str = "published_at",
                              text_col: str = "description") -> DataFrame:
     """New distinct words per UTC day and the running distinct total.
 
-    One pass over the text: distinct (day, word) pairs, each word's first day
-    by a window over that word's days (at most one row per day, so no
-    partition grows with the corpus), then one aggregate per day.  Only the
-    per-day rows, bounded by the calendar, meet in the running-sum window.
+    One tokenizing pass builds the distinct (day, word) pairs; each word's
+    first day and the set of days both read that same exchange, which Spark
+    reuses.  Only per-day rows, bounded by the calendar, meet in the final
+    join and running-sum window.
     """
     dated = df.where(F.col(ts_col).isNotNull()).select(utc_date(F.col(ts_col)).alias("day"), text_col)
     day_words = dated.select("day", F.explode(words(text_col)).alias("word")).distinct()
-    first = F.min("day").over(Window.partitionBy("word"))
-    per_day = (day_words.withColumn("first_day", first)
-                        .groupBy("day")
-                        .agg(F.count(F.when(F.col("day") == F.col("first_day"), 1)).cast("bigint")
-                              .alias("n_new_words")))
+    first_day = day_words.groupBy("word").agg(F.min("day").alias("day"))
+    new_per_day = first_day.groupBy("day").agg(F.count(F.lit(1)).alias("n_new_words"))
+    days = day_words.select("day").distinct()
+    per_day = days.join(new_per_day, "day", "left").select(
+        "day", F.coalesce("n_new_words", F.lit(0)).cast("bigint").alias("n_new_words"))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return per_day.select("day", "n_new_words",
                           F.sum("n_new_words").over(running).cast("bigint").alias("n_words_to_date"))

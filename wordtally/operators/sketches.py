@@ -6,8 +6,10 @@
   token adds one to ``depth`` cells ``(row, hash_row(word) mod width)``; the
   per-task partial aggregate keeps at most ``depth * width`` keys, so the
   shuffle is bounded by the sketch size, not the corpus.  A lookup takes the
-  minimum over its cells, which never undercounts and overcounts by at most
-  ``e / width`` of all occurrences with probability ``1 - exp(-depth)``.
+  minimum over its cells, which never undercounts.  With
+  ``width = 10 e / relative_error`` a row overcounts by more than
+  ``relative_error`` of all occurrences with probability at most 1/(10 e)
+  (Markov), so all ``depth`` rows do with probability below ``27^-depth``.
 """
 
 from __future__ import annotations
@@ -18,7 +20,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.functions.text import DEFAULT_TARGETS, word_total, words
+from wordtally.functions.text import DEFAULT_TARGETS, word_list, word_total, words
 from wordtally.operators.topk import by_count_then_word, top_k
 
 
@@ -56,12 +58,9 @@ def words_per_record_quantiles(df: DataFrame, text_col: str = "description",
 
 
 def count_min_sketch(df: DataFrame, text_col: str = "description",
-                     relative_error: float = 0.001, depth: int = 8) -> DataFrame:
-    """The sketch cells ``[row, cell, n]`` of the words of ``text_col``.
-
-    ``width`` is chosen so that ``e / width`` is a third of ``relative_error``.
-    """
-    width = int(math.ceil(3 * math.e / relative_error))
+                     relative_error: float = 0.001, depth: int = 4) -> DataFrame:
+    """The sketch cells ``[row, cell, n]`` of the words of ``text_col``."""
+    width = sketch_width(relative_error)
     toks = df.select(F.explode(words(text_col)).alias("word"))
     cells = toks.select(F.posexplode(_cells(F.col("word"), depth, width)).alias("row", "cell"))
     return cells.groupBy("row", "cell").agg(F.count(F.lit(1)).alias("n"))
@@ -76,14 +75,14 @@ def _cells(word: F.Column, depth: int, width: int) -> F.Column:
 
 
 def sketch_width(relative_error: float = 0.001) -> int:
-    return int(math.ceil(3 * math.e / relative_error))
+    return int(math.ceil(10 * math.e / relative_error))
 
 
 def sketch_lookup(spark: SparkSession, sketch: DataFrame, targets: Iterable[str],
-                  depth: int = 8, relative_error: float = 0.001) -> DataFrame:
+                  depth: int = 4, relative_error: float = 0.001) -> DataFrame:
     """``[word, est_count]`` for each target: the minimum over its sketch cells."""
     width = sketch_width(relative_error)
-    wanted = spark.createDataFrame([(t,) for t in dict.fromkeys(targets)], "word string")
+    wanted = word_list(spark, targets)
     probes = wanted.select("word", F.posexplode(_cells(F.col("word"), depth, width)).alias("row", "cell"))
     joined = probes.join(sketch, ["row", "cell"], "left")
     return joined.groupBy("word").agg(
@@ -92,6 +91,6 @@ def sketch_lookup(spark: SparkSession, sketch: DataFrame, targets: Iterable[str]
 
 def approx_word_lookup(df: DataFrame, text_col: str = "description",
                        targets: Iterable[str] = DEFAULT_TARGETS,
-                       relative_error: float = 0.001, depth: int = 8) -> DataFrame:
+                       relative_error: float = 0.001, depth: int = 4) -> DataFrame:
     sketch = count_min_sketch(df, text_col, relative_error, depth)
     return sketch_lookup(df.sparkSession, sketch, targets, depth, relative_error)
