@@ -115,3 +115,12 @@ def test_both_reports_agree(spark, workdir):
 def test_readback_check(spark, workdir):
     row = jobs.readback_check(counts.word_counts(_frame(spark)), workdir, run_date=DAY).collect()[0]
     assert (row.rows_written, row.rows_read, row.schema_ok, row.content_ok) == (3, 3, True, True)
+
+
+def test_publish_fails_without_a_data_file(spark, workdir):
+    staging = os.path.join(workdir, "_staging_word_count_20260401")
+    os.makedirs(staging)
+    staged = parquet.Staged(spark, staging, os.path.join(workdir, "word_count_20260401.parquet"), True)
+    with pytest.raises(parquet.PublishError):
+        staged.publish()
+    assert not os.path.exists(os.path.join(workdir, "word_count_20260401.parquet"))
