@@ -4,20 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Bytes of stored input per partition when a scan is spread (see ``load``).
+SPREAD_BYTES_PER_PARTITION = 1 << 20
+
+
+def _stored_bytes(spark: SparkSession, path: str) -> int:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return int(fs.getContentSummary(p).getLength())
+
 
 def load(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``.
 
-    A large corpus arrives as many files and row groups, so its scan has far
-    more splits than there are cores and runs in parallel as it is.  A small
-    table stored as one row group is read by one task however many splits
-    it gets; with ``spread``, a scan with fewer splits than cores is
-    redistributed round-robin over the cores first, so tokenizing is not
-    single-threaded.  This never triggers on a corpus of realistic size.
+    A large corpus arrives as many files and row groups, so its scan has at
+    least as many splits as there are cores and runs in parallel as it is.
+    A small table stored as one row group is read by one task however many
+    splits it gets.  With ``spread``, such a scan is redistributed
+    round-robin over about one partition per megabyte stored, at most one per
+    core, so tokenizing it is not single-threaded.  Tiny tables stay as they
+    are, and a corpus of realistic size never triggers it.
     """
-    df = spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
+    path = f"{base_dir.rstrip('/')}/{name}.parquet"
+    df = spark.read.parquet(path)
     if spread:
         cores = spark.sparkContext.defaultParallelism
-        if cores > 1 and df.rdd.getNumPartitions() < cores:
-            return df.repartition(cores)
+        current = df.rdd.getNumPartitions()
+        if current < cores:
+            wanted = min(cores, _stored_bytes(spark, path) // SPREAD_BYTES_PER_PARTITION)
+            if wanted > current:
+                return df.repartition(wanted)
     return df
