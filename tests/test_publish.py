@@ -124,3 +124,13 @@ def test_publish_fails_without_a_data_file(spark, workdir):
     with pytest.raises(parquet.PublishError):
         staged.publish()
     assert not os.path.exists(os.path.join(workdir, "word_count_20260401.parquet"))
+
+
+def test_folder_report_when_asked(spark, workdir):
+    inbound = os.path.join(workdir, "in")
+    _write_lines(inbound, "a.jsonl", LINES)
+    out = os.path.join(workdir, "out")
+    full = jobs.all_word_report(spark, inbound, out, DAY, single_file=False)
+    assert os.path.isdir(full.path) and _visible(out) == ["word_count_all_20260401.parquet"]
+    again = jobs.all_word_report(spark, inbound, out, DAY, single_file=False)
+    assert again.rows.count() == full.metrics["report_rows"]

@@ -146,13 +146,16 @@ class WindowedTargetCounts(_LateRowJob):
         return toks.groupBy("window_start", "word").agg(F.count(F.lit(1)).alias("count"))
 
     def after(self, spark: SparkSession, batch_id: int, prev: int | None, new_max: int | None) -> None:
-        # Windows ending at or before the watermark can no longer change.
+        # Windows ending at or before the watermark can no longer change.  The
+        # bounds are on the stored window_start column itself, so Parquet footer
+        # statistics skip delta files of other times.
         if new_max is None:
             return
-        lo = None if prev is None else prev - self.lateness
-        hi = new_max - self.lateness
-        end_us = F.unix_micros(F.col("window_start")) + F.lit(self.window)
-        closing = (end_us <= F.lit(hi)) if lo is None else ((end_us > F.lit(lo)) & (end_us <= F.lit(hi)))
+        hi = new_max - self.lateness - self.window
+        start = F.col("window_start")
+        closing = start <= F.timestamp_micros(F.lit(hi))
+        if prev is not None:
+            closing = closing & (start > F.timestamp_micros(F.lit(prev - self.lateness - self.window)))
         sums = self.deltas.rows(spark).where(F.col("batch") <= batch_id).where(closing)
         done = sums.groupBy("window_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
         self.closed.write(done.select("window_start", F.timestamp_micros(
