@@ -1,8 +1,10 @@
 """Where the library keeps durable intermediate data.
 
 Lineage is cut with ``DataFrame.checkpoint()`` into the shared folder named
-by the session's ``spark.checkpoint.dir``.  The library reads that setting
-and never invents a machine-local folder.
+by the session's ``spark.checkpoint.dir``.  The library reads that setting;
+only when it is unset does it use ``_checkpoints`` under the session's
+warehouse folder, which a cluster keeps on shared storage.  It never uses a
+machine-local temporary folder.
 """
 
 from __future__ import annotations
@@ -20,7 +22,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        configured = f"{warehouse.rstrip('/')}/_checkpoints"
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
