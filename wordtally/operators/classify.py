@@ -68,7 +68,8 @@ def train(articles: DataFrame, categories: DataFrame, model_path: str | None = N
     ``held_out`` is a boolean column over the rows (default: ``article_id % 5 == 0``).
     """
     held_out = held_out if held_out is not None else (F.col("article_id") % 5 == 0)
-    rows = with_features_input(latest_rows(articles))
+    needed = articles.select("article_id", "ingested_at", "title", "description", "label")
+    rows = with_features_input(latest_rows(needed))
     known_labels = broadcast_if_small(categories.select("label").distinct())
     known = rows.join(known_labels, "label", "left_semi")
     known = known.withColumn("held_out", held_out)

@@ -82,7 +82,8 @@ def title_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def word_count_latest_articles(spark: SparkSession, base_dir: str) -> DataFrame:
     """All-word counts over each article's latest delivery, free of repeated deliveries."""
-    return counts.word_counts(counts.latest_deliveries(_articles(spark, base_dir)), "description")
+    articles = _articles(spark, base_dir).select("article_id", "ingested_at", "description")
+    return counts.word_counts(counts.latest_deliveries(articles), "description")
 
 
 def delivery_inflation_by_feed(spark: SparkSession, base_dir: str) -> DataFrame:
