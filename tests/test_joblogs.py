@@ -45,3 +45,15 @@ def test_stage_seconds(spark):
     assert got["session"].n == 2 and abs(got["session"].total_seconds - (1.418 + 2.5)) < 1e-9
     assert got["stop"].n == 1 and abs(got["stop"].mean_seconds - 3.534) < 1e-9
     assert "begin" not in got
+
+
+def test_last_at_is_the_last_timestamped_line(spark):
+    # Made-up run whose clock steps back before its last line.
+    lines = ["2026-01-06 10:00:05,000 INFO [word_count] begin input=x out=/o",
+             "2026-01-06 10:00:09,000 INFO [word_count] session ready",
+             "2026-01-06 10:00:07,000 INFO [word_count] end ok",
+             "Traceback (most recent call last):"]
+    df = spark.createDataFrame([("l", i + 1, t) for i, t in enumerate(lines)],
+                               "log_file string, line_no bigint, line string")
+    r = joblogs.run_summary(df).collect()[0]
+    assert r.duration_seconds == 2.0 and r.outcome == "ok"

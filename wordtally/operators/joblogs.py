@@ -73,7 +73,7 @@ def run_summary(logs: DataFrame) -> DataFrame:
         F.max(F.when(is_begin, F.col("job"))).alias("job"),
         F.max(F.when(is_begin, F.regexp_extract(F.col("message"), r"input=([^ ]*)", 1))).alias("input"),
         F.max(F.when(is_begin, F.col("ts"))).alias("started_at"),
-        F.max(F.when(F.col("stamped"), F.col("ts"))).alias("last_at"),
+        F.max_by(F.col("ts"), F.when(F.col("stamped"), F.col("line_no"))).alias("last_at"),
         F.max(F.when(F.col("stamped") & (F.col("message") == "end ok"), 1)).isNotNull().alias("has_ok"),
         F.max(F.when(~F.col("stamped") | (F.col("level") == "ERROR"), 1)).isNotNull().alias("has_error"),
         F.min_by(F.when(records != "", records.cast("bigint")),

@@ -16,7 +16,7 @@ runs AS (
          max(job) FILTER (WHERE line_no = begin_line_no) AS job,
          max(regexp_extract(message, 'input=([^ ]*)', 1)) FILTER (WHERE line_no = begin_line_no) AS input,
          max(ts) FILTER (WHERE line_no = begin_line_no) AS started_at,
-         max(ts) FILTER (WHERE stamped) AS last_at,
+         arg_max(ts, line_no) FILTER (WHERE stamped) AS last_at,
          bool_or(stamped AND message = 'end ok') AS has_ok,
          bool_or(NOT stamped OR level = 'ERROR') AS has_error,
          arg_min(CAST(nullif(regexp_extract(message, 'records=(\d+)', 1), '') AS BIGINT), CASE WHEN regexp_matches(message, 'records=\d') THEN line_no END) AS records
