@@ -45,7 +45,7 @@ def with_features_input(df: DataFrame) -> DataFrame:
         "n_words", F.coalesce(F.size(words(F.col("description"))), F.lit(0)))
 
 
-def pipeline(smoothing: float = 1.0) -> Pipeline:
+def topic_model(smoothing: float = 1.0) -> Pipeline:
     """Topic codes are indexed to 0..k-1 for the model and mapped back after prediction."""
     return Pipeline(stages=[
         StringIndexer(inputCol="label", outputCol="label_idx", stringOrderType="alphabetAsc"),
@@ -73,7 +73,7 @@ def train(articles: DataFrame, categories: DataFrame, model_path: str | None = N
     known_labels = broadcast_if_small(categories.select("label").distinct())
     known = rows.join(known_labels, "label", "left_semi")
     known = known.withColumn("held_out", held_out)
-    model = pipeline().fit(known.where(~F.col("held_out")))
+    model = topic_model().fit(known.where(~F.col("held_out")))
     if model_path:
         model.write().overwrite().save(model_path)
     test = known.where(F.col("held_out") & (F.col("n_words") > 0))
