@@ -8,6 +8,7 @@ operators; these functions only wire tables to operators.
 from __future__ import annotations
 
 import datetime
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,8 @@ from wordtally.plans.tables import load
 from wordtally.session import run_folder
 from wordtally.sources import history, jsonl, parquet
 
+log = logging.getLogger(__name__)
+
 
 def _articles(spark: SparkSession, base_dir: str) -> DataFrame:
     return load(spark, base_dir, "articles")
@@ -264,11 +267,11 @@ def jsonl_scan(spark: SparkSession, base_dir: str) -> DataFrame:
 def jsonl_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write good records and the quarantine apart; return the quarantine as stored.
 
-    The per-reason counts of the run are printed as its metrics.
+    The per-reason counts of the run are logged as its metrics.
     """
     folder = run_folder(spark, "quarantine")
     metrics = jsonl.ingest(_lines(spark, base_dir), f"{folder}/records", f"{folder}/quarantine")
-    print(f"jsonl_quarantine: {metrics}")
+    log.info("jsonl_quarantine metrics: %s", metrics)
     return parquet.read_parquet(spark, f"{folder}/quarantine")
 
 
@@ -317,5 +320,5 @@ def topic_classifier(spark: SparkSession, base_dir: str) -> DataFrame:
                                   model_path=f"{folder}/model")
     result = classify.predict(fitted.model, rows)
     result.held_out_accuracy = fitted.held_out_accuracy
-    print(f"topic_classifier: held-out accuracy {fitted.held_out_accuracy} on {fitted.held_out_rows} rows")
+    log.info("topic_classifier: held-out accuracy %s on %d rows", fitted.held_out_accuracy, fitted.held_out_rows)
     return result

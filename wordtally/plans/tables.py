@@ -4,17 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wordtally.sources import fs
+
 # Bytes of stored input per partition when a scan is spread (see ``load``).
 SPREAD_BYTES_PER_PARTITION = 1 << 20
 
 
-def _stored_bytes(spark: SparkSession, path: str) -> int:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return int(fs.getContentSummary(p).getLength())
-
-
 def load(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
     """Read ``<base_dir>/<name>.parquet``.
 
@@ -32,7 +27,7 @@ def load(spark: SparkSession, base_dir: str, name: str, spread: bool = True) ->
         cores = spark.sparkContext.defaultParallelism
         current = df.rdd.getNumPartitions()
         if current < cores:
-            wanted = min(cores, _stored_bytes(spark, path) // SPREAD_BYTES_PER_PARTITION)
+            wanted = min(cores, fs.stored_bytes(spark, path) // SPREAD_BYTES_PER_PARTITION)
             if wanted > current:
                 return df.repartition(wanted)
     return df

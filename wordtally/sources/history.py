@@ -14,22 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.operators.reports import KEY, deduplicated_rows, headers
+from wordtally.sources import fs
 from wordtally.session import checkpoint_root
 
 HISTORY_SCHEMA = ("word string, report_id bigint, count bigint, written_at timestamp, "
                   "corpus string, prefix string, run_date date")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The history rows; an empty frame when nothing was merged yet."""
-    if not _exists(spark, path):
+    if not fs.exists(spark, path):
         return spark.createDataFrame([], HISTORY_SCHEMA)
     return spark.read.schema(HISTORY_SCHEMA).parquet(path)
 

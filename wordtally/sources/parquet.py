@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from wordtally.sources import fs
+
 REPORT_COLUMNS = [("word", StringType()), ("count", LongType())]
 
 
@@ -28,23 +30,8 @@ class PublishError(RuntimeError):
     """A report could not be written, moved or verified."""
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the entries directly under ``folder`` (empty when it does not exist)."""
-    fs, p = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    return sorted(s.getPath().getName() for s in fs.listStatus(p))
+    return fs.exists(spark, path)
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
@@ -83,9 +70,7 @@ class Staged:
     single_file: bool
 
     def data_files(self) -> list[str]:
-        fs, p = _fs(self.spark, self.staging)
-        found = fs.globStatus(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.staging + "/part-*"))
-        return sorted(s.getPath().toString() for s in (found or []))
+        return fs.glob(self.spark, self.staging + "/part-*")
 
     def read(self) -> DataFrame:
         files = self.data_files()
@@ -100,16 +85,14 @@ class Staged:
         files = self.data_files()
         if not files:
             raise PublishError(f"the write produced no data file under {self.staging}")
-        jvm = self.spark.sparkContext._jvm
-        fs, final = _fs(self.spark, self.final)
-        source = jvm.org.apache.hadoop.fs.Path(files[0]) if self.single_file else \
-            jvm.org.apache.hadoop.fs.Path(self.staging)
-        if fs.exists(final):
-            fs.delete(final, True)
-        if not fs.rename(source, final):
+        hadoop, final = fs.filesystem(self.spark, self.final)
+        source = fs.path(self.spark, files[0] if self.single_file else self.staging)
+        if hadoop.exists(final):
+            hadoop.delete(final, True)
+        if not hadoop.rename(source, final):
             raise PublishError(f"could not move {source} to {self.final}")
         if self.single_file:
-            fs.delete(jvm.org.apache.hadoop.fs.Path(self.staging), True)
+            hadoop.delete(fs.path(self.spark, self.staging), True)
         return self.final
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wordtally.sources import jsonl
+from wordtally.sources import fs, jsonl
 from wordtally.streaming.sinks import BatchTable
 
 RECORDS_SCHEMA = "file_name string, line_no bigint, title string, description string, label bigint, malformed boolean"
@@ -22,19 +22,12 @@ QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line strin
 METRICS_SCHEMA = "records bigint, " + ", ".join(f"{r} bigint" for r in jsonl.REASONS)
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(p).toString().rstrip("/")
-
-
 def landed_files(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of ``[file_name, value]``: each new file whole, named relative to ``landing``."""
     reader = spark.readStream.option("recursiveFileLookup", "true")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    root = qualified(spark, landing) + "/"
+    root = fs.qualified(spark, landing) + "/"
     path = F.col("_metadata.file_path")
     name = F.when(path.startswith(root), F.expr(f"substring(_metadata.file_path, {len(root) + 1})")).otherwise(path)
     return reader.text(landing, wholetext=True).select(name.alias("file_name"), F.col("value"))

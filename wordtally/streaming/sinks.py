@@ -25,11 +25,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+from wordtally.sources import fs
 
 
 class BatchTable:
@@ -38,25 +34,16 @@ class BatchTable:
         self.schema = schema
 
     def committed(self, spark: SparkSession) -> list[int]:
-        fs, p = _fs(spark, f"{self.path}/_commits")
-        if not fs.exists(p):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(p)
-                      if s.getPath().getName().isdigit())
+        return sorted(int(n) for n in fs.names(spark, f"{self.path}/_commits") if n.isdigit())
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         """Write one batch's rows and commit it; safe to repeat for the same batch id."""
         spark = df.sparkSession
         df.write.mode("overwrite").parquet(f"{self.path}/batch={batch_id}")
-        fs, marker = _fs(spark, f"{self.path}/_commits/{batch_id}")
-        fs.create(marker, True).close()
+        fs.touch(spark, f"{self.path}/_commits/{batch_id}")
 
     def snapshots(self, spark: SparkSession) -> list[int]:
-        fs, p = _fs(spark, f"{self.path}/_snapshots")
-        if not fs.exists(p):
-            return []
-        return sorted(int(s.getPath().getName()) for s in fs.listStatus(p)
-                      if s.getPath().getName().isdigit())
+        return sorted(int(n) for n in fs.names(spark, f"{self.path}/_snapshots") if n.isdigit())
 
     def rows(self, spark: SparkSession) -> DataFrame:
         """Rows of every committed batch, with their ``batch`` number."""
@@ -97,6 +84,5 @@ class BatchTable:
             return None
         last = done[-1]
         current.write.mode("overwrite").parquet(f"{self.path}/snapshot={last}")
-        fs, marker = _fs(spark, f"{self.path}/_snapshots/{last}")
-        fs.create(marker, True).close()
+        fs.touch(spark, f"{self.path}/_snapshots/{last}")
         return last
