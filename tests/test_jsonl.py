@@ -3,6 +3,7 @@
 import datetime
 import json
 import os
+import tempfile
 
 import pyarrow.parquet as pq
 import pytest
@@ -145,3 +146,27 @@ def test_landing_file_stats(spark):
     r = jsonl.landing_file_stats(df).collect()[0]
     assert r.n_lines == len(ODD_LINES) and r.n_records == len(ODD_LINES) - 2
     assert r.n_malformed == 4
+
+
+def test_line_numbers_across_file_splits(spark):
+    folder = tempfile.mkdtemp(prefix="wordtally-lines-")
+    # Made-up file large enough to be read as several splits.
+    with open(os.path.join(folder, "big.jsonl"), "w", encoding="utf-8", newline="") as f:
+        for i in range(1, 200001):
+            f.write('{"n": %d, "description": "line %d"}\n' % (i, i))
+    with open(os.path.join(folder, "small.jsonl"), "w", encoding="utf-8", newline="") as f:
+        f.write('one\n\nthree\r\nfour')
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(1 << 20))
+    try:
+        text = spark.read.option("lineSep", "\n").text(folder)
+        positions = jsonl.split_positions(jsonl.split_lines(text)).persist()
+        assert positions.select("_block").distinct().count() > 2
+        got = jsonl.number_lines(positions).collect()
+        positions.unpersist()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    big = {r.line_no: r.line for r in got if r.file_name.endswith("big.jsonl")}
+    assert len(big) == 200000 and all(big[n] == '{"n": %d, "description": "line %d"}' % (n, n) for n in big)
+    small = sorted((r.line_no, r.line) for r in got if r.file_name.endswith("small.jsonl"))
+    assert small == [(1, "one"), (2, ""), (3, "three\r"), (4, "four")]

@@ -24,6 +24,41 @@ def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
     return df.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
 
 
+def split_lines(text: DataFrame) -> DataFrame:
+    """``[file_name, _block, line]`` of a text scan; ``_block`` is the byte offset of the line's file split."""
+    return text.select(F.col("_metadata.file_path").alias("file_name"),
+                       F.col("_metadata.file_block_start").alias("_block"),
+                       F.col("value").alias("line"))
+
+
+def split_positions(lines: DataFrame) -> DataFrame:
+    """Add ``_row``, a per-task increasing id, to ``split_lines`` output straight from the scan.
+
+    It must be applied before any shuffle, so that the consecutive lines of a
+    split have consecutive ids.  Persist the result before ``number_lines``,
+    which reads it twice.
+    """
+    return lines.withColumn("_row", F.monotonically_increasing_id())
+
+
+def number_lines(positions: DataFrame) -> DataFrame:
+    """``[file_name, line_no, line]``: 1-based line numbers without reading a file whole.
+
+    A large file is read as several splits by several tasks.  A line's number
+    is the lines of the file's earlier splits plus its place in its own
+    split; the per-split counts are one small aggregate and a window over a
+    file's splits.
+    """
+    splits = positions.groupBy("file_name", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+    earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
+    joined = positions.join(splits, ["file_name", "_block"])
+    return joined.select("file_name",
+                         (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+                         "line")
+
+
 def parse_records(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:
     """One row per record (blank lines dropped), with its columns and the quarantine reason.
 

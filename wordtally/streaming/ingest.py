@@ -2,10 +2,11 @@
 
 Spark's file stream source records every file it has taken in the query's
 checkpoint, so each file is read exactly once across restarts.  Files are
-read whole (``wholetext``) so that line numbers are exact; a landed file is
-a bounded batch of lines.  Every micro-batch writes its good records and its
-quarantined lines to two ``BatchTable`` sinks and its per-reason counts to a
-third.
+read line by line, split across tasks like any text input; line numbers come
+from each line's file split and its place in it (``jsonl.number_lines``), so
+no file is ever held whole in one row.  Every micro-batch writes its good
+records and its quarantined lines to two ``BatchTable`` sinks and its
+per-reason counts to a third.
 """
 
 from __future__ import annotations
@@ -22,34 +23,33 @@ QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line strin
 METRICS_SCHEMA = "records bigint, " + ", ".join(f"{r} bigint" for r in jsonl.REASONS)
 
 
-def landed_files(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of ``[file_name, value]``: each new file whole, named relative to ``landing``."""
-    reader = spark.readStream.option("recursiveFileLookup", "true")
+def landed_lines(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the lines of newly landed files, with their split positions (LF ends a line)."""
+    reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    root = fs.qualified(spark, landing) + "/"
-    path = F.col("_metadata.file_path")
-    name = F.when(path.startswith(root), F.expr(f"substring(_metadata.file_path, {len(root) + 1})")).otherwise(path)
-    return reader.text(landing, wholetext=True).select(name.alias("file_name"), F.col("value"))
+    return jsonl.split_lines(reader.text(landing))
 
 
-def file_lines(files: DataFrame) -> DataFrame:
-    """``[file_name, line_no, line]``: lines split at LF; a final LF ends the last line."""
-    parts = F.split(F.col("value"), "\n")
-    lines = F.when(F.element_at(parts, -1) == "", F.slice(parts, 1, F.size(parts) - 1)).otherwise(parts)
-    return (files.select("file_name", F.posexplode(lines).alias("pos", "line"))
-                 .select("file_name", (F.col("pos") + 1).cast("bigint").alias("line_no"), "line"))
+def relative_names(lines: DataFrame, root: str) -> DataFrame:
+    """Replace each ``file_name`` URI by its path relative to the qualified ``root``."""
+    prefix = root.rstrip("/") + "/"
+    name = F.col("file_name")
+    rel = F.when(name.startswith(prefix), F.expr(f"substring(file_name, {len(prefix) + 1})")).otherwise(name)
+    return lines.withColumn("file_name", rel)
 
 
 class IngestSink:
-    def __init__(self, out: str):
+    def __init__(self, out: str, landing_root: str):
+        self.root = landing_root
         self.records = BatchTable(f"{out}/records", RECORDS_SCHEMA)
         self.quarantine = BatchTable(f"{out}/quarantine", QUARANTINE_SCHEMA)
         self.metrics = BatchTable(f"{out}/_metrics", METRICS_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        recs, obs = jsonl.observed_records(file_lines(batch))
+        positions = jsonl.split_positions(batch).persist()
+        recs, obs = jsonl.observed_records(relative_names(jsonl.number_lines(positions), self.root))
         recs = recs.persist()
         try:
             self.records.write(jsonl.good_records(recs), batch_id)
@@ -57,6 +57,7 @@ class IngestSink:
             self.quarantine.write(jsonl.quarantined(recs), batch_id)
         finally:
             recs.unpersist()
+            positions.unpersist()
         self.metrics.write(spark.createDataFrame([tuple(int(m.get(k) or 0) for k in ["records", *jsonl.REASONS])],
                                                  METRICS_SCHEMA), batch_id)
 
@@ -69,7 +70,7 @@ class IngestSink:
 
 def start_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str,
                  files_per_batch: int | None = None) -> tuple[StreamingQuery, IngestSink]:
-    sink = IngestSink(out)
-    q = (landed_files(spark, landing, files_per_batch).writeStream
+    sink = IngestSink(out, fs.qualified(spark, landing))
+    q = (landed_lines(spark, landing, files_per_batch).writeStream
          .option("checkpointLocation", checkpoint).foreachBatch(sink).start())
     return q, sink
