@@ -110,6 +110,14 @@ class _LateRowJob:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        # The late-row marking reads the batch more than once.
+        batch = batch.persist()
+        try:
+            self._run(spark, batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _run(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         prev = self.prev_max(spark, batch_id)
         marked = mark_late(batch, prev, self.lateness)
         obs = Observation(f"late-{batch_id}")
