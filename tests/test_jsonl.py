@@ -170,3 +170,72 @@ def test_line_numbers_across_file_splits(spark):
     assert len(big) == 200000 and all(big[n] == '{"n": %d, "description": "line %d"}' % (n, n) for n in big)
     small = sorted((r.line_no, r.line) for r in got if r.file_name.endswith("small.jsonl"))
     assert small == [(1, "one"), (2, ""), (3, "three\r"), (4, "four")]
+
+
+def _json_type(v):
+    if isinstance(v, bool):
+        return "boolean"
+    if isinstance(v, _Num):
+        return "integer" if v.lstrip("-").isdigit() else "number"
+    if isinstance(v, str):
+        return "string"
+    if isinstance(v, list):
+        return "array"
+    if isinstance(v, dict):
+        return "object"
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_input_profile_against_python(spark, folder, sf001, odd_dir):
+    base = sf001 if folder == "sf0.001" else odd_dir
+    t = pq.read_table(os.path.join(base, "raw_lines.parquet")).to_pylist()
+    n_records, fields = 0, {}
+    for r in t:
+        s = r["line"][1:] if r["line"].startswith("﻿") else r["line"]
+        s = s.rstrip(" \t\n\x0b\f\r")
+        if not s:
+            continue
+        n_records += 1
+        try:
+            obj = json.loads(s, parse_float=_Num, parse_int=lambda x: _Num(x))
+        except ValueError:
+            continue
+        if not isinstance(obj, dict):
+            continue
+        for k, v in obj.items():
+            f = fields.setdefault(k, [0, 0, set()])
+            f[0] += 1
+            if v is None:
+                f[1] += 1
+            else:
+                f[2].add(_json_type(v))
+    lines = spark.createDataFrame([(r["file_name"], r["line_no"], r["line"]) for r in t],
+                                  "file_name string, line_no bigint, line string")
+    got = {r.field: (r.n_records, r.n_present, r.n_null, r.types) for r in jsonl.input_profile(lines).collect()}
+    want = {k: (n_records, v[0], v[1], sorted(v[2])) for k, v in fields.items()}
+    assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_landing_file_stats_against_python(spark, folder, sf001, odd_dir):
+    from tests.test_tokenizer_properties import python_words
+    base = sf001 if folder == "sf0.001" else odd_dir
+    t = pq.read_table(os.path.join(base, "raw_lines.parquet")).to_pylist()
+    want = {}
+    for r in t:
+        w = want.setdefault(r["file_name"], [0, 0, 0, 0, 0])
+        w[0] += 1
+        rec = expected_record(r["line"])
+        if rec is None:
+            continue
+        n = len(python_words(rec[1] or ""))
+        w[1] += 1
+        w[2] += rec[3]
+        w[3] += n == 0
+        w[4] += n
+    lines = spark.createDataFrame([(r["file_name"], r["line_no"], r["line"], r["landed_at"]) for r in t],
+                                  "file_name string, line_no bigint, line string, landed_at timestamp")
+    got = {r.file_name: [r.n_lines, r.n_records, r.n_malformed, r.n_no_words, r.n_tokens]
+           for r in jsonl.landing_file_stats(lines).collect()}
+    assert got == want
