@@ -11,7 +11,6 @@ import datetime
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wordtally.operators import classify, counts, joblogs, quality, reports, sketches, targets, tokens
 from wordtally.plans import jobs
