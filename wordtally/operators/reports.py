@@ -45,12 +45,18 @@ def deduplicated_rows(rows: DataFrame) -> DataFrame:
     return rows.groupBy("report_id", "word").agg(F.max("count").alias("count"))
 
 
+def _of_prefix(rows: DataFrame, prefix: str) -> DataFrame:
+    """Rows of one report kind; all rows of a report share its prefix, so this
+    filter is exact and reaches the Parquet scan."""
+    return rows.where(F.col("prefix") == prefix)
+
+
 def latest_rows(rows: DataFrame, prefix: str | None = None,
                 words: Iterable[str] | None = None) -> DataFrame:
     """Deduplicated rows of the latest reports, optionally of one prefix and some words."""
-    latest = latest_headers(rows)
     if prefix is not None:
-        latest = latest.where(F.col("prefix") == prefix)
+        rows = _of_prefix(rows, prefix)
+    latest = latest_headers(rows)
     if words is not None:
         rows = rows.where(F.col("word").isin(list(words)))
     kept = rows.join(latest.select("report_id"), "report_id", "left_semi")
@@ -80,7 +86,8 @@ def reconcile_counts(rows: DataFrame, targets: Iterable[str] = DEFAULT_TARGETS)
 def missing_targets_per_report(rows: DataFrame, targets: Iterable[str] = DEFAULT_TARGETS) -> DataFrame:
     """Per latest target-word report: each target without a row in it."""
     targets = list(dict.fromkeys(targets))
-    latest = latest_headers(rows).where(F.col("prefix") == TARGET_PREFIX)
+    rows = _of_prefix(rows, TARGET_PREFIX)
+    latest = latest_headers(rows)
     probes = latest.select("corpus", "run_date", "report_id",
                            F.explode(F.array(*[F.lit(t) for t in targets])).alias("word"))
     present = rows.where(F.col("word").isin(targets)).select("report_id", "word")
@@ -120,7 +127,8 @@ def day_over_day_change(rows: DataFrame, prefix: str = FULL_PREFIX) -> DataFrame
     The role table's size is only known once its stage has run, so the join
     is left to AQE, which broadcasts it at runtime when it is small.
     """
-    latest = latest_headers(rows).where(F.col("prefix") == prefix)
+    rows = _of_prefix(rows, prefix)
+    latest = latest_headers(rows)
     w = Window.partitionBy("corpus").orderBy("run_date")
     dated = latest.select("corpus", "run_date", "report_id",
                           F.lag("run_date").over(w).alias("prev_run_date"),
