@@ -12,12 +12,13 @@ lateness, M being the largest event time among rows with a strictly earlier
 arrival time, rows of the same micro-batch included.  Each batch computes M
 per row with ``operators.scans.running_max`` (blocked by arrival minute, so
 no single-task window) and carries the batch's final M to the next batch in
-a one-row table.
+its progress table (one row per batch).
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
