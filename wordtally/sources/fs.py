@@ -53,3 +53,9 @@ def qualified(spark: SparkSession, location: str) -> str:
     """The fully qualified URI of ``location``, without a trailing slash."""
     fs, p = filesystem(spark, location)
     return fs.makeQualified(p).toString().rstrip("/")
+
+
+def path_of_uri(spark: SparkSession, uri: str):
+    """A Hadoop ``Path`` for a URI string such as Spark's ``_metadata.file_path`` (percent-encoded)."""
+    jvm = spark.sparkContext._jvm
+    return jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(uri))
