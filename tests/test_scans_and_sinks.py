@@ -50,3 +50,10 @@ def test_compaction_keeps_the_same_answers(spark):
     latest.compact(spark, latest.latest(spark, ["word"]))
     latest.write(spark.createDataFrame([("a", 9)], schema), 1)
     assert sorted(map(tuple, latest.latest(spark, ["word"]).collect())) == [("a", 9), ("b", 2)]
+
+
+def test_relative_names_are_decoded(spark):
+    from wordtally.streaming.ingest import relative_names
+    root = "file:/data/landing"
+    df = spark.createDataFrame([(root + "/in/a%20b+c%25.jsonl",), ("file:/other/x.jsonl",)], "file_name string")
+    assert [r.file_name for r in relative_names(df, root).collect()] == ["in/a b+c%.jsonl", "file:/other/x.jsonl"]

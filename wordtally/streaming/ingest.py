@@ -32,11 +32,15 @@ def landed_lines(spark: SparkSession, landing: str, files_per_batch: int | None
 
 
 def relative_names(lines: DataFrame, root: str) -> DataFrame:
-    """Replace each ``file_name`` URI by its path relative to the qualified ``root``."""
+    """Replace each ``file_name`` URI by its decoded path relative to the qualified ``root``.
+
+    File URIs are percent-encoded but leave ``+`` as is, so ``+`` is protected
+    before ``url_decode``, which would otherwise read it as a space.
+    """
     prefix = root.rstrip("/") + "/"
     name = F.col("file_name")
     rel = F.when(name.startswith(prefix), F.expr(f"substring(file_name, {len(prefix) + 1})")).otherwise(name)
-    return lines.withColumn("file_name", rel)
+    return lines.withColumn("file_name", F.url_decode(F.regexp_replace(rel, r"\+", "%2B")))
 
 
 class IngestSink:
