@@ -11,13 +11,15 @@ watermark: a row is late when its event time is before M minus the allowed
 lateness, M being the largest event time among rows with a strictly earlier
 arrival time, rows of the same micro-batch included.  Each batch computes M
 per row with ``operators.scans.running_max`` (blocked by arrival minute, so
-no single-task window) and carries the batch's final M to the next batch in
-its progress table (one row per batch).
+no single-task window) and passes a ``Carry`` of three numbers to the next
+batch in its progress table (one row per batch), so the rule stays exact
+wherever micro-batch boundaries fall.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -75,33 +77,80 @@ def read_running_counts(spark: SparkSession, out: str) -> DataFrame:
 
 # -- late rows and windowed counts ---------------------------------------------------
 
-def mark_late(batch: DataFrame, prev_max_us: int | None, lateness_micros: int,
+@dataclass(frozen=True)
+class Carry:
+    """What one batch passes to the next, as epoch microseconds (None before any row).
+
+    ``max_event``: the largest event time so far; ``last_arrival``: the latest
+    arrival time so far; ``before_last``: the largest event time among rows
+    that arrived strictly before ``last_arrival``.  The last two keep the rule
+    exact when rows with equal arrival times fall into two micro-batches.
+    """
+    max_event: int | None = None
+    last_arrival: int | None = None
+    before_last: int | None = None
+
+    def earlier_max(self, arrival_us: F.Column) -> F.Column:
+        """Largest event time of earlier batches among rows arriving strictly before ``arrival_us``."""
+        if self.last_arrival is None:
+            return F.lit(None).cast("bigint")
+        return F.when(arrival_us > F.lit(self.last_arrival), F.lit(self.max_event).cast("bigint")) \
+                .otherwise(F.lit(self.before_last).cast("bigint"))
+
+    def then(self, batch_max: int | None, batch_last: int | None, batch_before_last: int | None) -> "Carry":
+        """The carry after a batch with these figures (arrivals never go back in time)."""
+        if batch_last is None:
+            return self
+        if self.last_arrival is None or batch_last > self.last_arrival:
+            before = _max(self.max_event, batch_before_last)
+        else:
+            before = _max(self.before_last, batch_before_last)
+        return Carry(_max(self.max_event, batch_max), _max(self.last_arrival, batch_last), before)
+
+
+def _max(*values: int | None) -> int | None:
+    present = [v for v in values if v is not None]
+    return max(present) if present else None
+
+
+def mark_late(batch: DataFrame, carry: Carry, lateness_micros: int,
               event_col: str = "published_at", arrival_col: str = "ingested_at") -> DataFrame:
     """Rows with an event time, flagged ``late`` by the strict rule.
 
-    ``prev_max_us`` is the largest event time (epoch microseconds) of all
-    earlier batches, or None before the first.
+    Adds ``_ev`` and ``_arr`` (event and arrival in epoch microseconds) and
+    ``_seen``, the largest event time of this batch's rows that arrived
+    strictly earlier.
     """
-    rows = batch.where(F.col(event_col).isNotNull()).withColumn("_ev", F.unix_micros(F.col(event_col)))
-    block = F.floor(F.unix_micros(F.col(arrival_col)) / ARRIVAL_BLOCK_MICROS)
+    rows = (batch.where(F.col(event_col).isNotNull())
+                 .withColumn("_ev", F.unix_micros(F.col(event_col)))
+                 .withColumn("_arr", F.unix_micros(F.col(arrival_col))))
+    block = F.floor(F.col("_arr") / ARRIVAL_BLOCK_MICROS)
     rows = rows.withColumn("_all", F.lit(0))
-    marked = running_max(rows, ["_all"], arrival_col, "_ev", "_seen", inclusive=False, block_expr=block)
-    m = F.greatest(F.col("_seen"), F.lit(prev_max_us).cast("bigint"))
+    marked = running_max(rows, ["_all"], "_arr", "_ev", "_seen", inclusive=False, block_expr=block)
+    m = F.greatest(F.col("_seen"), carry.earlier_max(F.col("_arr")))
     late = m.isNotNull() & (F.col("_ev") < m - F.lit(lateness_micros))
-    return marked.withColumn("late", late).drop("_all", "_seen")
+    return marked.withColumn("late", late).drop("_all")
+
+
+PROGRESS_SCHEMA = ("max_event_us bigint, last_arrival_us bigint, before_last_us bigint, "
+                   "late bigint, kept bigint")
 
 
 class _LateRowJob:
-    """Shared batch logic: mark late rows, write this batch's deltas, carry the maximum."""
+    """Shared batch logic: mark late rows, write this batch's deltas, carry the maxima."""
 
     def __init__(self, out: str, lateness_micros: int, delta_schema: str):
         self.lateness = lateness_micros
-        self.state = BatchTable(f"{out}/_progress", "max_event_us bigint, late bigint, kept bigint")
+        self.state = BatchTable(f"{out}/_progress", PROGRESS_SCHEMA)
         self.deltas = BatchTable(f"{out}/deltas", delta_schema)
 
-    def prev_max(self, spark: SparkSession, batch_id: int) -> int | None:
-        done = self.state.rows(spark).where(F.col("batch") < batch_id)
-        return done.agg(F.max("max_event_us")).collect()[0][0]
+    def carry(self, spark: SparkSession, batch_id: int) -> Carry:
+        """The carry left by the last committed batch before ``batch_id``."""
+        done = self.state.rows(spark).where(F.col("batch") < batch_id).orderBy(F.col("batch").desc()).limit(1)
+        row = done.collect()
+        if not row:
+            return Carry()
+        return Carry(row[0]["max_event_us"], row[0]["last_arrival_us"], row[0]["before_last_us"])
 
     def deltas_of(self, kept: DataFrame) -> DataFrame:
         raise NotImplementedError
@@ -119,19 +168,20 @@ class _LateRowJob:
             batch.unpersist()
 
     def _run(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
-        prev = self.prev_max(spark, batch_id)
-        marked = mark_late(batch, prev, self.lateness)
+        before = self.carry(spark, batch_id)
+        marked = mark_late(batch, before, self.lateness)
         obs = Observation(f"late-{batch_id}")
         marked = marked.observe(obs, F.count(F.when(F.col("late"), 1)).alias("late"),
                                 F.count(F.when(~F.col("late"), 1)).alias("kept"),
-                                F.max("_ev").alias("max_ev"))
+                                F.max("_ev").alias("max_ev"), F.max("_arr").alias("last_arr"),
+                                F.max_by("_seen", "_arr").alias("before_last"))
         self.deltas.write(self.deltas_of(marked.where(~F.col("late"))), batch_id)
         got = obs.get
-        maxima = [v for v in (prev, got.get("max_ev")) if v is not None]
-        new_max = max(maxima) if maxima else None
-        self.after(spark, batch_id, prev, new_max)
-        self.state.write(spark.createDataFrame([(new_max, int(got["late"] or 0), int(got["kept"] or 0))],
-                                               "max_event_us bigint, late bigint, kept bigint"), batch_id)
+        after = before.then(got.get("max_ev"), got.get("last_arr"), got.get("before_last"))
+        self.after(spark, batch_id, before.max_event, after.max_event)
+        self.state.write(spark.createDataFrame(
+            [(after.max_event, after.last_arrival, after.before_last, int(got["late"] or 0), int(got["kept"] or 0))],
+            PROGRESS_SCHEMA), batch_id)
 
     def late_rows(self, spark: SparkSession) -> int:
         return int(self.state.rows(spark).agg(F.coalesce(F.sum("late"), F.lit(0))).collect()[0][0])
