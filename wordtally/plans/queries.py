@@ -28,42 +28,42 @@ def _articles(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- word counts over the article descriptions ------------------------------
 
 def word_count_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Occurrences of every word of the article descriptions."""
+    """Occurrences of every word of the article descriptions: the content of the all-word report."""
     return counts.word_counts(_articles(spark, base_dir), "description")
 
 
 def word_count_targets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Occurrences of the default targets; absent targets have no row."""
+    """Occurrences of the default targets, the content of the target-word report; absent targets have no row."""
     return counts.target_counts(_articles(spark, base_dir), "description")
 
 
 def word_lookup(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each default target's count, 0 when absent."""
+    """Each default target's count, 0 when absent, for dashboards that need every target listed."""
     return counts.lookup(counts.target_counts(_articles(spark, base_dir), "description"))
 
 
 def corpus_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records, word occurrences, distinct words and default-target occurrences."""
+    """Records, word occurrences, distinct words and default-target occurrences: the totals a report run is checked by."""
     return counts.corpus_stats(_articles(spark, base_dir), "description")
 
 
 def corpus_stats_by_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The corpus totals per delivering feed."""
+    """The corpus totals per delivering feed, to see which feeds drive the counts."""
     return counts.corpus_stats_by(_articles(spark, base_dir), ("feed",), "description")
 
 
 def top_words(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The 20 most frequent words in a repeatable order."""
+    """The 20 most frequent words in a repeatable order, as a stable preview of a report."""
     return counts.top_words(_articles(spark, base_dir), "description", 20)
 
 
 def report_preview(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Any twenty true rows of the all-word counts."""
+    """Any twenty true rows of the all-word counts: the cheapest look at a report."""
     return counts.preview(counts.word_counts(_articles(spark, base_dir), "description"), 20)
 
 
 def word_share(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each word's count and share of all occurrences."""
+    """Each word's count and share of all occurrences, to compare corpora of different sizes."""
     return counts.word_share(_articles(spark, base_dir), "description")
 
 
@@ -73,7 +73,7 @@ def word_count_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def word_count_by_feed(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All-word counts per delivering feed."""
+    """All-word counts per delivering feed, to compare the vocabularies of feeds."""
     return counts.word_counts(_articles(spark, base_dir), "description", by=("feed",))
 
 
@@ -94,34 +94,34 @@ def delivery_inflation_by_feed(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def documents_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All-word counts of the shared multilingual documents table."""
+    """All-word counts of the shared multilingual documents table, a larger stand-in corpus."""
     return counts.word_counts(load(spark, base_dir, "documents"), "text")
 
 
 def target_counts_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Default-target occurrences per UTC publication day."""
+    """Default-target occurrences per UTC publication day, to follow the targets over time."""
     return counts.target_counts_by_day(_articles(spark, base_dir))
 
 
 def vocabulary_growth_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
-    """New distinct words per publication day and the running total."""
+    """New distinct words per publication day and the running total, to see when the vocabulary saturates."""
     return counts.vocabulary_growth_by_day(_articles(spark, base_dir))
 
 
 # -- token-level views --------------------------------------------------------
 
 def split_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Raw pieces of each description, one row per occurrence."""
+    """Raw pieces of each description, one row per occurrence, before the tokenizer rewrites them."""
     return tokens.split_tokens(_articles(spark, base_dir))
 
 
 def normalize_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each distinct raw piece with its normalized word."""
+    """Each distinct raw piece with its normalized word, showing exactly how the tokenizer rewrites text."""
     return tokens.normalize_tokens(_articles(spark, base_dir))
 
 
 def clean_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Normalized non-empty words of each description, one row per occurrence."""
+    """Normalized non-empty words of each description, one row per occurrence, ready for counting."""
     return tokens.clean_tokens(_articles(spark, base_dir))
 
 
@@ -131,24 +131,24 @@ def target_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def non_ascii_token_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Pieces with non-ASCII characters, how they normalize, how often they occur."""
+    """Pieces with non-ASCII characters, how they normalize and how often they occur: what the ASCII-only word rule drops."""
     return tokens.non_ascii_token_audit(_articles(spark, base_dir))
 
 
 def tokens_per_record(spark: SparkSession, base_dir: str) -> DataFrame:
-    """How many records have each number of words."""
+    """How many records have each number of words, to spot empty and outsized records."""
     return tokens.tokens_per_record(_articles(spark, base_dir))
 
 
 # -- caller-supplied targets, topics ------------------------------------------
 
 def custom_target_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Occurrences of every normalized target of every target list."""
+    """Occurrences of every normalized target of every caller-supplied target list, typed in any case or spacing."""
     return targets.custom_target_counts(_articles(spark, base_dir), load(spark, base_dir, "target_words"))
 
 
 def missing_targets(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Normalized targets of every list that never occur."""
+    """Normalized targets of every list that never occur, which a report would silently leave out."""
     return targets.missing_targets(_articles(spark, base_dir), load(spark, base_dir, "target_words"))
 
 
@@ -161,12 +161,12 @@ def top_words_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
 # -- input checks --------------------------------------------------------------
 
 def input_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per feed: missing and blank text, no-word records, bad labels, missing times, repeats."""
+    """Per feed: missing and blank text, no-word records, bad labels, missing times and repeats, before they skew counts."""
     return quality.input_quality_profile(_articles(spark, base_dir))
 
 
 def late_row_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per feed: how late records arrive after publication (threshold one hour)."""
+    """Per feed: how late records arrive after publication (threshold one hour), to size streaming lateness allowances."""
     return quality.late_row_audit(_articles(spark, base_dir), threshold_seconds=3600.0)
 
 
@@ -209,7 +209,7 @@ def missing_targets_per_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def targets_from_full_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Target-word reports derived from the latest all-word reports."""
+    """Target-word reports derived from the latest all-word reports, to rebuild or cross-check them."""
     return reports.targets_from_full_report(_reports(spark, base_dir))
 
 
@@ -248,7 +248,7 @@ def job_input_status(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def job_stage_seconds(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Seconds spent per job and stage, from gaps between log lines."""
+    """Seconds spent per job and stage, from gaps between log lines, to see where runs spend their time."""
     return joblogs.stage_seconds(load(spark, base_dir, "job_logs"))
 
 
@@ -259,7 +259,7 @@ def _lines(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def jsonl_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """One record per non-blank landed line, malformed lines flagged."""
+    """One record per non-blank landed line, malformed lines flagged, as the jobs read them."""
     return jsonl.scan(_lines(spark, base_dir))
 
 
@@ -275,12 +275,12 @@ def jsonl_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def input_profile(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per top-level field: presence, nulls and JSON types."""
+    """Per top-level field: presence, nulls and JSON types, to see how the landed records drift."""
     return jsonl.input_profile(_lines(spark, base_dir))
 
 
 def landing_file_stats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per landed file: lines, records, malformed, no-word records, word occurrences."""
+    """Per landed file: lines, records, malformed, no-word records and word occurrences, to monitor ingestion."""
     return jsonl.landing_file_stats(_lines(spark, base_dir))
 
 
