@@ -68,3 +68,10 @@ def test_tokens_per_record_laws(spark):
     rows = tokens.tokens_per_record(df).collect()
     assert sum(r.n_records for r in rows) == len(EDGE_CASES)
     assert sum(r.n_words * r.n_records for r in rows) == tokens.clean_tokens(df).count()
+
+
+def test_lookup_with_no_targets_and_repeated_targets(spark):
+    df = _frame(spark)
+    assert counts.lookup(counts.word_counts(df), []).count() == 0
+    got = {r.word: r["count"] for r in counts.lookup(counts.word_counts(df), ["the", "the", "absent"]).collect()}
+    assert got == {"the": 4, "absent": 0}

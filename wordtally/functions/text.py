@@ -71,4 +71,5 @@ def has_non_ascii(text: Column | str) -> Column:
 def word_list(spark: SparkSession, targets: Iterable[str]) -> DataFrame:
     """A one-column ``word`` frame of the given words (duplicates dropped), built inside Spark."""
     unique = list(dict.fromkeys(targets))
-    return spark.range(1).select(F.explode(F.array(*[F.lit(t) for t in unique])).alias("word"))
+    words_array = F.array(*[F.lit(t) for t in unique]) if unique else F.array().cast("array<string>")
+    return spark.range(1).select(F.explode(words_array).alias("word"))
