@@ -239,3 +239,34 @@ def test_landing_file_stats_against_python(spark, folder, sf001, odd_dir):
     got = {r.file_name: [r.n_lines, r.n_records, r.n_malformed, r.n_no_words, r.n_tokens]
            for r in jsonl.landing_file_stats(lines).collect()}
     assert got == want
+
+
+def expected_reason(line):
+    s = line[1:] if line.startswith("﻿") else line
+    s = s.rstrip(" \t\n\x0b\f\r")
+    if not s:
+        return None
+    try:
+        obj = json.loads(s, parse_float=_Num, parse_int=lambda x: _Num(x))
+    except ValueError:
+        return "malformed"
+    if not isinstance(obj, dict):
+        return "malformed"
+    if "description" not in obj:
+        return "description_missing"
+    if obj["description"] is None:
+        return "description_null"
+    v = obj["description"]
+    return None if isinstance(v, str) and not isinstance(v, _Num) else "description_not_string"
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
+def test_quarantine_against_python(spark, folder, sf001, odd_dir):
+    base = {"sf0.001": sf001, "odd": odd_dir}.get(folder) or os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    t = pq.read_table(os.path.join(base, "raw_lines.parquet")).to_pylist()
+    want = {(r["file_name"], r["line_no"]): (expected_reason(r["line"]), r["line"]) for r in t}
+    want = {k: v for k, v in want.items() if v[0] is not None}
+    lines = spark.createDataFrame([(r["file_name"], r["line_no"], r["line"]) for r in t],
+                                  "file_name string, line_no bigint, line string")
+    got = {(r.file_name, r.line_no): (r.reason, r.line) for r in jsonl.quarantine(lines).collect()}
+    assert got == want

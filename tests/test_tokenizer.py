@@ -75,3 +75,12 @@ def test_lookup_with_no_targets_and_repeated_targets(spark):
     assert counts.lookup(counts.word_counts(df), []).count() == 0
     got = {r.word: r["count"] for r in counts.lookup(counts.word_counts(df), ["the", "the", "absent"]).collect()}
     assert got == {"the": 4, "absent": 0}
+
+
+def test_preview_rows_are_true_counts(spark):
+    df = _frame(spark)
+    full = {r.word: r["count"] for r in counts.word_counts(df).collect()}
+    shown = counts.preview(counts.word_counts(df), 20).collect()
+    assert len(shown) == min(20, len(full))
+    assert all(full[r.word] == r["count"] for r in shown)
+    assert len({r.word for r in shown}) == len(shown)
