@@ -51,3 +51,11 @@ def test_carry_bookkeeping():
     assert (c.max_event, c.last_arrival, c.before_last) == (10, 5, None)
     c = c.then(7, 9, 4)
     assert (c.max_event, c.last_arrival, c.before_last) == (10, 9, 10)
+
+
+def test_batches_without_target_words_still_advance_the_carry(spark):
+    job = _job(WindowedTargetCounts)
+    job(spark.createDataFrame([_row(1, 100, 0, "no targets here")], SCHEMA), 0)
+    job(spark.createDataFrame([_row(2, 50, 1, "the")], SCHEMA), 1)
+    assert job.late_rows(spark) == 1
+    assert job.result(spark).count() == 0

@@ -134,3 +134,14 @@ def test_folder_report_when_asked(spark, workdir):
     assert os.path.isdir(full.path) and _visible(out) == ["word_count_all_20260401.parquet"]
     again = jobs.all_word_report(spark, inbound, out, DAY, single_file=False)
     assert again.rows.count() == full.metrics["report_rows"]
+
+
+def test_empty_input_gives_an_empty_report(spark, workdir):
+    inbound = os.path.join(workdir, "in")
+    # Made-up input: only blank lines and a record without a description.
+    _write_lines(inbound, "a.jsonl", ["", "   ", '{"title": "no text"}'])
+    out = os.path.join(workdir, "out")
+    full = jobs.all_word_report(spark, inbound, out, DAY)
+    assert full.rows.count() == 0 and parquet.schema_matches(full.rows)
+    assert full.metrics["records"] == 1 and full.metrics["tokens"] == 0
+    assert spark.range(3).count() == 3  # the caller's session is still usable

@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from wordtally.functions.observed import observed, reported
 from wordtally.functions.text import DEFAULT_TARGETS, word_total
 from wordtally.operators.counts import word_counts
 from wordtally.sources import jsonl
@@ -38,11 +39,24 @@ def read_corpus(spark: SparkSession, input_path: str) -> DataFrame:
     return jsonl.parse_records(jsonl.read_jsonl_lines(spark, input_path))
 
 
+def _record_metrics(records: DataFrame) -> list[F.Column]:
+    return [F.count(F.lit(1)).alias("records"),
+            F.count(F.when(F.col("malformed"), 1)).alias("malformed"),
+            F.coalesce(F.sum(word_total("description")), F.lit(0)).alias("tokens")]
+
+
+def _input_metrics(records: DataFrame, obs: Observation) -> dict:
+    """Record totals observed during the write; recounted only if Spark pruned the observation
+    (which happens when no word at all reached the report)."""
+    got = reported(obs)
+    if got is None:
+        got = records.agg(*_record_metrics(records)).collect()[0].asDict()
+    return {"records": got["records"], "malformed": got["malformed"], "tokens": got["tokens"] or 0}
+
+
 def _observed_counts(records: DataFrame, targets: Iterable[str] | None) -> tuple[DataFrame, Observation, Observation]:
     rec_obs = Observation("records")
-    records = records.observe(rec_obs, F.count(F.lit(1)).alias("records"),
-                              F.count(F.when(F.col("malformed"), 1)).alias("malformed"),
-                              F.sum(word_total("description")).alias("tokens"))
+    records = records.observe(rec_obs, *_record_metrics(records))
     counts = word_counts(records, "description")
     if targets is not None:
         counts = counts.where(F.col("word").isin(list(targets)))
@@ -70,18 +84,18 @@ def report_job(spark: SparkSession, input_path: str, output_dir: str, prefix: st
     # A stopped earlier run may have left this report's staging folder; the
     # staging write below overwrites it and publishing removes it.
     recovered = path_exists(spark, staging_path(output_dir, prefix, run_date))
-    counts, rec_obs, out_obs = _observed_counts(read_corpus(spark, input_path), targets)
+    corpus = read_corpus(spark, input_path)
+    counts, rec_obs, out_obs = _observed_counts(corpus, targets)
     staged = stage(counts, output_dir, prefix, run_date, single_file)
-    written = out_obs.get["rows"]
+    out = observed(out_obs, rows=0, occurrences=0)
+    written = out["rows"]
     staged_rows = staged.read()
     if not schema_matches(staged_rows):
         raise PublishError(f"staged report has schema {staged_rows.schema.simpleString()}")
     path = staged.publish()
     rows = _verify(spark, path, written)
-    rec = rec_obs.get
-    metrics = {"records": rec["records"], "malformed": rec["malformed"], "tokens": rec["tokens"] or 0,
-               "report_rows": written, "occurrences": out_obs.get["occurrences"],
-               "recovered_staging": recovered}
+    metrics = {**_input_metrics(corpus, rec_obs), "report_rows": written,
+               "occurrences": out["occurrences"], "recovered_staging": recovered}
     if targets is not None:
         metrics["matched"] = metrics["occurrences"]
     return Report(path, rows, metrics)
@@ -110,28 +124,30 @@ def both_reports(spark: SparkSession, input_path: str, output_dir: str,
     checked before either is moved into place.
     """
     run_date = run_date or datetime.date.today()
-    counts, rec_obs, out_obs = _observed_counts(read_corpus(spark, input_path), None)
+    corpus = read_corpus(spark, input_path)
+    counts, rec_obs, out_obs = _observed_counts(corpus, None)
     full = stage(counts, output_dir, FULL_PREFIX, run_date)
-    full_rows = out_obs.get["rows"]
+    out = observed(out_obs, rows=0, occurrences=0)
+    full_rows = out["rows"]
     staged_full = full.read()
     hits = staged_full.where(F.col("word").isin(list(targets)))
     hit_obs = Observation("targets")
     part = stage(hits.observe(hit_obs, F.count(F.lit(1)).alias("rows"),
                               F.coalesce(F.sum("count"), F.lit(0)).alias("occurrences")),
                  output_dir, TARGET_PREFIX, run_date)
-    target_rows = hit_obs.get["rows"]
+    hit = observed(hit_obs, rows=0, occurrences=0)
+    target_rows = hit["rows"]
     for staged, n in ((full, full_rows), (part, target_rows)):
         got = staged.read()
         if not schema_matches(got) or got.count() != n:
             raise PublishError(f"staged report {staged.staging} failed its check; nothing published")
     full_path = full.publish()
     target_path = part.publish()
-    rec = rec_obs.get
-    base = {"records": rec["records"], "malformed": rec["malformed"], "tokens": rec["tokens"] or 0}
+    base = _input_metrics(corpus, rec_obs)
     full_report = Report(full_path, _verify(spark, full_path, full_rows),
-                         {**base, "report_rows": full_rows, "occurrences": out_obs.get["occurrences"]})
+                         {**base, "report_rows": full_rows, "occurrences": out["occurrences"]})
     target_report = Report(target_path, _verify(spark, target_path, target_rows),
-                           {**base, "report_rows": target_rows, "matched": hit_obs.get["occurrences"]})
+                           {**base, "report_rows": target_rows, "matched": hit["occurrences"]})
     return target_report, full_report
 
 
@@ -153,7 +169,7 @@ def readback_check(counts: DataFrame, output_dir: str, prefix: str = FULL_PREFIX
     spark = counts.sparkSession
     obs = Observation("written")
     path, back = publish(counts.observe(obs, *fingerprint(counts)), output_dir, prefix, run_date)
-    written = obs.get
+    written = observed(obs, rows=0, hash_sum=0)
     read = back.agg(*fingerprint(back)).collect()[0]
     schema_ok = schema_matches(back)
     content_ok = schema_ok and read["rows"] == written["rows"] and read["hash_sum"] == written["hash_sum"]

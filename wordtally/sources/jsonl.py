@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wordtally.functions import jsonline as J
+from wordtally.functions.observed import observed
 from wordtally.functions.text import word_total
 
 RECORD_COLUMNS = ["title", "description", "label", "malformed"]
@@ -173,7 +174,7 @@ def ingest(lines: DataFrame, records_path: str, quarantine_path: str) -> dict:
     recs = recs.persist()
     try:
         good_records(recs).write.mode("overwrite").parquet(records_path)
-        metrics = dict(obs.get)
+        metrics = observed(obs, records=0, **{r: 0 for r in REASONS})
         quarantined(recs).write.mode("overwrite").parquet(quarantine_path)
     finally:
         recs.unpersist()

@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wordtally.functions.observed import reported
 from wordtally.functions.text import DEFAULT_TARGETS, words
 from wordtally.functions.time import MICROS_PER_HOUR, utc_date, utc_floor
 from wordtally.operators.scans import running_max
@@ -170,13 +171,16 @@ class _LateRowJob:
     def _run(self, spark: SparkSession, batch: DataFrame, batch_id: int) -> None:
         before = self.carry(spark, batch_id)
         marked = mark_late(batch, before, self.lateness)
+        figures = [F.count(F.when(F.col("late"), 1)).alias("late"),
+                   F.count(F.when(~F.col("late"), 1)).alias("kept"),
+                   F.max("_ev").alias("max_ev"), F.max("_arr").alias("last_arr"),
+                   F.max_by("_seen", "_arr").alias("before_last")]
         obs = Observation(f"late-{batch_id}")
-        marked = marked.observe(obs, F.count(F.when(F.col("late"), 1)).alias("late"),
-                                F.count(F.when(~F.col("late"), 1)).alias("kept"),
-                                F.max("_ev").alias("max_ev"), F.max("_arr").alias("last_arr"),
-                                F.max_by("_seen", "_arr").alias("before_last"))
-        self.deltas.write(self.deltas_of(marked.where(~F.col("late"))), batch_id)
-        got = obs.get
+        observed_rows = marked.observe(obs, *figures)
+        self.deltas.write(self.deltas_of(observed_rows.where(~F.col("late"))), batch_id)
+        # If no delta reached the write, Spark pruned the observed branch: recount
+        # from the persisted batch, since the carry must still advance.
+        got = reported(obs) or marked.agg(*figures).collect()[0].asDict()
         after = before.then(got.get("max_ev"), got.get("last_arr"), got.get("before_last"))
         self.after(spark, batch_id, before.max_event, after.max_event)
         self.state.write(spark.createDataFrame(

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wordtally.functions.observed import observed
 from wordtally.sources import fs, jsonl
 from wordtally.streaming.sinks import BatchTable
 
@@ -57,7 +58,7 @@ class IngestSink:
         recs = recs.persist()
         try:
             self.records.write(jsonl.good_records(recs), batch_id)
-            m = obs.get
+            m = observed(obs, records=0, **{r: 0 for r in jsonl.REASONS})
             self.quarantine.write(jsonl.quarantined(recs), batch_id)
         finally:
             recs.unpersist()
