@@ -59,3 +59,11 @@ def test_batches_without_target_words_still_advance_the_carry(spark):
     job(spark.createDataFrame([_row(2, 50, 1, "the")], SCHEMA), 1)
     assert job.late_rows(spark) == 1
     assert job.result(spark).count() == 0
+
+
+def test_progress_per_batch(spark):
+    job = _job(WindowedTargetCounts)
+    job(spark.createDataFrame([_row(1, 100, 0)], SCHEMA), 0)
+    job(spark.createDataFrame([_row(2, 50, 1), _row(3, 101, 1)], SCHEMA), 1)
+    got = sorted((r.batch_id, r.n_late, r.n_kept, r.watermark.hour) for r in job.progress(spark).collect())
+    assert got == [(0, 0, 1, 2), (1, 1, 1, 3)]

@@ -187,6 +187,14 @@ class _LateRowJob:
             [(after.max_event, after.last_arrival, after.before_last, int(got["late"] or 0), int(got["kept"] or 0))],
             PROGRESS_SCHEMA), batch_id)
 
+    def progress(self, spark: SparkSession) -> DataFrame:
+        """Per committed micro-batch: rows dropped as late, rows kept, and the watermark after it
+        (the largest event time so far less the allowed lateness)."""
+        rows = self.state.rows(spark)
+        return rows.select(
+            F.col("batch").alias("batch_id"), F.col("late").alias("n_late"), F.col("kept").alias("n_kept"),
+            F.timestamp_micros(F.col("max_event_us") - F.lit(self.lateness)).alias("watermark"))
+
     def late_rows(self, spark: SparkSession) -> int:
         return int(self.state.rows(spark).agg(F.coalesce(F.sum("late"), F.lit(0))).collect()[0][0])
 
