@@ -156,6 +156,8 @@ def test_line_numbers_across_file_splits(spark):
             f.write('{"n": %d, "description": "line %d"}\n' % (i, i))
     with open(os.path.join(folder, "small.jsonl"), "w", encoding="utf-8", newline="") as f:
         f.write('one\n\nthree\r\nfour')
+    with open(os.path.join(folder, "bom.jsonl"), "w", encoding="utf-8", newline="") as f:
+        f.write('\ufeff{"description": "x"}\nsecond\n')
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", str(1 << 20))
     try:
@@ -170,6 +172,8 @@ def test_line_numbers_across_file_splits(spark):
     assert len(big) == 200000 and all(big[n] == '{"n": %d, "description": "line %d"}' % (n, n) for n in big)
     small = sorted((r.line_no, r.line) for r in got if r.file_name.endswith("small.jsonl"))
     assert small == [(1, "one"), (2, ""), (3, "three\r"), (4, "four")]
+    bom = sorted((r.line_no, r.line) for r in got if r.file_name.endswith("bom.jsonl"))
+    assert bom == [(1, '\ufeff{"description": "x"}'), (2, "second")]
 
 
 def _json_type(v):

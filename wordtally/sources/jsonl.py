@@ -26,9 +26,11 @@ def read_jsonl_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def split_lines(text: DataFrame) -> DataFrame:
-    """``[file_name, _block, line]`` of a text scan; ``_block`` is the byte offset of the line's file split."""
+    """``[file_name, _block, _size, line]`` of a text scan: the byte offset of the line's
+    file split and the file's stored size come from the scan's metadata."""
     return text.select(F.col("_metadata.file_path").alias("file_name"),
                        F.col("_metadata.file_block_start").alias("_block"),
+                       F.col("_metadata.file_size").alias("_size"),
                        F.col("value").alias("line"))
 
 
@@ -49,15 +51,25 @@ def number_lines(positions: DataFrame) -> DataFrame:
     is the lines of the file's earlier splits plus its place in its own
     split; the per-split counts are one small aggregate and a window over a
     file's splits.
+
+    Hadoop's line reader drops a byte-order mark at the start of a file.  The
+    same aggregate restores it: a file's stored size less the bytes of its
+    lines and of the separators between them is 0 or 1 (a final line feed),
+    and 3 or 4 when a three-byte mark was dropped.
     """
     splits = positions.groupBy("file_name", "_block").agg(
-        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"))
+        F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"),
+        F.sum(F.octet_length("line")).alias("_bytes"), F.max("_size").alias("_size"))
     earlier = Window.partitionBy("file_name").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
-    joined = positions.join(splits, ["file_name", "_block"])
-    return joined.select("file_name",
-                         (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint").alias("line_no"),
-                         "line")
+    whole = Window.partitionBy("file_name")
+    unread = F.col("_size") - F.sum("_bytes").over(whole) - (F.sum("_n").over(whole) - 1)
+    splits = splits.select("file_name", "_block", "_first",
+                           F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+                           unread.isin(3, 4).alias("_bom"))
+    joined = positions.drop("_size").join(splits, ["file_name", "_block"])
+    line_no = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint")
+    line = F.when(F.col("_bom") & (line_no == 1), F.concat(F.lit("\ufeff"), F.col("line"))).otherwise(F.col("line"))
+    return joined.select("file_name", line_no.alias("line_no"), line.alias("line"))
 
 
 def parse_records(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:
