@@ -43,7 +43,9 @@ class LandingCounts:
         q.awaitTermination()
         if q.exception() is not None:
             raise RuntimeError(str(q.exception()))
-        self.counts.compact(spark, self.cumulative(spark))
+        done, snaps = self.counts.committed(spark), self.counts.snapshots(spark)
+        if done and (not snaps or snaps[-1] < done[-1]):
+            self.counts.compact(spark, self.cumulative(spark))
 
     def cumulative(self, spark: SparkSession) -> DataFrame:
         """``[word, count]`` over every taken file."""
