@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.llm import bpe, lines, mixing, quality, resharding, secret_scan, simhash, toxicity, vectors
+from wordtally.llm import bpe, lines, mixing, quality, repeats, resharding, secret_scan, simhash, toxicity, vectors
 from wordtally.llm.running import running_total
 from wordtally.llm.storage import stored
 from wordtally.session import run_folder
@@ -37,6 +37,12 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), F.sha2(bpe.decode(F.col("tokens"), spark, ranks), 256).alias("decoded_sha256"))
 
 
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document when repeated strings of 100 bytes go, with a digest of it."""
+    kept = repeats.remove_repeats(_table(spark, folder, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     """The documents moved from 20 shards by id to 24 of equal bytes, with each one's place in its shard."""
     docs = _table(spark, folder, "documents").select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(OLD_SHARDS)).cast("int").alias("shard"))
