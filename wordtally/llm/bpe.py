@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-BLOCK_BYTES = 32 << 20  # of text in a block, or one text if it is longer
+BLOCK_BYTES = 8 << 20  # of text in a block, or one text if it is longer
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
