@@ -3,14 +3,18 @@
 A fingerprint holds 64 majority votes over the hashes of a text's word shingles.
 Two fingerprints are linked when they differ in at most four bits.
 
-Candidate search.  The fingerprint is cut into three segments.  When two
-fingerprints differ in at most four bits, at most one segment differs in more than
-two, so some pair of segments differs in at most two bits each.  The perfect binary
-Golay code of length 23 has a codeword within three bits of every word.  Take two
-words at most two bits apart: the codeword nearest to their midpoint is within four
-bits of both.  So the codewords within four bits of a segment, five or six of them,
-are its keys, and the joint keys of two segments find every linked pair.  The
-join that meets on them checks the exact distance.
+Candidate search.  The fingerprint is cut into three segments.  The perfect binary
+Golay code of length 23 has exactly one codeword within three bits of every word, and
+five or six within four bits.  So the nearest codeword of a segment is among those
+within four bits of any segment that differs in one bit at most.  Two segments that
+differ in two bits share a codeword within four bits: the nearest to their midpoint.
+
+Four errors fall on three segments in one of two ways.  Either two segments have one
+error at most, and one fingerprint's nearest codewords for them are met among the near
+codewords of the other.  Or the errors are 0, 2 and 2: then one segment is equal and
+the next one shares a near codeword.  Each way and choice of segments is a family of
+keys.  A linked pair is taken from one family only, and the join on the keys checks
+its exact distance.
 """
 
 from __future__ import annotations
@@ -34,6 +38,7 @@ ASCII_LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 SEED = 42
 MAX_BITS = 4
 SEGMENTS = ((0, 21), (21, 21), (42, 22))  # first bit and width of each segment
+PAIRS = tuple(combinations(range(3), 2))
 GOLAY_POLYNOMIAL = 0b110001110101  # x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1
 
 
@@ -97,16 +102,37 @@ def _codeword_numbers(words: np.ndarray) -> np.ndarray:
     return (words[:, None] ^ errors[heads[words >> 11] ^ (words & 0x7FF)]) >> 11
 
 
-@F.arrow_udf(T.ArrayType(T.IntegerType()))
-def _search_keys(fingerprints: pa.Array) -> pa.Array:
-    prints = fingerprints.to_numpy(zero_copy_only=False).view(np.uint64)
-    near = [_codeword_numbers((prints >> np.uint64(first) & np.uint64((1 << width) - 1)).astype(np.int64)) for first, width in SEGMENTS]
-    keys = [((pair << 24) | (near[a][:, :, None] << 12) | near[b][:, None, :]).reshape(len(prints), -1) for pair, (a, b) in enumerate(combinations(range(3), 2))]
-    ordered = np.sort(np.concatenate(keys, axis=1), axis=1)
-    fresh = np.ones(ordered.shape, dtype=bool)
-    fresh[:, 1:] = ordered[:, 1:] != ordered[:, :-1]
-    offsets = np.concatenate([[0], np.cumsum(fresh.sum(axis=1))]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, pa.array(ordered[fresh].astype(np.int32)))
+def _keys(prints: np.ndarray, nearest_only: bool) -> np.ndarray:
+    """The keys of each fingerprint, a row each; ``nearest_only`` for the side that is looked up."""
+    parts = [(prints >> np.uint64(first) & np.uint64((1 << width) - 1)).astype(np.int64) for first, width in SEGMENTS]
+    near = [_codeword_numbers(part) for part in parts]  # the nearest codeword comes first
+    some = [codewords[:, :1] for codewords in near] if nearest_only else near
+    keys = [(family << 40 | some[a][:, :, None] << 12 | some[b][:, None, :]).reshape(len(prints), -1) for family, (a, b) in enumerate(PAIRS)]
+    keys += [len(PAIRS) + i << 40 | parts[i][:, None] << 12 | near[(i + 1) % 3] for i in range(3)]
+    return np.concatenate(keys, axis=1)
+
+
+def _search_keys(nearest_only: bool):
+    @F.arrow_udf(T.ArrayType(T.LongType()))
+    def search_keys(fingerprints: pa.Array) -> pa.Array:
+        keys = np.sort(_keys(fingerprints.to_numpy(zero_copy_only=False).view(np.uint64), nearest_only), axis=1)
+        fresh = np.ones(keys.shape, dtype=bool)
+        fresh[:, 1:] = keys[:, 1:] != keys[:, :-1]
+        offsets = np.concatenate([[0], np.cumsum(fresh.sum(axis=1))]).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, pa.array(keys[fresh]))
+
+    return search_keys
+
+
+def _family(differing: Column) -> Column:
+    """The family of keys from which a pair is taken, given the bits that differ."""
+    errors = [F.bit_count(F.shiftrightunsigned(differing, first).bitwiseAND((1 << width) - 1)) for first, width in SEGMENTS]
+    family = F.lit(None)
+    for i in reversed(range(3)):
+        family = F.when(errors[i] == 0, len(PAIRS) + i).otherwise(family)
+    for i, (a, b) in reversed(list(enumerate(PAIRS))):
+        family = F.when((errors[a] <= 1) & (errors[b] <= 1), i).otherwise(family)
+    return family
 
 
 def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -117,11 +143,11 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be from 0 to {MAX_BITS}")
-    keyed = prints.select("rep", "print", F.explode(_search_keys("print")).alias("key"))
-    left = keyed.select("key", F.col("rep").alias("a"), F.col("print").alias("print_a"))
-    right = keyed.select("key", F.col("rep").alias("b"), F.col("print").alias("print_b"))
-    close = F.bit_count(F.col("print_a").bitwiseXOR(F.col("print_b"))) <= max_bits
-    return left.join(right, (left["key"] == right["key"]) & (F.col("a") < F.col("b")) & close).select("a", "b").distinct()
+    left, right = (prints.select(F.explode(_search_keys(nearest_only)("print")).alias(f"key_{side}"), F.col("rep").alias(side), F.col("print").alias(f"print_{side}"))
+                   for side, nearest_only in (("a", True), ("b", False)))
+    differing = F.col("print_a").bitwiseXOR(F.col("print_b"))
+    taken = (F.bit_count(differing) <= max_bits) & (_family(differing) == F.shiftright("key_a", 40))
+    return left.join(right, (F.col("key_a") == F.col("key_b")) & (F.col("a") < F.col("b")) & taken).select("a", "b").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
