@@ -116,6 +116,17 @@ def test_landed_lines(spark, folder, sf001, odd_dir):
     _compare(spark, rows)
 
 
+def test_only_one_whole_object_is_a_record(spark):
+    # Made-up lines for the test: text after the object, two objects, key order, a large integer, many spaces.
+    lines = ['{"description":"a b"} trailing', '{"description":"a"}{"description":"b"}', '{"description":"a"},{"description":"b"}',
+             '{"description":{"b":1,"a":"x"}}', '{"description":12345678901234567890}', '{"description":"a' + " " * 100_000 + 'b"}']
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no bigint, line string")
+    got = {r.line_no: r for r in jsonl.scan(df).collect()}
+    assert [got[i].malformed for i in range(6)] == [True, True, True, False, False, False]
+    assert got[3].description == '{"b":1,"a":"x"}' and got[4].description == "12345678901234567890"
+    assert [r.types for r in jsonl.input_profile(df.where("line_no = 4")).collect()] == [["integer"]]
+
+
 def test_quarantine_reasons(spark):
     rows = [("f.jsonl", i + 1, line) for i, line in enumerate(ODD_LINES)]
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")

@@ -13,7 +13,7 @@ def _plan(df) -> str:
 
 
 def test_word_count_plan(spark, sf001):
-    articles = load(spark, sf001, "articles", spread=False)
+    articles = load(spark, sf001, "articles")
     plan = _plan(counts.word_counts(articles))
     assert re.findall(r"ReadSchema: (struct<[^>]*>)", plan) == ["struct<description:string>"]
     assert plan.count("Exchange hashpartitioning") == 1
@@ -22,7 +22,7 @@ def test_word_count_plan(spark, sf001):
 
 
 def test_target_filter_before_the_shuffle(spark, sf001):
-    articles = load(spark, sf001, "articles", spread=False)
+    articles = load(spark, sf001, "articles")
     plan = _plan(counts.target_counts(articles))
     # The plan prints top-down, so the filter runs before the shuffle when it prints after it.
     assert plan.index("Exchange hashpartitioning") < plan.index("Filter")
@@ -30,20 +30,20 @@ def test_target_filter_before_the_shuffle(spark, sf001):
 
 
 def test_top_k_per_group_limits_before_the_shuffle(spark, sf001):
-    articles = load(spark, sf001, "articles", spread=False)
-    categories = load(spark, sf001, "categories", spread=False)
+    articles = load(spark, sf001, "articles")
+    categories = load(spark, sf001, "categories")
     plan = _plan(counts.top_words_by_group(articles, categories))
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
 def test_report_filters_reach_the_scan(spark, sf001):
-    rows = load(spark, sf001, "published_reports", spread=False)
+    rows = load(spark, sf001, "published_reports")
     plan = _plan(reports.targets_from_full_report(rows))
     assert "EqualTo(prefix,word_count_all)" in plan and "In(word," in plan
 
 
 def test_splitting_the_input_changes_nothing(spark, sf001):
-    articles = load(spark, sf001, "articles", spread=False)
+    articles = load(spark, sf001, "articles")
     whole = counts.word_counts(articles)
     parts = articles.randomSplit([0.2, 0.3, 0.5], seed=7)
     summed = (parts[0].transform(counts.word_counts)

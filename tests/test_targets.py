@@ -1,18 +1,14 @@
-"""Caller-supplied target lists: broadcast and shuffle paths agree; typed targets normalize."""
+"""Caller-supplied target lists: worked-out counts; typed targets normalize."""
 
 from wordtally.operators import targets
-from wordtally.plans.tables import load
 
 
-def test_large_target_lists_take_the_shuffle_path(spark, odd_dir):
-    articles = load(spark, odd_dir, "articles")
-    words = load(spark, odd_dir, "target_words")
-    small = targets.custom_target_counts(articles, words)
-    large = targets.custom_target_counts(articles, words, broadcast_limit=0)
-    assert sorted(map(tuple, small.collect())) == sorted(map(tuple, large.collect()))
-    m_small = targets.missing_targets(articles, words)
-    m_large = targets.missing_targets(articles, words, broadcast_limit=0)
-    assert sorted(map(tuple, m_small.collect())) == sorted(map(tuple, m_large.collect()))
+def test_counts_and_missing_targets_of_every_list(spark):
+    # Made-up articles and target lists for the test.
+    articles = spark.createDataFrame([("The Asia-Pacific, the ASIA.",), ("the market",), (None,), ("the market",)], "description string")
+    typed = spark.createDataFrame([("a", "THE"), ("a", "asia "), ("a", "the"), ("a", "moon"), ("b", "Market!"), ("b", ""), ("b", None), ("b", "sun")], "list_id string, word string")
+    assert sorted(map(tuple, targets.custom_target_counts(articles, typed).collect())) == [("a", "asia", 1), ("a", "the", 4), ("b", "market", 2)]
+    assert sorted(map(tuple, targets.missing_targets(articles, typed).collect())) == [("a", "moon"), ("b", "sun")]
 
 
 def test_typed_targets_normalize_like_pieces(spark):

@@ -9,6 +9,7 @@ zero when their branch is empty.
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Observation
 
 
@@ -16,7 +17,9 @@ def reported(obs: Observation) -> dict | None:
     """The observation's metrics, or None when Spark pruned the observed branch."""
     try:
         got = dict(obs.get)
-    except Exception:
+    except Py4JJavaError as error:  # Spark asserts that the metrics it converts are there
+        if "java.lang.AssertionError" not in str(error):
+            raise
         return None
     return got or None
 

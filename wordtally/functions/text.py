@@ -30,7 +30,7 @@ DEFAULT_TARGETS: tuple[str, ...] = ("president", "the", "asia")
 SPLIT_PATTERN = r"\s+"
 NOT_WORD_PATTERN = r"[^\w]+"
 NOT_WORD_OR_SPACE_PATTERN = r"[^\w\s]+"
-BLANK_PATTERN = r"^\s*$"
+BLANK_PATTERN = r"\A\s*\z"
 NON_ASCII_PATTERN = r"[^\x00-\x7F]"
 
 
@@ -56,7 +56,7 @@ def words(text: Column | str) -> Column:
 
 def word_total(text: Column | str) -> Column:
     """Number of words in a text; 0 for null, empty or blank text."""
-    return F.coalesce(F.size(words(text)), F.lit(0))
+    return F.coalesce(F.array_size(words(text)), F.lit(0))
 
 
 def is_blank(text: Column | str) -> Column:

@@ -19,8 +19,7 @@ from pyspark.ml.feature import IDF, HashingTF, IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtally.functions.text import words
-from wordtally.operators.sizing import broadcast_if_small
+from wordtally.functions.text import word_total, words
 
 NUM_FEATURES = 1 << 18
 
@@ -42,7 +41,7 @@ def latest_rows(articles: DataFrame, key: str = "article_id", order: str = "inge
 def with_features_input(df: DataFrame) -> DataFrame:
     text = F.concat_ws(" ", F.col("title"), F.col("description"))
     return df.withColumn("words", words(text)).withColumn(
-        "n_words", F.coalesce(F.size(words(F.col("description"))), F.lit(0)))
+        "n_words", word_total("description"))
 
 
 def topic_model(smoothing: float = 1.0) -> Pipeline:
@@ -70,7 +69,7 @@ def train(articles: DataFrame, categories: DataFrame, model_path: str | None = N
     held_out = held_out if held_out is not None else (F.col("article_id") % 5 == 0)
     needed = articles.select("article_id", "ingested_at", "title", "description", "label")
     rows = with_features_input(latest_rows(needed))
-    known_labels = broadcast_if_small(categories.select("label").distinct())
+    known_labels = categories.select("label").distinct()
     known = rows.join(known_labels, "label", "left_semi")
     known = known.withColumn("held_out", held_out)
     model = topic_model().fit(known.where(~F.col("held_out")))

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.text import DEFAULT_TARGETS, word_list, word_total, words
 from wordtally.functions.time import utc_date
-from wordtally.operators.sizing import broadcast_if_small
 from wordtally.operators.topk import by_count_then_word, top_k
 
 
@@ -136,11 +135,10 @@ def top_words_by_group(df: DataFrame, groups: DataFrame, key: str = "label",
     per-group ranking gets a partial WindowGroupLimit below its shuffle, so a
     hot group sends at most ``k`` rows per task.
     """
-    known = broadcast_if_small(groups.select(key).distinct())
+    known = groups.select(key).distinct()
     kept = df.join(known, key, "left_semi")
     ranked = top_k(word_counts(kept, text_col, by=(key,)), k, by_count_then_word(), by=(key,))
-    names = broadcast_if_small(groups)
-    return ranked.join(names, key).select(key, *[c for c in groups.columns if c != key],
+    return ranked.join(groups, key).select(key, *[c for c in groups.columns if c != key],
                                           F.col("rank").cast("int"), "word", "count")
 
 
@@ -172,4 +170,4 @@ def delivery_inflation(df: DataFrame, by: str = "feed", text_col: str = "descrip
     return joined.select(
         by, "n_rows", F.coalesce("n_latest_rows", F.lit(0)).cast("bigint").alias("n_latest_rows"),
         "n_tokens", F.coalesce("n_latest_tokens", F.lit(0)).cast("bigint").alias("n_latest_tokens"),
-        (F.col("n_tokens") / F.col("n_latest_tokens")).cast("double").alias("token_inflation"))
+        F.try_divide("n_tokens", "n_latest_tokens").cast("double").alias("token_inflation"))

@@ -36,7 +36,10 @@ STAGES = [
 
 
 def parse_lines(logs: DataFrame) -> DataFrame:
-    """Split each line into time, level, job and message; untimestamped lines keep nulls."""
+    """Split each line into time, level, job and message; untimestamped lines keep nulls.
+
+    A line dated by a day that does not exist counts as untimestamped.
+    """
     line = F.col("line")
     stamped = line.rlike(LINE_PATTERN)
 
@@ -44,11 +47,12 @@ def parse_lines(logs: DataFrame) -> DataFrame:
         return F.when(stamped, F.regexp_extract(line, LINE_PATTERN, i))
 
     ts_text = F.concat(part(1), F.lit("."), part(2), F.lit("+00:00"))
+    ts = F.try_to_timestamp(ts_text, F.lit("yyyy-MM-dd HH:mm:ss.SSSXXX"))
     return logs.select(
         "log_file", "line_no", "line",
-        stamped.alias("stamped"),
-        F.to_timestamp(ts_text, "yyyy-MM-dd HH:mm:ss.SSSXXX").alias("ts"),
-        part(3).alias("level"), part(4).alias("job"), part(5).alias("message"))
+        ts.isNotNull().alias("stamped"),
+        ts.alias("ts"),
+        *(F.when(ts.isNotNull(), part(i)).alias(name) for i, name in ((3, "level"), (4, "job"), (5, "message"))))
 
 
 def assign_runs(logs: DataFrame, block_lines: int = 65_536) -> DataFrame:

@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wordtally.functions.text import normalize_word, words
-from wordtally.operators.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
+from wordtally.functions.text import normalize_word
+from wordtally.operators.counts import word_counts
 
 
 def normalize_target_lists(target_words: DataFrame, list_col: str = "list_id",
@@ -22,35 +22,25 @@ def normalize_target_lists(target_words: DataFrame, list_col: str = "list_id",
     return norm.where(F.col("target").isNotNull() & (F.col("target") != "")).distinct()
 
 
-def _target_hits(df: DataFrame, text_col: str, targets: DataFrame,
-                 broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def _target_hits(df: DataFrame, text_col: str, targets: DataFrame) -> DataFrame:
     """Occurrence counts of the distinct targets of all lists.
 
-    The distinct target set is broadcast when its size is checked to be small;
-    then only target occurrences reach the shuffle.  A huge target table falls
-    back to a shuffle join after the word aggregate.
+    The join follows the count, so it moves one row per word however long the lists
+    are, and Spark chooses its kind from their size.
     """
     wanted = targets.select(F.col("target").alias("word")).distinct()
-    toks = df.select(F.explode(words(text_col)).alias("word"))
-    small = broadcast_if_small(wanted, broadcast_limit)
-    if small is not wanted:
-        toks = toks.join(small, "word", "left_semi")
-        return toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    all_counts = toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    return all_counts.join(wanted, "word", "left_semi")
+    return word_counts(df, text_col).join(wanted, "word", "left_semi")
 
 
-def custom_target_counts(df: DataFrame, target_words: DataFrame, text_col: str = "description",
-                         broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def custom_target_counts(df: DataFrame, target_words: DataFrame, text_col: str = "description") -> DataFrame:
     """Per list and normalized target that occurs: its occurrences."""
     targets = normalize_target_lists(target_words)
-    hits = _target_hits(df, text_col, targets, broadcast_limit).withColumnRenamed("word", "target")
+    hits = _target_hits(df, text_col, targets).withColumnRenamed("word", "target")
     return targets.join(hits, "target").select("list_id", "target", "count")
 
 
-def missing_targets(df: DataFrame, target_words: DataFrame, text_col: str = "description",
-                    broadcast_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def missing_targets(df: DataFrame, target_words: DataFrame, text_col: str = "description") -> DataFrame:
     """Per list, the normalized targets with no occurrence."""
     targets = normalize_target_lists(target_words)
-    hits = _target_hits(df, text_col, targets, broadcast_limit).select(F.col("word").alias("target"))
+    hits = _target_hits(df, text_col, targets).select(F.col("word").alias("target"))
     return targets.join(hits, "target", "left_anti").select("list_id", "target")

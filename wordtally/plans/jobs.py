@@ -54,20 +54,21 @@ def _input_metrics(records: DataFrame, obs: Observation) -> dict:
     return {"records": got["records"], "malformed": got["malformed"], "tokens": got["tokens"] or 0}
 
 
-def _observed_counts(records: DataFrame, targets: Iterable[str] | None) -> tuple[DataFrame, Observation, Observation]:
+def _report_metrics() -> list[F.Column]:
+    return [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("count"), F.lit(0)).alias("occurrences")]
+
+
+def _observed_counts(records: DataFrame, targets: Iterable[str] | None) -> tuple[DataFrame, Observation]:
     rec_obs = Observation("records")
     records = records.observe(rec_obs, *_record_metrics(records))
     counts = word_counts(records, "description")
     if targets is not None:
         counts = counts.where(F.col("word").isin(list(targets)))
-    out_obs = Observation("report")
-    counts = counts.observe(out_obs, F.count(F.lit(1)).alias("rows"),
-                            F.coalesce(F.sum("count"), F.lit(0)).alias("occurrences"))
-    return counts, rec_obs, out_obs
+    return counts, rec_obs
 
 
-def _verify(spark: SparkSession, path: str, expected_rows: int) -> DataFrame:
-    back = spark.read.parquet(path)
+def _verified(back: DataFrame, path: str, expected_rows: int) -> DataFrame:
+    """``back``, the rows read from ``path``, if their schema and number are right."""
     if not schema_matches(back):
         raise PublishError(f"{path} has schema {back.schema.simpleString()}, expected word string, count bigint")
     n = back.count()
@@ -85,15 +86,14 @@ def report_job(spark: SparkSession, input_path: str, output_dir: str, prefix: st
     # staging write below overwrites it and publishing removes it.
     recovered = path_exists(spark, staging_path(output_dir, prefix, run_date))
     corpus = read_corpus(spark, input_path)
-    counts, rec_obs, out_obs = _observed_counts(corpus, targets)
-    staged = stage(counts, output_dir, prefix, run_date, single_file)
+    counts, rec_obs = _observed_counts(corpus, targets)
+    out_obs = Observation("report")
+    staged = stage(counts, output_dir, prefix, run_date, single_file, out_obs, _report_metrics())
     out = observed(out_obs, rows=0, occurrences=0)
     written = out["rows"]
-    staged_rows = staged.read()
-    if not schema_matches(staged_rows):
-        raise PublishError(f"staged report has schema {staged_rows.schema.simpleString()}")
+    _verified(staged.read(), staged.staging, written)  # before the old report is touched
     path = staged.publish()
-    rows = _verify(spark, path, written)
+    rows = _verified(spark.read.parquet(path), path, written)
     metrics = {**_input_metrics(corpus, rec_obs), "report_rows": written,
                "occurrences": out["occurrences"], "recovered_staging": recovered}
     if targets is not None:
@@ -125,28 +125,25 @@ def both_reports(spark: SparkSession, input_path: str, output_dir: str,
     """
     run_date = run_date or datetime.date.today()
     corpus = read_corpus(spark, input_path)
-    counts, rec_obs, out_obs = _observed_counts(corpus, None)
-    full = stage(counts, output_dir, FULL_PREFIX, run_date)
+    counts, rec_obs = _observed_counts(corpus, None)
+    out_obs = Observation("report")
+    full = stage(counts, output_dir, FULL_PREFIX, run_date, True, out_obs, _report_metrics())
     out = observed(out_obs, rows=0, occurrences=0)
     full_rows = out["rows"]
     staged_full = full.read()
     hits = staged_full.where(F.col("word").isin(list(targets)))
     hit_obs = Observation("targets")
-    part = stage(hits.observe(hit_obs, F.count(F.lit(1)).alias("rows"),
-                              F.coalesce(F.sum("count"), F.lit(0)).alias("occurrences")),
-                 output_dir, TARGET_PREFIX, run_date)
+    part = stage(hits, output_dir, TARGET_PREFIX, run_date, True, hit_obs, _report_metrics())
     hit = observed(hit_obs, rows=0, occurrences=0)
     target_rows = hit["rows"]
     for staged, n in ((full, full_rows), (part, target_rows)):
-        got = staged.read()
-        if not schema_matches(got) or got.count() != n:
-            raise PublishError(f"staged report {staged.staging} failed its check; nothing published")
+        _verified(staged.read(), staged.staging, n)
     full_path = full.publish()
     target_path = part.publish()
     base = _input_metrics(corpus, rec_obs)
-    full_report = Report(full_path, _verify(spark, full_path, full_rows),
+    full_report = Report(full_path, _verified(spark.read.parquet(full_path), full_path, full_rows),
                          {**base, "report_rows": full_rows, "occurrences": out["occurrences"]})
-    target_report = Report(target_path, _verify(spark, target_path, target_rows),
+    target_report = Report(target_path, _verified(spark.read.parquet(target_path), target_path, target_rows),
                            {**base, "report_rows": target_rows, "matched": hit["occurrences"]})
     return target_report, full_report
 
@@ -168,7 +165,7 @@ def readback_check(counts: DataFrame, output_dir: str, prefix: str = FULL_PREFIX
     """
     spark = counts.sparkSession
     obs = Observation("written")
-    path, back = publish(counts.observe(obs, *fingerprint(counts)), output_dir, prefix, run_date)
+    path, back = publish(counts, output_dir, prefix, run_date, True, obs, fingerprint(counts))
     written = observed(obs, rows=0, hash_sum=0)
     read = back.agg(*fingerprint(back)).collect()[0]
     schema_ok = schema_matches(back)

@@ -4,30 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtally.sources import fs
 
-# Bytes of stored input per partition when a scan is spread (see ``load``).
-SPREAD_BYTES_PER_PARTITION = 1 << 20
-
-
-def load(spark: SparkSession, base_dir: str, name: str, spread: bool = True) -> DataFrame:
-    """Read ``<base_dir>/<name>.parquet``.
-
-    A large corpus arrives as many files and row groups, so its scan has at
-    least as many splits as there are cores and runs in parallel as it is.
-    A small table stored as one row group is read by one task however many
-    splits it gets.  With ``spread``, such a scan is redistributed
-    round-robin over about one partition per megabyte stored, at most one per
-    core, so tokenizing it is not single-threaded.  Tiny tables stay as they
-    are, and a corpus of realistic size never triggers it.
-    """
-    path = f"{base_dir.rstrip('/')}/{name}.parquet"
-    df = spark.read.parquet(path)
-    if spread:
-        cores = spark.sparkContext.defaultParallelism
-        current = df.rdd.getNumPartitions()
-        if current < cores:
-            wanted = min(cores, fs.stored_bytes(spark, path) // SPREAD_BYTES_PER_PARTITION)
-            if wanted > current:
-                return df.repartition(wanted)
-    return df
+def load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """Read ``<base_dir>/<name>.parquet``; Spark splits the scan by file size."""
+    return spark.read.parquet(f"{base_dir.rstrip('/')}/{name}.parquet")

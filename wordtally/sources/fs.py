@@ -44,9 +44,15 @@ def touch(spark: SparkSession, location: str) -> None:
     fs.create(p, True).close()
 
 
-def stored_bytes(spark: SparkSession, location: str) -> int:
-    fs, p = filesystem(spark, location)
-    return int(fs.getContentSummary(p).getLength())
+def replace(spark: SparkSession, source, target) -> None:
+    """Move the file ``source`` to ``target`` (Hadoop paths), replacing a file there in one step."""
+    sc = spark.sparkContext
+    hadoop = sc._jvm.org.apache.hadoop.fs
+    options = sc._gateway.new_array(getattr(hadoop, "Options$Rename"), 1)
+    options[0] = getattr(hadoop, "Options$Rename").OVERWRITE
+    configuration = sc._jsc.hadoopConfiguration()
+    files = target.getFileSystem(configuration)
+    hadoop.FileContext.getFileContext(files.getUri(), configuration).rename(files.makeQualified(source), files.makeQualified(target), options)
 
 
 def qualified(spark: SparkSession, location: str) -> str:

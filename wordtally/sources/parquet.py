@@ -15,9 +15,10 @@ HDFS, object stores and local disks.
 from __future__ import annotations
 
 import datetime
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
@@ -81,31 +82,41 @@ class Staged:
         return self.spark.read.parquet(*files) if self.single_file else self.spark.read.parquet(self.staging)
 
     def publish(self) -> str:
-        """Move the staged report to its final name, replacing a report of that name."""
+        """Move the staged report to its final name, replacing a report of that name.
+
+        A single file replaces the old one in one step, so readers find one of the two.
+        """
         files = self.data_files()
         if not files:
             raise PublishError(f"the write produced no data file under {self.staging}")
         hadoop, final = fs.filesystem(self.spark, self.final)
         source = fs.path(self.spark, files[0] if self.single_file else self.staging)
-        if hadoop.exists(final):
-            hadoop.delete(final, True)
-        if not hadoop.rename(source, final):
-            raise PublishError(f"could not move {source} to {self.final}")
+        if self.single_file:
+            fs.replace(self.spark, source, final)
+        else:
+            if hadoop.exists(final):
+                hadoop.delete(final, True)
+            if not hadoop.rename(source, final):
+                raise PublishError(f"could not move {source} to {self.final}")
         if self.single_file:
             hadoop.delete(fs.path(self.spark, self.staging), True)
         return self.final
 
 
 def stage(df: DataFrame, output_dir: str, prefix: str, run_date: datetime.date,
-          single_file: bool = True) -> Staged:
+          single_file: bool = True, observation: Observation | None = None, metrics: Sequence[F.Column] = ()) -> Staged:
     """Write ``df`` to the report's staging folder (overwriting a stopped run's leftovers).
 
     ``single_file`` funnels only the final write through one task; the
-    aggregate above it keeps its own parallelism.
+    aggregate above it keeps its own parallelism.  ``observation`` collects
+    ``metrics`` over the rows as they are written, after the last shuffle, so a
+    repeated task does not count its rows twice.
     """
     spark = df.sparkSession
     staging = staging_path(output_dir, prefix, run_date)
     out = df.repartition(1) if single_file else df
+    if observation is not None:
+        out = out.observe(observation, *metrics)
     out.write.mode("overwrite").parquet(staging)
     return Staged(spark, staging, report_path(output_dir, prefix, run_date), single_file)
 
@@ -117,10 +128,10 @@ def fingerprint(df: DataFrame, columns=("word", "count")) -> list[F.Column]:
 
 
 def publish(df: DataFrame, output_dir: str, prefix: str, run_date: datetime.date | None = None,
-            single_file: bool = True) -> tuple[str, DataFrame]:
+            single_file: bool = True, observation: Observation | None = None, metrics: Sequence[F.Column] = ()) -> tuple[str, DataFrame]:
     """Stage, verify the schema, publish; returns the final path and the report as read back."""
     run_date = run_date or datetime.date.today()
-    staged = stage(df, output_dir, prefix, run_date, single_file)
+    staged = stage(df, output_dir, prefix, run_date, single_file, observation, metrics)
     if not schema_matches(staged.read()):
         raise PublishError(f"staged report {staged.staging} has schema {staged.read().schema.simpleString()}")
     final = staged.publish()
