@@ -12,7 +12,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wordtally.operators import classify, counts, joblogs, quality, reports, sketches, targets, tokens
+from wordtally.operators import classify, counts, joblogs, phrases, quality, reports, sketches, targets, tokens
 from wordtally.plans import jobs
 from wordtally.plans.tables import load
 from wordtally.session import run_folder
@@ -158,6 +158,16 @@ def top_words_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
                                      key="label", k=20)
 
 
+def two_word_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Neighbouring words of the descriptions, and how much more often than chance they meet."""
+    return phrases.two_word_phrases(_articles(spark, base_dir))
+
+
+def distinctive_words_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words that are significantly more frequent in one topic than in the others."""
+    return phrases.distinctive_words(_articles(spark, base_dir), load(spark, base_dir, "categories"))
+
+
 # -- input checks --------------------------------------------------------------
 
 def input_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
