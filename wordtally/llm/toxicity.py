@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -115,12 +116,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_v
     """
     chosen = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("_label")).where("_id is not null and _label is not null").orderBy(F.xxhash64("_id"), "_id", "_label").limit(max_rows)
     sample = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select("_id", "_label", _features(F.coalesce(text_col, F.lit(""))).alias("features"))
-    rows = sorted(sample.toArrow().to_pylist(), key=lambda row: (row["_id"], row["_label"], row["features"]))
-    if not rows:
+    rows = sample.toArrow().sort_by([("_id", "ascending"), ("_label", "ascending")])
+    if not len(rows):
         return ToxicityModel(np.zeros(FEATURES, dtype=np.float32), 0.0)
-    truth = np.array([row["_label"] for row in rows])
-    owners = np.repeat(np.arange(len(rows)), [len(row["features"]) for row in rows])
-    features = np.concatenate([np.array(row["features"], dtype=np.int64) for row in rows])
+    truth = rows.column("_label").to_numpy()
+    owners = np.repeat(np.arange(len(rows)), pa.compute.list_value_length(rows.column("features")).to_numpy())
+    features = pa.compute.list_flatten(rows.column("features")).to_numpy().astype(np.int64)
     voters = np.unique(np.concatenate([mine_voters(features, owners, truth, max_voters), [_number(f"~{name}") for name in PATTERNS]]).astype(np.int64))
     place = np.full(FEATURES, -1)
     place[voters] = np.arange(len(voters))
