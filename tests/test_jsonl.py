@@ -285,3 +285,16 @@ def test_quarantine_against_python(spark, folder, sf001, odd_dir):
                                   "file_name string, line_no bigint, line string")
     got = {(r.file_name, r.line_no): (r.reason, r.line) for r in jsonl.quarantine(lines).collect()}
     assert got == want
+
+
+def test_schema_changes_follow_the_landing_order(spark):
+    # Made-up files; b and c land at the same time, the day after a.
+    first, second = datetime.datetime(2026, 1, 1, 9), datetime.datetime(2026, 1, 2, 9)
+    rows = [("a", first, '{"x": 1, "y": "s"}'), ("a", first, '{"x": 2.5, "y": null}'), ("a", first, "not json"),
+            ("c", second, '{"X": 1, "y": []}'), ("b", second, '{"y": "t", "x": null}'), ("b", second, "")]
+    lines = spark.createDataFrame(rows, "file_name string, landed_at timestamp, line string")
+    found = {(r.file_name, r.field): (r.types, r.prev_types, r.change) for r in jsonl.schema_changes(lines).collect()}
+    assert found == {
+        ("a", "x"): (["integer", "number"], None, "added"), ("a", "y"): (["string"], None, "added"),
+        ("b", "x"): ([], ["integer", "number"], "retyped"), ("b", "y"): (["string"], ["string"], "same"),
+        ("c", "x"): (None, [], "removed"), ("c", "X"): (["integer"], None, "added"), ("c", "y"): (["array"], ["string"], "retyped")}

@@ -92,7 +92,8 @@ def test_report_jobs_on_jsonl(spark, workdir):
     target = jobs.target_word_report(spark, inbound, out, DAY)
     assert {r.word: r["count"] for r in target.rows.collect()} == {"the": 5, "president": 1, "asia": 1}
     assert target.metrics["records"] == 6 and target.metrics["malformed"] == 1
-    assert target.metrics["matched"] == 7
+    assert target.metrics["matched"] == 7 and target.metrics["tokens"] == 9
+    assert {name in target.metrics["schema"] for name in ("title", "description", "label")} == {True}
     full = jobs.all_word_report(spark, inbound, out, DAY)
     got = {r.word: r["count"] for r in full.rows.collect()}
     assert got["42"] == 1 and got["met"] == 1 and sum(got.values()) == full.metrics["tokens"]

@@ -1,8 +1,8 @@
 """The report jobs: JSON Lines corpus in, dated and verified Parquet reports out.
 
-Each job makes one pass over the input.  Record, token and word totals are
-collected with ``observe`` during the report write instead of separate
-counting passes; the published file is then reopened and its schema and row
+Each job makes one pass over the input and tokenizes each text once.  Record,
+token and word totals and the input's schema are collected with ``observe``
+during the report write instead of separate passes; the published file is then reopened and its schema and row
 count compared with what was written.  Any mismatch raises.
 """
 
@@ -16,8 +16,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.functions.observed import observed, reported
-from wordtally.functions.text import DEFAULT_TARGETS, word_total
-from wordtally.operators.counts import word_counts
+from wordtally.functions.text import DEFAULT_TARGETS, words
 from wordtally.sources import jsonl
 from wordtally.sources.parquet import (PublishError, fingerprint, path_exists, publish,
                                        schema_matches, stage, staging_path)
@@ -39,10 +38,10 @@ def read_corpus(spark: SparkSession, input_path: str) -> DataFrame:
     return jsonl.parse_records(jsonl.read_jsonl_lines(spark, input_path))
 
 
-def _record_metrics(records: DataFrame) -> list[F.Column]:
+def _record_metrics() -> list[F.Column]:
     return [F.count(F.lit(1)).alias("records"),
             F.count(F.when(F.col("malformed"), 1)).alias("malformed"),
-            F.coalesce(F.sum(word_total("description")), F.lit(0)).alias("tokens")]
+            F.schema_of_variant_agg(F.when(~F.col("malformed"), F.col("_v"))).alias("schema")]
 
 
 def _input_metrics(records: DataFrame, obs: Observation) -> dict:
@@ -50,21 +49,23 @@ def _input_metrics(records: DataFrame, obs: Observation) -> dict:
     (which happens when no word at all reached the report)."""
     got = reported(obs)
     if got is None:
-        got = records.agg(*_record_metrics(records)).collect()[0].asDict()
-    return {"records": got["records"], "malformed": got["malformed"], "tokens": got["tokens"] or 0}
+        got = records.agg(*_record_metrics()).collect()[0].asDict()
+    return {name: got[name] for name in ("records", "malformed", "schema")}
 
 
 def _report_metrics() -> list[F.Column]:
-    return [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("count"), F.lit(0)).alias("occurrences")]
+    listed = F.when(F.col("word").isNotNull(), F.col("count"))
+    return [F.count("word").alias("rows"), F.coalesce(F.sum(listed), F.lit(0)).alias("occurrences"),
+            F.coalesce(F.sum("count"), F.lit(0)).alias("tokens")]
 
 
 def _observed_counts(records: DataFrame, targets: Iterable[str] | None) -> tuple[DataFrame, Observation]:
+    """Counts per word; with ``targets``, all other words are counted together under null."""
     rec_obs = Observation("records")
-    records = records.observe(rec_obs, *_record_metrics(records))
-    counts = word_counts(records, "description")
+    tokens = records.observe(rec_obs, *_record_metrics()).select(F.explode(words("description")).alias("word"))
     if targets is not None:
-        counts = counts.where(F.col("word").isin(list(targets)))
-    return counts, rec_obs
+        tokens = tokens.select(F.when(F.col("word").isin(list(targets)), F.col("word")).alias("word"))
+    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count")), rec_obs
 
 
 def _verified(back: DataFrame, path: str, expected_rows: int) -> DataFrame:
@@ -88,13 +89,13 @@ def report_job(spark: SparkSession, input_path: str, output_dir: str, prefix: st
     corpus = read_corpus(spark, input_path)
     counts, rec_obs = _observed_counts(corpus, targets)
     out_obs = Observation("report")
-    staged = stage(counts, output_dir, prefix, run_date, single_file, out_obs, _report_metrics())
-    out = observed(out_obs, rows=0, occurrences=0)
+    staged = stage(counts, output_dir, prefix, run_date, single_file, out_obs, _report_metrics(), F.col("word").isNotNull())
+    out = observed(out_obs, rows=0, occurrences=0, tokens=0)
     written = out["rows"]
     _verified(staged.read(), staged.staging, written)  # before the old report is touched
     path = staged.publish()
     rows = _verified(spark.read.parquet(path), path, written)
-    metrics = {**_input_metrics(corpus, rec_obs), "report_rows": written,
+    metrics = {**_input_metrics(corpus, rec_obs), "tokens": out["tokens"], "report_rows": written,
                "occurrences": out["occurrences"], "recovered_staging": recovered}
     if targets is not None:
         metrics["matched"] = metrics["occurrences"]
@@ -140,7 +141,7 @@ def both_reports(spark: SparkSession, input_path: str, output_dir: str,
         _verified(staged.read(), staged.staging, n)
     full_path = full.publish()
     target_path = part.publish()
-    base = _input_metrics(corpus, rec_obs)
+    base = {**_input_metrics(corpus, rec_obs), "tokens": out["occurrences"]}
     full_report = Report(full_path, _verified(spark.read.parquet(full_path), full_path, full_rows),
                          {**base, "report_rows": full_rows, "occurrences": out["occurrences"]})
     target_report = Report(target_path, _verified(spark.read.parquet(target_path), target_path, target_rows),

@@ -11,9 +11,11 @@ import datetime
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wordtally.functions.time import utc_date
 from wordtally.operators import classify, counts, joblogs, phrases, quality, reports, sketches, targets, tokens
-from wordtally.plans import jobs
+from wordtally.plans import daily_reports, jobs
 from wordtally.plans.tables import load
 from wordtally.session import run_folder
 from wordtally.sources import history, jsonl, parquet
@@ -245,6 +247,20 @@ def report_history_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return history.history_view(spark, path)
 
 
+def daily_report_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One all-word report per publication day, refreshed as late articles arrive.
+
+    Three refreshes follow the arrivals: up to a month before the last one, up to a day
+    before it, and to the end.  Each republishes only the days with new arrivals.
+    """
+    path, articles = run_folder(spark, "daily-reports"), _articles(spark, base_dir)
+    last = articles.agg(F.max(utc_date(F.col("ingested_at")))).first()[0]
+    for days_before in (30, 1, 0) if last else ():
+        n_days = daily_reports.refresh_daily_reports(articles, path, last - datetime.timedelta(days=days_before))
+        log.info("daily_report_refresh: %d days with new arrivals", n_days)
+    return daily_reports.read_daily_reports(spark, path)
+
+
 # -- job logs -------------------------------------------------------------------------
 
 def job_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -289,6 +305,11 @@ def input_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return jsonl.input_profile(_lines(spark, base_dir))
 
 
+def input_schema_changes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields and JSON types of every landed file against the file before, to notice a changed field."""
+    return jsonl.schema_changes(_lines(spark, base_dir))
+
+
 def landing_file_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed file: lines, records, malformed, no-word records and word occurrences, to monitor ingestion."""
     return jsonl.landing_file_stats(_lines(spark, base_dir))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from wordtally.functions import jsonline as J
 from wordtally.functions.observed import observed
 from wordtally.functions.text import word_total
+from wordtally.functions.time import utc_date
 
 RECORD_COLUMNS = ["title", "description", "label", "malformed"]
 REASONS = ["malformed", "description_missing", "description_null", "description_not_string"]
@@ -156,6 +157,38 @@ def input_profile(lines: DataFrame) -> DataFrame:
                              F.col("n_null").cast("bigint"), "types"))
 
 
+def _preceding_files(lines: DataFrame) -> DataFrame:
+    """``[file_name, previous]``: files in landing order, ties by name.
+
+    Files are ordered within their landing day, and days among themselves, so no
+    window holds all files.
+    """
+    files = lines.groupBy("file_name").agg(F.max("landed_at").alias("landed_at")).withColumn("day", utc_date(F.col("landed_at")))
+    days = files.groupBy("day").agg(F.max(F.struct("landed_at", "file_name")).alias("last"))
+    days = days.select(F.col("day").alias("_day"), F.lag("last.file_name").over(Window.orderBy("day")).alias("_before"))
+    within = F.lag("file_name").over(Window.partitionBy("day").orderBy("landed_at", "file_name"))
+    return (files.withColumn("_within", within).join(days, F.col("day").eqNullSafe(F.col("_day")))
+                 .select("file_name", F.coalesce("_within", "_before").alias("previous")))
+
+
+def schema_changes(lines: DataFrame) -> DataFrame:
+    """``[file_name, field, types, prev_types, change]``: each file's fields against the file before.
+
+    ``types`` are the JSON types of a field's non-null values, an empty list when all
+    are null; null where the file lacks the field.  ``change`` is added, removed,
+    retyped or same.
+    """
+    objects = parse_records(lines).where(~F.col("malformed"))
+    fields = objects.select("file_name", F.explode(F.col("_v").cast("map<string,variant>")).alias("field", "value"))
+    kind = F.when(~F.is_variant_null("value"), J.json_type(F.col("value")))
+    types = fields.groupBy("file_name", "field").agg(F.array_sort(F.collect_set(kind)).alias("types"))
+    before = (types.withColumnsRenamed({"file_name": "previous", "types": "prev_types"})
+                   .join(_preceding_files(lines), "previous").select("file_name", "field", "prev_types"))
+    change = (F.when(F.col("prev_types").isNull(), "added").when(F.col("types").isNull(), "removed")
+               .when(F.col("types") != F.col("prev_types"), "retyped").otherwise("same"))
+    return types.join(before, ["file_name", "field"], "full").select("file_name", "field", "types", "prev_types", change.alias("change"))
+
+
 def landing_file_stats(lines: DataFrame) -> DataFrame:
     """Per landed file: lines, records, malformed records, records without words, word occurrences."""
     text = J.stripped(F.col("line"))

@@ -104,19 +104,23 @@ class Staged:
 
 
 def stage(df: DataFrame, output_dir: str, prefix: str, run_date: datetime.date,
-          single_file: bool = True, observation: Observation | None = None, metrics: Sequence[F.Column] = ()) -> Staged:
+          single_file: bool = True, observation: Observation | None = None, metrics: Sequence[F.Column] = (),
+          where: F.Column | None = None) -> Staged:
     """Write ``df`` to the report's staging folder (overwriting a stopped run's leftovers).
 
     ``single_file`` funnels only the final write through one task; the
     aggregate above it keeps its own parallelism.  ``observation`` collects
     ``metrics`` over the rows as they are written, after the last shuffle, so a
-    repeated task does not count its rows twice.
+    repeated task does not count its rows twice.  Rows that fail ``where`` are
+    observed and not written.
     """
     spark = df.sparkSession
     staging = staging_path(output_dir, prefix, run_date)
     out = df.repartition(1) if single_file else df
     if observation is not None:
         out = out.observe(observation, *metrics)
+    if where is not None:
+        out = out.where(where)
     out.write.mode("overwrite").parquet(staging)
     return Staged(spark, staging, report_path(output_dir, prefix, run_date), single_file)
 
