@@ -298,3 +298,10 @@ def test_schema_changes_follow_the_landing_order(spark):
         ("a", "x"): (["integer", "number"], None, "added"), ("a", "y"): (["string"], None, "added"),
         ("b", "x"): ([], ["integer", "number"], "retyped"), ("b", "y"): (["string"], ["string"], "same"),
         ("c", "x"): (None, [], "removed"), ("c", "X"): (["integer"], None, "added"), ("c", "y"): (["array"], ["string"], "retyped")}
+
+
+def test_only_plain_files_get_their_byte_order_mark_back(spark):
+    # Made-up sizes: both files are three bytes longer than their only line.
+    rows = [("plain.jsonl", 0, 5, "{}", 0), ("packed.jsonl.gz", 0, 5, "{}", 1)]
+    positions = spark.createDataFrame(rows, "file_name string, _block long, _size long, line string, _row long")
+    assert {r.file_name: r.line for r in jsonl.number_lines(positions).collect()} == {"plain.jsonl": "﻿{}", "packed.jsonl.gz": "{}"}

@@ -67,3 +67,18 @@ def test_progress_per_batch(spark):
     job(spark.createDataFrame([_row(2, 50, 1), _row(3, 101, 1)], SCHEMA), 1)
     got = sorted((r.batch_id, r.n_late, r.n_kept, r.watermark.hour) for r in job.progress(spark).collect())
     assert got == [(0, 0, 1, 2), (1, 1, 1, 3)]
+
+
+def test_a_batch_reads_few_folders_however_many_came_before(spark):
+    job = WindowedTargetCounts(os.path.join(tempfile.mkdtemp(prefix="wordtally-late-"), "out"), compact_every=3)
+    for i in range(11):
+        batch = spark.createDataFrame([_row(i, i, i)], SCHEMA)
+        job(batch, i)
+        if i in (3, 9):
+            job(batch, i)  # replayed after its snapshot was committed
+    folders = {os.path.dirname(name) for name in job.deltas._current_rows(spark).inputFiles()}
+    assert len(folders) <= 3
+    hours = {r.window_start: r["count"] for r in job.result(spark).where("word = 'the'").collect()}
+    assert len(hours) == 11 and set(hours.values()) == {1}
+    closed = job.closed.rows(spark).where("word = 'the'")
+    assert closed.count() == 8 and closed.select("window_start").distinct().count() == 8

@@ -110,16 +110,14 @@ def vocabulary_growth_by_day(df: DataFrame, ts_col: str = "published_at",
                              text_col: str = "description") -> DataFrame:
     """New distinct words per UTC day and the running distinct total.
 
-    One tokenizing pass builds the distinct (day, word) pairs; each word's
-    first day and the set of days both read that same exchange, which Spark
-    reuses.  Only per-day rows, bounded by the calendar, meet in the final
-    join and running-sum window.
+    Texts are tokenized once, for each word's first day.  A day counts when one of its
+    texts has a word character, which needs no tokenizing.  Only per-day rows, bounded
+    by the calendar, meet in the final join and running-sum window.
     """
     dated = df.where(F.col(ts_col).isNotNull()).select(utc_date(F.col(ts_col)).alias("day"), text_col)
-    day_words = dated.select("day", F.explode(words(text_col)).alias("word")).distinct()
-    first_day = day_words.groupBy("word").agg(F.min("day").alias("day"))
+    first_day = dated.select("day", F.explode(words(text_col)).alias("word")).groupBy("word").agg(F.min("day").alias("day"))
     new_per_day = first_day.groupBy("day").agg(F.count(F.lit(1)).alias("n_new_words"))
-    days = day_words.select("day").distinct()
+    days = dated.where(F.lower(text_col).rlike("[a-z0-9_]")).select("day").distinct()
     per_day = days.join(new_per_day, "day", "left").select(
         "day", F.coalesce("n_new_words", F.lit(0)).cast("bigint").alias("n_new_words"))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)

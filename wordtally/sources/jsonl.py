@@ -16,6 +16,7 @@ from wordtally.functions.text import word_total
 from wordtally.functions.time import utc_date
 
 RECORD_COLUMNS = ["title", "description", "label", "malformed"]
+COMPRESSED = r"\.(gz|bz2|zst|snappy|lz4|deflate)$"
 REASONS = ["malformed", "description_missing", "description_null", "description_not_string"]
 
 
@@ -56,7 +57,8 @@ def number_lines(positions: DataFrame) -> DataFrame:
     Hadoop's line reader drops a byte-order mark at the start of a file.  The
     same aggregate restores it: a file's stored size less the bytes of its
     lines and of the separators between them is 0 or 1 (a final line feed),
-    and 3 or 4 when a three-byte mark was dropped.
+    and 3 or 4 when a three-byte mark was dropped.  The size of a compressed file says
+    nothing about its lines, so its mark is not restored.
     """
     splits = positions.groupBy("file_name", "_block").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row").alias("_first"),
@@ -66,7 +68,7 @@ def number_lines(positions: DataFrame) -> DataFrame:
     unread = F.col("_size") - F.sum("_bytes").over(whole) - (F.sum("_n").over(whole) - 1)
     splits = splits.select("file_name", "_block", "_first",
                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
-                           unread.isin(3, 4).alias("_bom"))
+                           (unread.isin(3, 4) & ~F.col("file_name").rlike(COMPRESSED)).alias("_bom"))
     joined = positions.drop("_size").join(splits, ["file_name", "_block"])
     line_no = (F.col("_before") + F.col("_row") - F.col("_first") + 1).cast("bigint")
     line = F.when(F.col("_bom") & (line_no == 1), F.concat(F.lit("\ufeff"), F.col("line"))).otherwise(F.col("line"))

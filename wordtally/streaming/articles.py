@@ -147,8 +147,7 @@ class _LateRowJob:
 
     def carry(self, spark: SparkSession, batch_id: int) -> Carry:
         """The carry left by the last committed batch before ``batch_id``."""
-        done = self.state.rows(spark).where(F.col("batch") < batch_id).orderBy(F.col("batch").desc()).limit(1)
-        row = done.collect()
+        row = self.state.before(spark, batch_id).collect()
         if not row:
             return Carry()
         return Carry(row[0]["max_event_us"], row[0]["last_arrival_us"], row[0]["before_last_us"])
@@ -200,13 +199,19 @@ class _LateRowJob:
 
 
 class WindowedTargetCounts(_LateRowJob):
-    """Hourly target counts by event time; windows are emitted once past the watermark."""
+    """Hourly target counts by event time; windows are emitted once past the watermark.
+
+    Every ``compact_every`` batches the counts so far become a snapshot, so a batch
+    reads one snapshot and fewer than that many earlier batches.
+    """
 
     def __init__(self, out: str, lateness_micros: int = 2 * MICROS_PER_HOUR,
-                 targets: Iterable[str] = DEFAULT_TARGETS, window_micros: int = MICROS_PER_HOUR):
+                 targets: Iterable[str] = DEFAULT_TARGETS, window_micros: int = MICROS_PER_HOUR,
+                 compact_every: int = 20):
         super().__init__(out, lateness_micros, "window_start timestamp, word string, count bigint")
         self.targets = list(targets)
         self.window = window_micros
+        self.compact_every = compact_every
         self.closed = BatchTable(f"{out}/closed",
                                  "window_start timestamp, window_end timestamp, word string, count bigint")
 
@@ -227,10 +232,12 @@ class WindowedTargetCounts(_LateRowJob):
         closing = start <= F.timestamp_micros(F.lit(hi))
         if prev is not None:
             closing = closing & (start > F.timestamp_micros(F.lit(prev - self.lateness - self.window)))
-        sums = self.deltas.rows(spark).where(F.col("batch") <= batch_id).where(closing)
-        done = sums.groupBy("window_start", "word").agg(F.sum("count").cast("bigint").alias("count"))
+        sums = self.deltas.summed(spark, ["window_start", "word"], "count")
+        done = sums.where(closing)
         self.closed.write(done.select("window_start", F.timestamp_micros(
             F.unix_micros("window_start") + F.lit(self.window)).alias("window_end"), "word", "count"), batch_id)
+        if batch_id and batch_id % self.compact_every == 0:
+            self.deltas.compact(spark, sums)
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Counts of every window, closed or still open: ``[window_start, window_end, word, count]``."""

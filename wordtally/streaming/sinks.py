@@ -49,6 +49,13 @@ class BatchTable:
         """Rows of every committed batch, with their ``batch`` number."""
         return self._batches_after(spark, None)
 
+    def before(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """Rows of the last committed batch before ``batch_id``, read from its folder alone."""
+        earlier = [b for b in self.committed(spark) if b < batch_id]
+        if not earlier:
+            return spark.createDataFrame([], self.schema)
+        return spark.read.schema(self.schema).parquet(f"{self.path}/batch={earlier[-1]}")
+
     def _batches_after(self, spark: SparkSession, after: int | None) -> DataFrame:
         done = [b for b in self.committed(spark) if after is None or b > after]
         full = f"{self.schema}, batch bigint"
@@ -70,6 +77,8 @@ class BatchTable:
     def latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
         rows = self._current_rows(spark)
         values = [c for c in rows.columns if c not in keys and c != "batch"]
+        if len(values) == 1:  # a plain number keeps the aggregate free of sorting
+            return rows.groupBy(*keys).agg(F.max_by(values[0], "batch").alias(values[0]))
         best = F.max_by(F.struct(*values), F.col("batch"))
         return rows.groupBy(*keys).agg(best.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
@@ -78,11 +87,16 @@ class BatchTable:
         return rows.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
 
     def compact(self, spark: SparkSession, current: DataFrame) -> int | None:
-        """Commit ``current`` (this table's merged rows) as the snapshot of the last committed batch."""
+        """Commit ``current`` (this table's merged rows) as the snapshot of the last committed batch.
+
+        A committed snapshot stays as it is: a replayed batch would overwrite what it reads.
+        """
         done = self.committed(spark)
         if not done:
             return None
         last = done[-1]
+        if last in self.snapshots(spark):
+            return last
         current.write.mode("overwrite").parquet(f"{self.path}/snapshot={last}")
         fs.touch(spark, f"{self.path}/_snapshots/{last}")
         return last
