@@ -32,6 +32,7 @@ from wordtally.llm.storage import stored
 LENGTH = 100  # bytes of a string that may not repeat
 PIECE = 32
 SPAN = LENGTH - PIECE + 1  # pieces in a string
+MOST_COMMON = 1000  # pieces at most that are spread over tasks
 STEP = 1 << 19  # strings that are hashed at once, so that the arrays stay in a CPU's cache
 Chunk = tuple[int, int, bytes]  # number of a text, first byte, and the bytes from there
 
@@ -154,7 +155,34 @@ def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
     return pa.array(out, pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())]))
 
 
-def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def _common_pieces(runs: DataFrame, hot_rows: int) -> list[int]:
+    """Pieces that ``hot_rows`` runs or more have, as far as a sketch of fixed size sees them."""
+    found = runs.agg(F.expr(f"approx_top_k(piece, {MOST_COMMON}, {8 * MOST_COMMON})")).first()[0] or []
+    return [row["item"] for row in found if row["count"] >= hot_rows]
+
+
+def _tied_runs(runs: DataFrame, hot_rows: int) -> DataFrame:
+    """(id, first, n, again) of the runs that hold repeated strings.
+
+    ``again`` says that a run with the same bytes starts earlier.  The runs of a piece
+    are compared in one window, unless the piece is very common: those runs are
+    summed up within tasks and compared with the summary, which gives the same rows.
+    """
+    common = F.col("piece").isin(_common_pieces(runs, hot_rows))
+    order = Window.partitionBy("piece", "bytes").orderBy("id", "first")
+    piece = Window.partitionBy("piece")
+    windowed = (runs.where(~common).withColumn("again", F.rank().over(order) > 1)
+                .withColumn("kinds", F.min("bytes").over(piece) != F.max("bytes").over(piece)))
+
+    hot, start = runs.where(common), F.struct("id", "first")
+    kinds = hot.groupBy("piece").agg((F.min("bytes") != F.max("bytes")).alias("kinds"))
+    firsts = hot.groupBy("piece", "bytes").agg(F.min(start).alias("start"))
+    compared = hot.join(firsts, ["piece", "bytes"]).join(F.broadcast(kinds), "piece").withColumn("again", start != F.col("start"))
+    columns = ["id", "first", "n", "again"]
+    return windowed.where("again or kinds").select(columns).union(compared.where("again or kinds").select(columns))
+
+
+def remove_repeats(docs: DataFrame, hot_rows: int = 100_000, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_bytes, kept, n_removed, n_spans) of every document.
 
     A byte goes when a string of 100 bytes that covers it also starts earlier: in a
@@ -164,13 +192,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts under 100 bytes stay whole, as do rows with a null id.  Rows with the same id
     count as one document.  Names have 64 bits; two different strings get the same one
     with a probability of about n^2 / 2^65 for n strings that reach the last step.
+    A piece with ``hot_rows`` runs or more is spread over tasks; results do not depend on it.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    runs = texts.where("id is not null").select("id", F.explode(_runs("text")).alias("run")).select("id", "run.*")
-    order = Window.partitionBy("piece", "bytes").orderBy("id", "first")
-    piece = Window.partitionBy("piece")
-    tied = stored(runs.withColumn("again", F.rank().over(order) > 1).withColumn("kinds", F.min("bytes").over(piece) != F.max("bytes").over(piece))
-                  .where("again or kinds").select("id", "first", "n", "again"), "runs")
+    runs = stored(texts.where("id is not null").select("id", F.explode(_runs("text")).alias("run")).select("id", "run.*"), "runs")
+    tied = stored(_tied_runs(runs, hot_rows), "tied")
 
     partly = tied.where("not again").groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("first", "n")).alias("runs"))
     strings = texts.join(partly, F.col("id") == F.col("_id")).select("id", F.explode(_strings("text", "runs")).alias("string")).select("id", "string.*")
