@@ -127,6 +127,15 @@ def test_only_one_whole_object_is_a_record(spark):
     assert [r.types for r in jsonl.input_profile(df.where("line_no = 4")).collect()] == [["integer"]]
 
 
+def test_the_last_value_of_a_repeated_key_counts(spark):
+    # Made-up lines for the test.
+    lines = ['{"description":"x","description":"y","label":1,"label":2}', '{"description":{"b":1,"a":2},"description":{"d":3,"c":4}}', '{"description":"z","extra":{"k":1,"k":2}}']
+    df = spark.createDataFrame([("f", i, line) for i, line in enumerate(lines)], "file_name string, line_no bigint, line string")
+    got = {r.line_no: (r.description, r.label, r.malformed) for r in jsonl.scan(df).collect()}
+    assert got == {0: ("y", 2, False), 1: ('{"c":4,"d":3}', None, False), 2: ("z", None, False)}
+    assert {r.field: r.n_present for r in jsonl.input_profile(df).collect()} == {"description": 3, "label": 1, "extra": 1}
+
+
 def test_quarantine_reasons(spark):
     rows = [("f.jsonl", i + 1, line) for i, line in enumerate(ODD_LINES)]
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from wordtally.operators import counts
 from wordtally.plans import jobs
-from wordtally.sources import parquet
+from wordtally.sources import fs, parquet
 
 DAY = datetime.date(2026, 4, 1)
 
@@ -113,6 +113,33 @@ def test_both_reports_agree(spark, workdir):
     assert rows.where(F.col("report") == "word_count").count() == 3
 
 
+@pytest.mark.parametrize("moves", [0, 1])
+def test_a_pair_stays_whole_when_a_run_stops_between_its_moves(spark, workdir, monkeypatch, moves):
+    old, new, out = (os.path.join(workdir, name) for name in ("old", "new", "out"))
+    _write_lines(old, "a.jsonl", ['{"description":"asia"}'])
+    _write_lines(new, "a.jsonl", ['{"description":"the the president"}'])
+    jobs.both_reports(spark, old, out, DAY)
+    pair = lambda: [{r.word: r["count"] for r in rows.collect()} for rows in jobs.read_pair(spark, out, DAY)]
+    assert pair() == [{"asia": 1}, {"asia": 1}]
+
+    replace, made = fs.replace, []
+
+    def stopping(*args):
+        if len(made) == moves:
+            raise InterruptedError
+        made.append(replace(*args))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(fs, "replace", stopping)
+        jobs.both_reports(spark, new, out, DAY)
+    assert pair() == [{"the": 2, "president": 1}] * 2
+    jobs.all_word_report(spark, old, out, DAY)  # finishes the pair before it replaces one report
+    assert pair() == [{"the": 2, "president": 1}, {"asia": 1}]
+    jobs.both_reports(spark, old, out, DAY)
+    assert pair() == [{"asia": 1}, {"asia": 1}]
+    assert _visible(out) == ["word_count_20260401.parquet", "word_count_all_20260401.parquet"]
+
+
 def test_readback_check(spark, workdir):
     row = jobs.readback_check(counts.word_counts(_frame(spark)), workdir, run_date=DAY).collect()[0]
     assert (row.rows_written, row.rows_read, row.schema_ok, row.content_ok) == (3, 3, True, True)

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.observed import observed, reported
 from wordtally.functions.text import DEFAULT_TARGETS, words
-from wordtally.sources import jsonl
-from wordtally.sources.parquet import (PublishError, fingerprint, path_exists, publish,
-                                       schema_matches, stage, staging_path)
+from wordtally.sources import fs, jsonl
+from wordtally.sources.parquet import (PublishError, fingerprint, path_exists, publish, report_path,
+                                       schema_matches, stage, staged_file, staging_path)
 
 TARGET_PREFIX = "word_count"
 FULL_PREFIX = "word_count_all"
@@ -86,6 +86,7 @@ def report_job(spark: SparkSession, input_path: str, output_dir: str, prefix: st
     # A stopped earlier run may have left this report's staging folder; the
     # staging write below overwrites it and publishing removes it.
     recovered = path_exists(spark, staging_path(output_dir, prefix, run_date))
+    _finish_pair(spark, output_dir, run_date)
     corpus = read_corpus(spark, input_path)
     counts, rec_obs = _observed_counts(corpus, targets)
     out_obs = Observation("report")
@@ -115,6 +116,36 @@ def all_word_report(spark: SparkSession, input_path: str, output_dir: str,
     return report_job(spark, input_path, output_dir, FULL_PREFIX, None, run_date, single_file)
 
 
+def _pair_marker(output_dir: str, run_date: datetime.date) -> str:
+    return f"{output_dir.rstrip('/')}/_pair_{run_date:%Y%m%d}"
+
+
+def read_pair(spark: SparkSession, output_dir: str, run_date: datetime.date) -> tuple[DataFrame, DataFrame]:
+    """The target-word and the all-word report of a date, always from the same run of ``both_reports``.
+
+    A marker stands in ``output_dir`` while the two checked files are moved.  If the run
+    stopped there, a report that was not moved yet is read from its staging folder.
+    """
+    moving = fs.exists(spark, _pair_marker(output_dir, run_date))
+    found = []
+    for prefix in (TARGET_PREFIX, FULL_PREFIX):
+        staged = staged_file(spark, output_dir, prefix, run_date)
+        found.append(staged.read() if moving and staged.data_files() else spark.read.parquet(report_path(output_dir, prefix, run_date)))
+    return found[0], found[1]
+
+
+def _finish_pair(spark: SparkSession, output_dir: str, run_date: datetime.date) -> None:
+    """Make the moves that a stopped run of ``both_reports`` left open, before its staging folders are used again."""
+    marker = _pair_marker(output_dir, run_date)
+    if fs.exists(spark, marker):
+        for prefix in (FULL_PREFIX, TARGET_PREFIX):
+            staged = staged_file(spark, output_dir, prefix, run_date)
+            for file in staged.data_files():
+                fs.replace(spark, fs.path(spark, file), fs.path(spark, staged.final))
+        fs.touch(spark, marker)  # this run's own marker takes the place of the old one
+        fs.remove_marker(spark, marker)
+
+
 def both_reports(spark: SparkSession, input_path: str, output_dir: str,
                  run_date: datetime.date | None = None,
                  targets: Iterable[str] = DEFAULT_TARGETS) -> tuple[Report, Report]:
@@ -122,9 +153,11 @@ def both_reports(spark: SparkSession, input_path: str, output_dir: str,
 
     The all-word report is staged first; the target report is derived from
     the staged file, so the input is read once.  Both staged files are
-    checked before either is moved into place.
+    checked before either is moved into place.  One marker commits the pair: before
+    it is set the old reports stand, and from then on ``read_pair`` gives the new ones.
     """
     run_date = run_date or datetime.date.today()
+    _finish_pair(spark, output_dir, run_date)
     corpus = read_corpus(spark, input_path)
     counts, rec_obs = _observed_counts(corpus, None)
     out_obs = Observation("report")
@@ -139,8 +172,11 @@ def both_reports(spark: SparkSession, input_path: str, output_dir: str,
     target_rows = hit["rows"]
     for staged, n in ((full, full_rows), (part, target_rows)):
         _verified(staged.read(), staged.staging, n)
+    marker = _pair_marker(output_dir, run_date)
+    fs.touch(spark, marker)
     full_path = full.publish()
     target_path = part.publish()
+    fs.remove_marker(spark, marker)
     base = {**_input_metrics(corpus, rec_obs), "tokens": out["occurrences"]}
     full_report = Report(full_path, _verified(spark.read.parquet(full_path), full_path, full_rows),
                          {**base, "report_rows": full_rows, "occurrences": out["occurrences"]})

@@ -44,6 +44,12 @@ def touch(spark: SparkSession, location: str) -> None:
     fs.create(p, True).close()
 
 
+def remove_marker(spark: SparkSession, location: str) -> None:
+    """Delete a marker file that ``touch`` made."""
+    fs, p = filesystem(spark, location)
+    fs.delete(p, False)
+
+
 def replace(spark: SparkSession, source, target) -> None:
     """Move the file ``source`` to ``target`` (Hadoop paths), replacing a file there in one step."""
     sc = spark.sparkContext

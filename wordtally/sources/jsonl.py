@@ -17,6 +17,7 @@ from wordtally.functions.time import utc_date
 
 RECORD_COLUMNS = ["title", "description", "label", "malformed"]
 COMPRESSED = r"\.(gz|bz2|zst|snappy|lz4|deflate)$"
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 REASONS = ["malformed", "description_missing", "description_null", "description_not_string"]
 
 
@@ -75,6 +76,14 @@ def number_lines(positions: DataFrame) -> DataFrame:
     return joined.select("file_name", line_no.alias("line_no"), line.alias("line"))
 
 
+def _allow_repeated_keys(lines: DataFrame) -> None:
+    """Let the session's JSON parser take objects that repeat a key; the last value counts.
+
+    Spark has only a session setting for this, and reads it when it plans a query.
+    """
+    lines.sparkSession.conf.set(REPEATED_KEYS, "true")
+
+
 def parse_records(lines: DataFrame, line_col: str = "line", keep_line: bool = False) -> DataFrame:
     """One row per record (blank lines dropped), with its columns and the quarantine reason.
 
@@ -82,6 +91,7 @@ def parse_records(lines: DataFrame, line_col: str = "line", keep_line: bool = Fa
     ``lines`` are kept.  ``reason`` is null for a record that gives words from
     a JSON string description.
     """
+    _allow_repeated_keys(lines)
     text = J.stripped(F.col(line_col))
     staged = lines.withColumn("_text", text).where(F.col("_text") != "")
     staged = staged.withColumn("_v", J.parsed(F.col("_text")))
@@ -193,6 +203,7 @@ def schema_changes(lines: DataFrame) -> DataFrame:
 
 def landing_file_stats(lines: DataFrame) -> DataFrame:
     """Per landed file: lines, records, malformed records, records without words, word occurrences."""
+    _allow_repeated_keys(lines)
     text = J.stripped(F.col("line"))
     v = J.parsed(text)
     obj = J.is_object(text, v)

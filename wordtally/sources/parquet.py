@@ -103,6 +103,11 @@ class Staged:
         return self.final
 
 
+def staged_file(spark: SparkSession, output_dir: str, prefix: str, run_date: datetime.date) -> Staged:
+    """The single-file report of a run as it may stand in its staging folder."""
+    return Staged(spark, staging_path(output_dir, prefix, run_date), report_path(output_dir, prefix, run_date), True)
+
+
 def stage(df: DataFrame, output_dir: str, prefix: str, run_date: datetime.date,
           single_file: bool = True, observation: Observation | None = None, metrics: Sequence[F.Column] = (),
           where: F.Column | None = None) -> Staged:
