@@ -42,6 +42,11 @@ def test_report_filters_reach_the_scan(spark, sf001):
     assert "EqualTo(prefix,word_count_all)" in plan and "In(word," in plan
 
 
+def test_report_validation_reads_the_rows_once(spark, sf001):
+    plan = _plan(reports.published_report_validation(load(spark, sf001, "published_reports")))
+    assert plan.count("FileScan") == 1 and plan.count("Exchange hashpartitioning") == 3 and "Join" not in plan
+
+
 def test_splitting_the_input_changes_nothing(spark, sf001):
     articles = load(spark, sf001, "articles")
     whole = counts.word_counts(articles)

@@ -102,18 +102,19 @@ def targets_from_full_report(rows: DataFrame, targets: Iterable[str] = DEFAULT_T
 
 
 def published_report_validation(rows: DataFrame) -> DataFrame:
-    """Per report: size, repeated and conflicting words, total count, superseded flag."""
-    per_word = rows.groupBy("report_id", "word").agg(
-        F.count(F.lit(1)).alias("n"), F.count_distinct("count").alias("n_counts"))
-    word_stats = per_word.groupBy("report_id").agg(
-        F.count(F.when(F.col("n") > 1, 1)).cast("bigint").alias("n_repeated_words"),
-        F.count(F.when(F.col("n_counts") > 1, 1)).cast("bigint").alias("n_conflicting_words"))
-    h = headers(rows)
-    latest = latest_headers(rows).select(*KEY, F.col("report_id").alias("latest_id"))
-    return (h.join(word_stats, "report_id").join(latest, KEY)
-             .select("report_id", *KEY, "written_at", "n_rows", "n_repeated_words",
-                     "n_conflicting_words", "total_count",
-                     (F.col("report_id") != F.col("latest_id")).alias("superseded")))
+    """Per report: size, repeated and conflicting words, total count, superseded flag.
+
+    The rows are read once: summed per word, then per report; only headers meet in a window.
+    """
+    header = ["report_id", *KEY, "written_at"]
+    per_word = rows.groupBy(*header, "word").agg(
+        F.count(F.lit(1)).alias("n"), F.min("count").alias("low"), F.max("count").alias("high"), F.sum("count").alias("total"))
+    reports = per_word.groupBy(*header).agg(
+        F.sum("n").alias("n_rows"), F.count_if(F.col("n") > 1).alias("n_repeated_words"),
+        F.count_if(F.col("low") != F.col("high")).alias("n_conflicting_words"), F.sum("total").alias("total_count"))
+    latest_first = Window.partitionBy(*KEY).orderBy(F.desc("written_at"), F.desc("report_id"))
+    return reports.select("report_id", *KEY, "written_at", "n_rows", "n_repeated_words", "n_conflicting_words",
+                          "total_count", (F.row_number().over(latest_first) > 1).alias("superseded"))
 
 
 def day_over_day_change(rows: DataFrame, prefix: str = FULL_PREFIX) -> DataFrame:

@@ -1,6 +1,7 @@
 """Approximate answers from compact summaries.
 
 - distinct words: HyperLogLog++ (``approx_count_distinct``), no word shuffle;
+- most frequent words: a frequent-items sketch (``approx_top_k``);
 - words-per-record quantiles: Greenwald-Khanna (``percentile_approx``);
 - word lookups: a count-min sketch built with DataFrame operations.  Each
   token adds one to ``depth`` cells ``(row, hash_row(word) mod width)``; the
@@ -21,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import DEFAULT_TARGETS, word_list, word_total, words
-from wordtally.operators.topk import by_count_then_word, top_k
 
 
 def approx_distinct_words(df: DataFrame, text_col: str = "description",
@@ -31,17 +31,16 @@ def approx_distinct_words(df: DataFrame, text_col: str = "description",
     return toks.agg(F.approx_count_distinct("word", rsd).cast("double").alias("n_words_estimate"))
 
 
-def approx_top_words(df: DataFrame, text_col: str = "description", k: int = 20) -> DataFrame:
-    """The ``k`` most frequent words with their counts as estimates.
+def approx_top_words(df: DataFrame, text_col: str = "description", k: int = 20, tracked: int = 100_000) -> DataFrame:
+    """The ``k`` most frequent words with estimates of their counts.
 
-    The grouped count with map-side combining ships at most one row per
-    distinct word per task, which is no more than a mergeable heavy-hitter
-    summary would, and its counts are exact, so the error bound holds trivially.
+    Every task keeps a frequent-items sketch of ``tracked`` words at most, so what is
+    shuffled does not grow with the vocabulary.  Counts are exact while all words fit,
+    and otherwise off by less than 4 / ``tracked`` of all occurrences.
     """
     toks = df.select(F.explode(words(text_col)).alias("word"))
-    counted = toks.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    top = top_k(counted, k, by_count_then_word())
-    return top.select("word", F.col("count").cast("double").alias("est_count"))
+    top = toks.agg(F.expr(f"approx_top_k(word, {k}, {tracked})").alias("top"))
+    return top.select(F.explode("top").alias("t")).select(F.col("t.item").alias("word"), F.col("t.count").cast("double").alias("est_count"))
 
 
 def words_per_record_quantiles(df: DataFrame, text_col: str = "description",

@@ -28,10 +28,8 @@ class LandingCounts:
         self.files = BatchTable(f"{table_path}/taken_files", FILES_SCHEMA)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        lines = batch.persist()
-        self.files.write(lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines")), batch_id)
-        self.counts.write(word_counts(jsonl.parse_records(lines), "description"), batch_id)
-        lines.unpersist()
+        self.files.write(batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("n_lines")), batch_id)
+        self.counts.write(word_counts(jsonl.parse_records(batch), "description"), batch_id)
 
     def run(self, spark: SparkSession, landing: str, checkpoint: str) -> None:
         """Take all files landed since the last run, fold them in, and return when done."""
