@@ -48,6 +48,14 @@ def test_validation_flags(spark):
     assert got[1].superseded is True and got[2].superseded is False  # equal times: larger id wins
 
 
+def test_targets_of_the_latest_reports(spark):
+    later = T + datetime.timedelta(hours=1)
+    rows = _rows(spark, _report(1, "word_count", D1, T, [("the", 4), ("president", 2)]) + _report(2, "word_count", D1, later, [("the", 4)])
+                 + _report(3, "word_count_all", D1, T, [("asia", 9)]) + _report(4, "word_count_all", D1, later, [("the", 4), ("the", 3), ("us", 1)]))
+    assert sorted(map(tuple, reports.missing_targets_per_report(rows).collect())) == [("news", D1, 2, "asia"), ("news", D1, 2, "president")]
+    assert [tuple(r) for r in reports.targets_from_full_report(rows).collect()] == [("news", D1, "the", 4)]
+
+
 def test_day_over_day(spark):
     rows = (_report(1, "word_count_all", D1, T, [("a", 1), ("b", 2)])
             + _report(2, "word_count_all", D2, T, [("b", 5), ("c", 1), ("c", 3)]))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import word_total, words
+from wordtally.session import run_folder
 
 NUM_FEATURES = 1 << 18
 
@@ -65,10 +66,14 @@ def train(articles: DataFrame, categories: DataFrame, model_path: str | None = N
     """Fit on known rows outside ``held_out``; return the model and the prepared latest rows.
 
     ``held_out`` is a boolean column over the rows (default: ``article_id % 5 == 0``).
+    The rows are prepared once and stored under the session's checkpoint folder, since
+    every step of the fit, the test and later predictions read them.
     """
     held_out = held_out if held_out is not None else (F.col("article_id") % 5 == 0)
     needed = articles.select("article_id", "ingested_at", "title", "description", "label")
-    rows = with_features_input(latest_rows(needed))
+    prepared = run_folder(articles.sparkSession, "topic-rows")
+    with_features_input(latest_rows(needed)).write.parquet(prepared)
+    rows = articles.sparkSession.read.parquet(prepared)
     known_labels = categories.select("label").distinct()
     known = rows.join(known_labels, "label", "left_semi")
     known = known.withColumn("held_out", held_out)
