@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from wordtally.llm.mixing import mix_sources
@@ -52,6 +53,15 @@ def test_sources_come_near_their_targets(spark, odd_docs, no_docs):
     assert mix_sources(odd_docs).count() == 8 and mix_sources(no_docs).count() == 0
 
 
+def test_small_sources_beside_a_large_one_come_near_their_targets(spark):
+    large = spark.range(60).select("id", F.expr("repeat('w ', 100000)").alias("text"), F.lit("large").alias("source"))
+    small = spark.range(100, 700).select("id", F.expr("repeat('w ', 1 + cast(id % 40 as int))").alias("text"), F.concat(F.lit("small"), F.col("id") % 300).alias("source"))
+    mix = mix_sources(large.union(small), id_col="id").groupBy((F.col("id") < 100).alias("large"), "source_size", "target", F.when(F.col("id") >= 100, F.col("id") % 300).alias("source")).agg(F.sum("taken").alias("taken")).collect()
+    assert len(mix) == 301
+    for row in mix:
+        assert abs(row.taken - row.target) <= max(1, 0.01 * row.target)
+
+
 def test_the_pipeline_keeps_clean_documents_and_one_of_each_copy(spark):
     rng = random.Random(8)
     texts = [" ".join(f"w{rng.randrange(5000)}" for _ in range(80)) for _ in range(60)]
