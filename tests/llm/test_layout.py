@@ -31,6 +31,14 @@ def test_resharding_keeps_every_row_and_evens_out_bytes(spark, odd_docs, no_docs
     assert reshard(no_docs.withColumnRenamed("id", "shard"), 2).count() == 0
 
 
+def test_shards_that_give_rows_away_are_written_whole(spark):
+    docs = spark.range(900).selectExpr("id as doc_id", "repeat('x', 50) as text", "cast(id % 3 as int) as shard")
+    moved = reshard(docs, 5)
+    written = spark.read.parquet(moved.inputFiles()[0].split("/shard=")[0])
+    rows = lambda df: sorted((r.doc_id, r.text, r.shard) for r in df.collect())
+    assert len(rows(written)) == 900 and rows(written) == rows(moved)
+
+
 def test_sources_come_near_their_targets(spark, odd_docs, no_docs):
     rng = random.Random(7)
     rows = [(i, "w " * rng.randrange(60), None if i % 10 == 9 else f"s{min(i % 10, 4)}") for i in range(4000)]

@@ -2,8 +2,9 @@
 
 Only shard sizes reach the Spark driver.  A minimum-cost flow from the old shards to
 the new capacities says how many bytes go from each shard to each other one; the rows
-of an old shard are then cut, in a fixed order, into one block per transfer.  Blocks
-that change their shard are written anew, and all other rows stay where they are.
+of an old shard are then cut, in a fixed order, into one block per transfer.  Every
+shard that gives rows away is written anew: the blocks it gives to their new shards, and
+the rest without them.  Shards that give nothing stay where they are.
 """
 
 from __future__ import annotations
@@ -92,14 +93,16 @@ def plan_moves(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: s
 def reshard(docs: DataFrame, shards: int, id_col: str = "doc_id", text_col: str = "text", shard_col: str = "shard") -> DataFrame:
     """``docs`` with ``shard_col`` changed to the new shards.
 
-    Rows that move are written to new files, one folder per shard, under the shared
-    checkpoint folder; the others are read from where they are.
+    All rows of shards that give some away are written to new files, one folder per new
+    shard, under the shared checkpoint folder; the others are read from where they are.
     """
     moves = stored(plan_moves(docs, shards, id_col, text_col, shard_col).where("old_shard <> new_shard"), "moves")
-    same = docs[id_col].eqNullSafe(moves["id"]) & (F.coalesce(docs[shard_col], F.lit(0)) == moves["old_shard"])
+    giving = [row.old_shard for row in moves.select("old_shard").distinct().collect()]
+    old = F.coalesce(docs[shard_col], F.lit(0)).cast("int")
     others = [c for c in docs.columns if c != shard_col]
     folder = run_folder(docs.sparkSession, "shards")
-    moved = docs.join(moves, same).select(*(docs[c] for c in others), moves["new_shard"].alias(shard_col))
-    moved.write.partitionBy(shard_col).parquet(folder)
-    moved = docs.sparkSession.read.schema(moved.schema).parquet(folder)
-    return docs.join(moves, same, "left_anti").select(*others, F.coalesce(F.col(shard_col), F.lit(0)).cast("int").alias(shard_col)).union(moved.select(*others, shard_col))
+    same = docs[id_col].eqNullSafe(moves["id"]) & (old == moves["old_shard"])
+    changed = docs.where(old.isin(giving)).join(moves, same, "left").select(*(docs[c] for c in others), F.coalesce(moves["new_shard"], old).alias(shard_col))
+    changed.write.partitionBy(shard_col).parquet(folder)
+    changed = docs.sparkSession.read.schema(changed.schema).parquet(folder)
+    return docs.where(~old.isin(giving)).select(*others, old.alias(shard_col)).union(changed.select(*others, shard_col))
