@@ -50,3 +50,12 @@ def test_count_min_lookup_is_one_sided(spark, articles):
     assert set(got) == set(targets)
     for w in targets:
         assert exact.get(w, 0) <= got[w] <= exact.get(w, 0) + 0.001 * total
+
+
+def test_lookup_reads_one_sketch_of_fixed_size(spark):
+    df = spark.createDataFrame([("the cat the",), (None,), ("asia " * 70000,)], "description string")
+    sketch = sketches.count_min_sketch(df)
+    assert len(sketch.collect()) == 1 and sketch.dtypes == [("sketch", "binary")]
+    got = sketches.sketch_lookup(spark, sketch, ["the", "cat", "asia", "absent"]).collect()
+    assert {r.word: r.est_count for r in got} == {"the": 2, "cat": 1, "asia": 70000, "absent": 0}
+    assert {r.est_count for r in sketches.approx_word_lookup(df.where("false")).collect()} == {0}

@@ -3,11 +3,9 @@
 - distinct words: HyperLogLog++ (``approx_count_distinct``), no word shuffle;
 - most frequent words: a frequent-items sketch (``approx_top_k``);
 - words-per-record quantiles: Greenwald-Khanna (``percentile_approx``);
-- word lookups: a count-min sketch built with DataFrame operations.  Each
-  token adds one to ``depth`` cells ``(row, hash_row(word) mod width)``; the
-  per-task partial aggregate keeps at most ``depth * width`` keys, so the
-  shuffle is bounded by the sketch size, not the corpus.  A lookup takes the
-  minimum over its cells, which never undercounts.  With
+- word lookups: a count-min sketch (``count_min_sketch``), one fixed-size value
+  whatever the corpus.  A lookup takes the minimum over the word's cells, one in
+  each of ``depth`` rows, which never undercounts.  With
   ``width = 10 e / relative_error`` a row overcounts by more than
   ``relative_error`` of all occurrences with probability at most 1/(10 e)
   (Markov), so all ``depth`` rows do with probability below ``27^-depth``.
@@ -24,6 +22,9 @@ from pyspark.sql import functions as F
 from wordtally.functions.text import DEFAULT_TARGETS, word_list, word_total, words
 
 
+ZERO_HASH = -1693959553  # the integer whose ``hash`` is 0
+
+
 def approx_distinct_words(df: DataFrame, text_col: str = "description",
                           rsd: float = 0.01) -> DataFrame:
     """One row: estimated number of distinct words (relative standard deviation ``rsd``)."""
@@ -58,38 +59,40 @@ def words_per_record_quantiles(df: DataFrame, text_col: str = "description",
 
 def count_min_sketch(df: DataFrame, text_col: str = "description",
                      relative_error: float = 0.001, depth: int = 4) -> DataFrame:
-    """The sketch cells ``[row, cell, n]`` of the words of ``text_col``."""
-    width = sketch_width(relative_error)
+    """One row with the ``sketch`` of the words of ``text_col``."""
     toks = df.select(F.explode(words(text_col)).alias("word"))
-    cells = toks.select(F.posexplode(_cells(F.col("word"), depth, width)).alias("row", "cell"))
-    return cells.groupBy("row", "cell").agg(F.count(F.lit(1)).alias("n"))
+    eps, confidence = relative_error / (5 * math.e), 1 - 2.0 ** -depth  # a row has 2 / eps cells
+    return toks.agg(F.count_min_sketch("word", F.lit(eps), F.lit(confidence), F.lit(0)).alias("sketch"))
 
 
-def _cells(word: F.Column, depth: int, width: int) -> F.Column:
-    """The ``depth`` cells of a word: double hashing ``h1 + r * h2`` from one 64-bit hash."""
-    h = F.xxhash64(word)
-    h1 = h.bitwiseAND(F.lit(0xFFFFFFFF))
-    h2 = F.shiftrightunsigned(h, 32)
-    return F.array(*[F.pmod(h1 + F.lit(r) * h2, F.lit(width)) for r in range(depth)])
+def _number(at: F.Column | int, size: int) -> F.Column:
+    """The big-endian number in ``size`` bytes of the sketch, from byte ``at``."""
+    start = (F.lit(at) + 1).cast("int")
+    return F.conv(F.hex(F.substring(F.col("sketch"), start, F.lit(size))), 16, 10).cast("bigint")
 
 
-def sketch_width(relative_error: float = 0.001) -> int:
-    return int(math.ceil(10 * math.e / relative_error))
+def sketch_lookup(spark: SparkSession, sketch: DataFrame, targets: Iterable[str]) -> DataFrame:
+    """``[word, est_count]`` for each target: the minimum over its sketch cells.
+
+    A serialized sketch has its depth at byte 12, its width at byte 16, ``depth``
+    numbers from byte 20 and then the cells, row by row, in eight bytes each.  The cell
+    of a word in row ``r`` is ``|h1 + r * h2| mod width`` with 32-bit Murmur3 hashes:
+    ``h1`` has seed 0 and ``h2`` has seed ``h1``.  ``hash`` seeds each argument with the
+    hash of those before it, and that of ``ZERO_HASH`` is 0.
+    """
+    h1, h2 = F.hash(F.lit(ZERO_HASH), "word"), F.hash(F.lit(ZERO_HASH), "word", "word")
+    read = word_list(spark, targets).crossJoin(sketch).select(
+        "word", "sketch", h1.cast("bigint").alias("h1"), h2.cast("bigint").alias("h2"), _number(12, 4).alias("depth"), _number(16, 4).alias("width"))
 
+    def cell(r: F.Column) -> F.Column:
+        wrapped = F.pmod(F.col("h1") + r * F.col("h2") + 2 ** 31, F.lit(2 ** 32)) - 2 ** 31  # as 32-bit sums overflow
+        return _number(20 + 8 * (F.col("depth") + r * F.col("width") + F.abs(wrapped % F.col("width"))), 8)
 
-def sketch_lookup(spark: SparkSession, sketch: DataFrame, targets: Iterable[str],
-                  depth: int = 4, relative_error: float = 0.001) -> DataFrame:
-    """``[word, est_count]`` for each target: the minimum over its sketch cells."""
-    width = sketch_width(relative_error)
-    wanted = word_list(spark, targets)
-    probes = wanted.select("word", F.posexplode(_cells(F.col("word"), depth, width)).alias("row", "cell"))
-    joined = probes.join(sketch, ["row", "cell"], "left")
-    return joined.groupBy("word").agg(
-        F.min(F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias("est_count"))
+    rows = F.sequence(F.lit(0).cast("bigint"), F.col("depth") - 1)
+    return read.select("word", F.array_min(F.transform(rows, cell)).alias("est_count"))
 
 
 def approx_word_lookup(df: DataFrame, text_col: str = "description",
                        targets: Iterable[str] = DEFAULT_TARGETS,
                        relative_error: float = 0.001, depth: int = 4) -> DataFrame:
-    sketch = count_min_sketch(df, text_col, relative_error, depth)
-    return sketch_lookup(df.sparkSession, sketch, targets, depth, relative_error)
+    return sketch_lookup(df.sparkSession, count_min_sketch(df, text_col, relative_error, depth), targets)
