@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.llm import bpe, lines, mixing, quality, repeats, resharding, secret_scan, simhash, toxicity, vectors
+from wordtally.llm import bpe, codebooks, lines, mixing, quality, quality_model, repeats, resharding, secret_scan, simhash, toxicity, vectors
 from wordtally.llm.running import running_total
 from wordtally.llm.storage import stored
 from wordtally.session import run_folder
@@ -91,3 +92,22 @@ def documents_without_common_lines(spark: SparkSession, folder: str) -> DataFram
     """Line counts of every document and a digest of it without the lines that ten or more documents share."""
     kept = lines.drop_common_lines(_table(spark, folder, "documents"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for every embedding, what it loses, and a digest of the codebooks."""
+    codes, books = codebooks.compress_vectors(_table(spark, folder, "embeddings").select("vec_id", "label", "embedding"))
+    digest = hashlib.sha256(",".join(str(x) for book in books for entry in book.tolist() for x in entry).encode()).hexdigest()
+    rows = stored(codes, "codes")
+    totals = rows.groupBy(F.struct("label").alias("group")).agg(F.sum("error").alias("label_error"))
+    written = F.lower(F.array_join(F.transform("code", lambda entry: F.lpad(F.hex(entry), 2, "0")), ""))
+    return rows.join(totals, F.struct("label").eqNullSafe(F.col("group"))).select("vec_id", written.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
+
+
+def document_quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Learned quality of every document; a third of the ids is held out of the labels that are learned."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
+    model = quality_model.fit_quality(docs, _table(spark, folder, "labels").where(~held_out & (F.col("quality") == 1)))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_model.quality_score(F.col("text"), model, spark).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
