@@ -103,10 +103,12 @@ def _with_owners(members: DataFrame) -> DataFrame:
 def _updated(members: DataFrame, codebooks: Codebooks) -> Codebooks:
     """Codebooks whose entries are the floored means of their members; an entry without any stays."""
     sums = members.select("position", "entry", "part").mapInArrow(_add_up, "position int, entry int, total array<long>")
-    sums = sums.select("position", "entry", F.posexplode("total").alias("place", "value")).groupBy("position", "entry", "place").agg(F.sum("value").alias("value"))
+    add = lambda left, right: F.zip_with(left, right, lambda x, y: x + y)
+    by_task = F.collect_list("total")  # one short array per task
+    sums = sums.groupBy("position", "entry").agg(F.aggregate(F.slice(by_task, 2, F.size(by_task)), F.get(by_task, F.lit(0)), add).alias("total"))
     totals = [np.zeros((len(book), book.shape[1] + 1), np.int64) for book in codebooks]
-    for position, entry, place, value in sums.toArrow().to_pandas().itertuples(index=False):
-        totals[position][entry, place] = value
+    for row in sums.collect():
+        totals[row.position][row.entry] = row.total
     return [np.where(total[:, :1] > 0, total[:, 1:] // np.maximum(total[:, :1], 1), book) for total, book in zip(totals, codebooks)]
 
 
