@@ -3,6 +3,7 @@
 import datetime
 import os
 import tempfile
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -160,6 +161,7 @@ def test_folder_report_when_asked(spark, workdir):
     out = os.path.join(workdir, "out")
     full = jobs.all_word_report(spark, inbound, out, DAY, single_file=False)
     assert os.path.isdir(full.path) and _visible(out) == ["word_count_all_20260401.parquet"]
+    assert parquet.read_report(spark, out, "word_count_all", DAY).count() == full.rows.count()
     again = jobs.all_word_report(spark, inbound, out, DAY, single_file=False)
     assert again.rows.count() == full.metrics["report_rows"]
 
@@ -173,3 +175,49 @@ def test_empty_input_gives_an_empty_report(spark, workdir):
     assert full.rows.count() == 0 and parquet.schema_matches(full.rows)
     assert full.metrics["records"] == 1 and full.metrics["tokens"] == 0
     assert spark.range(3).count() == 3  # the caller's session is still usable
+
+
+@pytest.mark.parametrize("moves", [0, 1])
+def test_a_folder_report_is_found_when_a_run_stops_while_replacing_it(spark, workdir, monkeypatch, moves):
+    report = lambda *words: spark.createDataFrame([(w, 1) for w in words], "word string, count bigint")
+    publish = lambda rows: parquet.publish(rows, workdir, "word_count_all", DAY, single_file=False)
+    words = lambda: {row.word for row in parquet.read_report(spark, workdir, "word_count_all", DAY).collect()}
+    publish(report("old"))
+    move, made = parquet._move, []
+
+    def stopping(*args):
+        if len(made) == moves:
+            raise InterruptedError
+        made.append(move(*args))
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(parquet, "_move", stopping)
+        publish(report("new", "newer"))
+    assert words() == {"old"}
+    publish(report("newest"))
+    assert words() == {"newest"}
+    assert [name for name in _visible(workdir) if not name.startswith("_")] == ["word_count_all_20260401.parquet"]
+
+
+def test_records_count_once_when_tasks_run_again(spark, workdir):
+    inbound, lost = os.path.join(workdir, "in"), []
+    for part in range(4):
+        _write_lines(inbound, f"{part}.jsonl", ['{"description":"the president spoke"}', '{"description":', '{"title":"x"}'] * 500)
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    shuffled = lambda: {os.path.join(at, name) for folder in folders for at, _, names in os.walk(str(folder)) for name in names if name.startswith("shuffle_")}
+    before, stop = shuffled(), threading.Event()
+
+    def lose_first_shuffle():
+        """Deletes the job's first shuffle files, so that their map tasks must run again."""
+        while not stop.is_set() and len(lost) < 2:
+            for path in shuffled() - before - set(lost):
+                if path.endswith(".index"):
+                    os.remove(path)
+                    lost.append(path)
+
+    loser = threading.Thread(target=lose_first_shuffle)
+    loser.start()
+    report = jobs.all_word_report(spark, inbound, os.path.join(workdir, "out"), DAY)
+    stop.set()
+    loser.join()
+    assert lost and (report.metrics["records"], report.metrics["malformed"], report.metrics["tokens"]) == (6000, 2000, 6000)

@@ -1,9 +1,10 @@
 """The report jobs: JSON Lines corpus in, dated and verified Parquet reports out.
 
 Each job makes one pass over the input and tokenizes each text once.  Record,
-token and word totals and the input's schema are collected with ``observe``
-during the report write instead of separate passes; the published file is then reopened and its schema and row
-count compared with what was written.  Any mismatch raises.
+token and word totals are carried through the count and collected with ``observe``
+during the report write, after the last shuffle, so tasks that run again add nothing.
+The published file is then reopened and its schema and row count compared with what
+was written.  Any mismatch raises.
 """
 
 from __future__ import annotations
@@ -38,19 +39,17 @@ def read_corpus(spark: SparkSession, input_path: str) -> DataFrame:
     return jsonl.parse_records(jsonl.read_jsonl_lines(spark, input_path))
 
 
-def _record_metrics() -> list[F.Column]:
-    return [F.count(F.lit(1)).alias("records"),
-            F.count(F.when(F.col("malformed"), 1)).alias("malformed"),
-            F.schema_of_variant_agg(F.when(~F.col("malformed"), F.col("_v"))).alias("schema")]
+def _input_schema(records: DataFrame, obs: Observation) -> str | None:
+    """The schema of the good records, seen during the write; read again only if Spark pruned the observation.
 
-
-def _input_metrics(records: DataFrame, obs: Observation) -> dict:
-    """Record totals observed during the write; recounted only if Spark pruned the observation
-    (which happens when no word at all reached the report)."""
+    Rows that a repeated task shows twice do not change a schema, so it may be observed below the shuffle.
+    """
     got = reported(obs)
-    if got is None:
-        got = records.agg(*_record_metrics()).collect()[0].asDict()
-    return {name: got[name] for name in ("records", "malformed", "schema")}
+    return (got or records.agg(_schema_metric()).first().asDict())["schema"]
+
+
+def _schema_metric() -> F.Column:
+    return F.schema_of_variant_agg(F.when(~F.col("malformed"), F.col("_v"))).alias("schema")
 
 
 def _report_metrics() -> list[F.Column]:
@@ -59,13 +58,23 @@ def _report_metrics() -> list[F.Column]:
             F.coalesce(F.sum("count"), F.lit(0)).alias("tokens")]
 
 
-def _observed_counts(records: DataFrame, targets: Iterable[str] | None) -> tuple[DataFrame, Observation]:
-    """Counts per word; with ``targets``, all other words are counted together under null."""
-    rec_obs = Observation("records")
-    tokens = records.observe(rec_obs, *_record_metrics()).select(F.explode(words("description")).alias("word"))
-    if targets is not None:
-        tokens = tokens.select(F.when(F.col("word").isin(list(targets)), F.col("word")).alias("word"))
-    return tokens.groupBy("word").agg(F.count(F.lit(1)).alias("count")), rec_obs
+def _input_metrics() -> list[F.Column]:
+    return [F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("records", "malformed")]
+
+
+def _counted(records: DataFrame, targets: Iterable[str] | None) -> tuple[DataFrame, Observation]:
+    """Counts per word, with the records (and malformed ones among them) whose first word it is.
+
+    Everything that is not listed comes together under null: records without words and,
+    with ``targets``, all other words.  Records are added up in the aggregate itself, so
+    the totals stay right when a lost executor's tasks run again.
+    """
+    obs = Observation("schema")
+    tokens = records.observe(obs, _schema_metric()).select("malformed", F.posexplode_outer(words("description")).alias("place", "token"))
+    first = F.coalesce(F.col("place") == 0, F.lit(True))
+    word = F.col("token") if targets is None else F.when(F.col("token").isin(list(targets)), F.col("token"))
+    return tokens.groupBy(word.alias("word")).agg(F.count("token").alias("count"), F.count_if(first).alias("records"),
+                                                  F.count_if(first & F.col("malformed")).alias("malformed")), obs
 
 
 def _verified(back: DataFrame, path: str, expected_rows: int) -> DataFrame:
@@ -88,15 +97,15 @@ def report_job(spark: SparkSession, input_path: str, output_dir: str, prefix: st
     recovered = path_exists(spark, staging_path(output_dir, prefix, run_date))
     _finish_pair(spark, output_dir, run_date)
     corpus = read_corpus(spark, input_path)
-    counts, rec_obs = _observed_counts(corpus, targets)
+    counts, schema_obs = _counted(corpus, targets)
     out_obs = Observation("report")
-    staged = stage(counts, output_dir, prefix, run_date, single_file, out_obs, _report_metrics(), F.col("word").isNotNull())
-    out = observed(out_obs, rows=0, occurrences=0, tokens=0)
+    staged = stage(counts, output_dir, prefix, run_date, single_file, out_obs, [*_report_metrics(), *_input_metrics()], F.col("word").isNotNull())
+    out = observed(out_obs, rows=0, occurrences=0, tokens=0, records=0, malformed=0)
     written = out["rows"]
     _verified(staged.read(), staged.staging, written)  # before the old report is touched
     path = staged.publish()
     rows = _verified(spark.read.parquet(path), path, written)
-    metrics = {**_input_metrics(corpus, rec_obs), "tokens": out["tokens"], "report_rows": written,
+    metrics = {"records": out["records"], "malformed": out["malformed"], "schema": _input_schema(corpus, schema_obs), "tokens": out["tokens"], "report_rows": written,
                "occurrences": out["occurrences"], "recovered_staging": recovered}
     if targets is not None:
         metrics["matched"] = metrics["occurrences"]
@@ -159,10 +168,10 @@ def both_reports(spark: SparkSession, input_path: str, output_dir: str,
     run_date = run_date or datetime.date.today()
     _finish_pair(spark, output_dir, run_date)
     corpus = read_corpus(spark, input_path)
-    counts, rec_obs = _observed_counts(corpus, None)
+    counts, schema_obs = _counted(corpus, None)
     out_obs = Observation("report")
-    full = stage(counts, output_dir, FULL_PREFIX, run_date, True, out_obs, _report_metrics())
-    out = observed(out_obs, rows=0, occurrences=0)
+    full = stage(counts, output_dir, FULL_PREFIX, run_date, True, out_obs, [*_report_metrics(), *_input_metrics()], F.col("word").isNotNull())
+    out = observed(out_obs, rows=0, occurrences=0, records=0, malformed=0)
     full_rows = out["rows"]
     staged_full = full.read()
     hits = staged_full.where(F.col("word").isin(list(targets)))
@@ -177,7 +186,7 @@ def both_reports(spark: SparkSession, input_path: str, output_dir: str,
     full_path = full.publish()
     target_path = part.publish()
     fs.remove_marker(spark, marker)
-    base = {**_input_metrics(corpus, rec_obs), "tokens": out["occurrences"]}
+    base = {"records": out["records"], "malformed": out["malformed"], "schema": _input_schema(corpus, schema_obs), "tokens": out["occurrences"]}
     full_report = Report(full_path, _verified(spark.read.parquet(full_path), full_path, full_rows),
                          {**base, "report_rows": full_rows, "occurrences": out["occurrences"]})
     target_report = Report(target_path, _verified(spark.read.parquet(target_path), target_path, target_rows),

@@ -15,6 +15,7 @@ HDFS, object stores and local disks.
 from __future__ import annotations
 
 import datetime
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -56,6 +57,25 @@ def report_path(output_dir: str, prefix: str, run_date: datetime.date) -> str:
     return f"{output_dir.rstrip('/')}/{report_name(prefix, run_date)}.parquet"
 
 
+def _replaced(final: str) -> str:
+    """How the hidden names begin to which earlier versions of a folder report move."""
+    folder, name = final.rsplit("/", 1)
+    return f"{folder}/_replaced_{name}_"
+
+
+def _move(hadoop, source, target) -> None:
+    if not hadoop.rename(source, target):
+        raise PublishError(f"could not move {source} to {target}")
+
+
+def read_report(spark: SparkSession, output_dir: str, prefix: str, run_date: datetime.date) -> DataFrame:
+    """The published report of a date, file or folder, also while or after a run stops replacing it."""
+    final = report_path(output_dir, prefix, run_date)
+    earlier = [] if fs.exists(spark, final) else fs.glob(spark, f"{_replaced(final)}*")
+    # A run may have put the new folder in place between the two looks.
+    return spark.read.parquet(earlier[-1] if earlier and not fs.exists(spark, final) else final)
+
+
 def schema_matches(df: DataFrame, columns=REPORT_COLUMNS) -> bool:
     """True when ``df`` has exactly these column names and types (nullability ignored)."""
     got = [(f.name, f.dataType) for f in df.schema.fields]
@@ -85,6 +105,9 @@ class Staged:
         """Move the staged report to its final name, replacing a report of that name.
 
         A single file replaces the old one in one step, so readers find one of the two.
+        A folder cannot: the old one moves aside to a hidden name first, where
+        ``read_report`` finds it until the new one is in place.  It stays there for
+        the caller to go back to or to remove.
         """
         files = self.data_files()
         if not files:
@@ -95,9 +118,8 @@ class Staged:
             fs.replace(self.spark, source, final)
         else:
             if hadoop.exists(final):
-                hadoop.delete(final, True)
-            if not hadoop.rename(source, final):
-                raise PublishError(f"could not move {source} to {self.final}")
+                _move(hadoop, final, fs.path(self.spark, f"{_replaced(self.final)}{time.time_ns():020d}"))
+            _move(hadoop, source, final)
         if self.single_file:
             hadoop.delete(fs.path(self.spark, self.staging), True)
         return self.final
@@ -116,8 +138,8 @@ def stage(df: DataFrame, output_dir: str, prefix: str, run_date: datetime.date,
     ``single_file`` funnels only the final write through one task; the
     aggregate above it keeps its own parallelism.  ``observation`` collects
     ``metrics`` over the rows as they are written, after the last shuffle, so a
-    repeated task does not count its rows twice.  Rows that fail ``where`` are
-    observed and not written.
+    repeated task does not count its rows twice.  Rows that fail ``where`` and columns
+    that a report does not have are observed and not written.
     """
     spark = df.sparkSession
     staging = staging_path(output_dir, prefix, run_date)
@@ -125,7 +147,7 @@ def stage(df: DataFrame, output_dir: str, prefix: str, run_date: datetime.date,
     if observation is not None:
         out = out.observe(observation, *metrics)
     if where is not None:
-        out = out.where(where)
+        out = out.where(where).select(*(name for name, _ in REPORT_COLUMNS))
     out.write.mode("overwrite").parquet(staging)
     return Staged(spark, staging, report_path(output_dir, prefix, run_date), single_file)
 
