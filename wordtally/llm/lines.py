@@ -42,7 +42,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_key_chars: i
     A key is counted once per document before the shuffle, so one common line does
     not gather in a task.  A null or empty text is one empty line, and a text that
     loses all lines becomes empty; a null text with nothing dropped stays null.
-    Ids are taken to be unique; a row with a null id keeps its lines.
+    A row with a null id keeps its lines, and rows that share an id count as one document:
+    a place dropped in one of them is dropped in all.  Input columns named ``n_lines`` or
+    ``n_dropped`` are replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     lines = docs.select(F.col(id_col).alias("_id"), F.posexplode(F.split(text, "\n")).alias("_place", "_line"))
@@ -50,9 +52,10 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_key_chars: i
     keyed = stored(lines.select("_id", "_place", key.alias("_key")).where(F.char_length("_key") >= min_key_chars)
                    .select("_id", "_place", F.xxhash64("_key").alias("_h1"), F.hash("_key").alias("_h2")), "lines")
     common = keyed.select("_id", "_h1", "_h2").distinct().groupBy("_h1", "_h2").count().where(F.col("count") >= min_documents).drop("count")
-    gone = keyed.join(common, ["_h1", "_h2"]).groupBy("_id").agg(F.collect_list("_place").alias("_gone"))
-    met = docs.join(gone, docs[id_col] == gone["_id"], "left")
-    kept = F.when(F.col("_gone").isNull(), F.col(text_col)).otherwise(_without_lines(text, F.coalesce("_gone", F.array().cast("array<int>"))))
-    return met.select(*(kept.alias(c) if c == text_col else docs[c] for c in docs.columns),
+    gone = keyed.join(common, ["_h1", "_h2"]).groupBy("_id").agg(F.collect_set("_place").alias("_gone"))
+    met = docs.select(F.struct("*").alias("doc")).join(gone, F.col("doc")[id_col] == F.col("_id"), "left")
+    text = F.coalesce(F.col("doc")[text_col], F.lit(""))
+    kept = F.when(F.col("_gone").isNull(), F.col("doc")[text_col]).otherwise(_without_lines(text, F.coalesce("_gone", F.array().cast("array<int>"))))
+    return met.select(*((kept if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")),
                       F.size(F.split(text, "\n")).cast("long").alias("n_lines"),
                       F.coalesce(F.size("_gone"), F.lit(0)).cast("long").alias("n_dropped"))

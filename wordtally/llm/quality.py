@@ -31,33 +31,40 @@ def _with(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), F.lit(0))
 
 
-def _covered_words(windows: Column) -> Column:
-    """Words in windows whose hash occurs more than once; ``windows`` has one hash per start.
+def _beside_equals(sorted_items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items of a sorted array whose key equals that of a neighbour."""
+    same = lambda s, x, i: F.coalesce(key(F.get(s, i)) == key(x), F.lit(False))
+    return _with(sorted_items, lambda s: F.filter(s, lambda x, i: same(s, x, i - 1) | same(s, x, i + 1)))
 
-    Start positions are packed below the hashes, so that one sort of numbers puts
-    equal windows side by side.
+
+def _covered_words(word_array: Column, hashes: Column) -> Column:
+    """Words in windows that occur more than once; ``hashes`` has one hash per start of a window.
+
+    Start positions are packed below the hashes, so that one sort of numbers puts equal
+    windows side by side.  That costs the hashes of a long text their highest bits, so the
+    windows found are then compared by their words.
     """
-    bits = F.length(F.bin(F.size(windows).cast("long")))
+    bits = F.length(F.bin(F.size(hashes).cast("long")))
     shift = lambda way, value: F.call_function(way, value, bits)
-    packed = F.sort_array(F.transform(windows, lambda h, i: shift("shiftleft", h).bitwiseOR(i.cast("long"))))
-    same = lambda a, b: F.coalesce(shift("shiftright", a) == shift("shiftright", b), F.lit(False))
+    packed = F.sort_array(F.transform(hashes, lambda h, i: shift("shiftleft", h).bitwiseOR(i.cast("long"))))
     mask = shift("shiftleft", F.lit(1).cast("long")) - 1
-    starts = _with(packed, lambda s: F.sort_array(F.transform(
-        F.filter(s, lambda x, i: same(x, F.get(s, i - 1)) | same(x, F.get(s, i + 1))), lambda x: x.bitwiseAND(mask))))
-    return _with(starts, lambda s: F.aggregate(
+    window = lambda start: F.struct(*(F.get(word_array, start + k).alias(f"w{k}") for k in range(WINDOW_WORDS)))
+    likely = F.transform(_beside_equals(packed, lambda x: shift("shiftright", x)), lambda x: x.bitwiseAND(mask).cast("int"))
+    equal = _beside_equals(F.sort_array(F.transform(likely, lambda start: F.struct(window(start).alias("words"), start.alias("start")))), lambda x: x["words"])
+    return _with(F.sort_array(F.transform(equal, lambda x: x["start"])), lambda s: F.aggregate(
         F.transform(s, lambda p, i: F.least(F.coalesce(F.get(s, i + 1) - p, F.lit(WINDOW_WORDS)), F.lit(WINDOW_WORDS)).cast("long")),
         F.lit(0).cast("long"), lambda total, n: total + n))
 
 
-def repeated_words(word_array: Column) -> Column:
+def repeated_words(word_array: Column, hash_of: Callable[..., Column] = F.xxhash64) -> Column:
     """Number of words that lie in a three-word window found twice or more in the text."""
     none = F.lit(0).cast("long")
 
     def count(w: Column) -> Column:
-        windows = F.transform(F.sequence(F.lit(0), F.size(w) - WINDOW_WORDS),
-                              lambda i: F.xxhash64(*(F.get(w, i + k) for k in range(WINDOW_WORDS))))
+        hashes = F.transform(F.sequence(F.lit(0), F.size(w) - WINDOW_WORDS),
+                             lambda i: hash_of(*(F.get(w, i + k) for k in range(WINDOW_WORDS))))
         return F.when(F.size(w) <= WINDOW_WORDS, none).otherwise(_with(
-            windows, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), none).otherwise(_covered_words(h))))
+            hashes, lambda h: F.when(F.size(F.array_distinct(h)) == F.size(h), none).otherwise(_covered_words(w, h))))
 
     return _with(word_array, count)
 
@@ -114,6 +121,8 @@ def assess_quality(docs: DataFrame, max_host_rate: float = 0.8, id_col: str = "d
     """One row per document: id, its measures, ``base_failed``, ``host_failed`` and ``kept``.
 
     A document is kept when it passes the document rules and its host is not rejected.
+    Texts are measured whole, however long they are.  Repeated rows count as often as they
+    come, for their host too, and each get a row; an empty table gives none.
     """
     measures = stored(text_measures(docs, id_col, text_col, host_col), "measures")
     verdicts = host_verdicts(measures, max_host_rate).withColumnRenamed("host", "_host")

@@ -111,11 +111,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_v
     """A model learned from at most ``max_rows`` labelled rows, chosen by a hash of their ids.
 
     ``labels`` holds ids and 0/1 labels; rows with a null are ignored.  Only feature
-    numbers of the sample reach the Spark driver.  Without labelled rows, every
-    score is one half.
+    numbers of the sample reach the Spark driver.  A repeated document or label counts as
+    often as it comes.  Without labelled rows, every score is one half.
     """
     chosen = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("_label")).where("_id is not null and _label is not null").orderBy(F.xxhash64("_id"), "_id", "_label").limit(max_rows)
-    sample = docs.join(F.broadcast(chosen), F.col(id_col) == F.col("_id")).select("_id", "_label", _features(F.coalesce(text_col, F.lit(""))).alias("features"))
+    texts = docs.select(F.col(id_col).alias("_doc"), F.coalesce(text_col, F.lit("")).alias("_text"))
+    sample = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("_id", "_label", _features("_text").alias("features"))
     rows = sample.toArrow().sort_by([("_id", "ascending"), ("_label", "ascending")])
     if not len(rows):
         return ToxicityModel(np.zeros(FEATURES, dtype=np.float32), 0.0)
