@@ -2,7 +2,9 @@
 
 Each stage takes (spark, docs, folder of tables) and returns a DataFrame.  All but the
 last return the columns of ``docs``.  ``run`` stores each stage's result before the next
-one starts, so a lost executor costs a reread and not the stages before.
+one starts, so a lost executor costs a reread and not the stages before.  A null text is
+an empty one, columns beyond those of the documents pass through, and an empty table stays
+empty.
 """
 
 from __future__ import annotations
@@ -17,8 +19,8 @@ from wordtally.llm.storage import stored
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose id is in ``kept``."""
-    ids = kept.select(F.col("doc_id").alias("_kept"))
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    met = docs.select(F.struct("*").alias("doc")).join(kept.select("doc_id"), F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left_semi")
+    return met.select("doc.*")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,9 +45,10 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
     A document comes as often as the mix takes its words, rounded to whole copies.
     """
-    copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    mix = mixing.mix_sources(docs).where("taken > 0").select(F.col("doc_id").alias("_id"), copies.alias("_copies")).where("_copies > 0")
-    return docs.join(mix, F.col("doc_id").eqNullSafe(F.col("_id"))).select(*docs.columns, F.explode(F.sequence(F.lit(1), "_copies")).alias("_copy")).drop("_copy")
+    copies = F.round(F.sum("taken") / F.sum("size")).cast("int")
+    mix = mixing.mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(copies.alias("copies")).where("copies > 0")
+    met = docs.select(F.struct("*").alias("doc")).join(mix, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
+    return met.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
