@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import DEFAULT_TARGETS
+from wordtally.functions.time import utc_date
 
 KEY = ["corpus", "prefix", "run_date"]
 TARGET_PREFIX = "word_count"
@@ -148,3 +149,23 @@ def day_over_day_change(rows: DataFrame, prefix: str = FULL_PREFIX) -> DataFrame
     p = F.coalesce("p", F.lit(0)).cast("bigint")
     return merged.select("corpus", "run_date", "prev_run_date", "word", c.alias("count"),
                          p.alias("prev_count"), (c - p).alias("change"))
+
+
+def first_reports(articles: DataFrame, rows: DataFrame, id_col: str = "article_id", feed_col: str = "feed", arrival_col: str = "ingested_at") -> DataFrame:
+    """Each delivery with the first all-word report that contains it: ``[<id>, <arrival>, report_id, written_at]``.
+
+    A corpus is named by a code, a hyphen and the feed it holds, and its report contains
+    what the feed had delivered when the report was written.  Deliveries that no report
+    contains yet have nulls.  Reports are cut into days, so deliveries find theirs by an
+    equality of feed and day, and a large feed is spread over as many groups as it has days.
+    """
+    deliveries = articles.select(id_col, F.col(arrival_col), F.col(feed_col).alias("_feed"), utc_date(F.col(arrival_col)).alias("_day")).distinct()
+    begun = articles.groupBy(F.col(feed_col).alias("_feed")).agg(F.min(arrival_col).alias("begun"))
+    written = headers(_of_prefix(rows, FULL_PREFIX)).where("instr(corpus, '-') > 0").select(F.expr("substring(corpus, instr(corpus, '-') + 1)").alias("_feed"), "report_id", "written_at")
+    written = written.groupBy("_feed", "written_at").agg(F.min("report_id").alias("report_id"))
+    covered = written.withColumn("after", F.lag("written_at").over(Window.partitionBy("_feed").orderBy("written_at"))).join(begun, "_feed")
+    first_day, last_day = utc_date(F.coalesce("after", "begun")), utc_date(F.col("written_at"))
+    spans = covered.where(first_day <= last_day).select("_feed", "report_id", "written_at", "after", F.explode(F.sequence(first_day, last_day)).alias("_day"))
+    inside = (F.col(arrival_col) <= F.col("written_at")) & (F.col("after").isNull() | (F.col(arrival_col) > F.col("after")))
+    same = (F.col("d._feed") == F.col("s._feed")) & (F.col("d._day") == F.col("s._day"))
+    return deliveries.alias("d").join(spans.alias("s"), same & inside, "left").select(id_col, arrival_col, "report_id", "written_at")

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.functions.time import utc_date
-from wordtally.operators import classify, counts, joblogs, phrases, quality, reports, sketches, targets, tokens
+from wordtally.operators import bursts, classify, counts, feeds, joblogs, misspellings, phrases, quality, reports, search, sketches, targets, tokens, vocabularies
 from wordtally.plans import daily_reports, jobs
 from wordtally.plans.tables import load
 from wordtally.session import run_folder
@@ -170,6 +170,30 @@ def distinctive_words_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
     return phrases.distinctive_words(_articles(spark, base_dir), load(spark, base_dir, "categories"))
 
 
+def word_bursts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For every word, the periods in which unusually many articles mention it."""
+    return bursts.word_bursts(_articles(spark, base_dir))
+
+
+def misspelled_targets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Words within two edits of a caller's target, with their counts: hits that a report misses."""
+    return misspellings.misspelled_targets(_articles(spark, base_dir), load(spark, base_dir, "target_words"))
+
+
+def article_search(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Index the latest descriptions, then answer every target list from the index with its ten best articles."""
+    index = run_folder(spark, "search-index")
+    search.build_index(_articles(spark, base_dir), index)
+    return search.search(spark, index, load(spark, base_dir, "target_words"))
+
+
+def distinct_words_date_range(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store a small vocabulary summary per feed and day, then read off the distinct words of the last 7 and 28 days."""
+    path = run_folder(spark, "vocabularies")
+    parquet.write_parquet(vocabularies.daily_vocabularies(_articles(spark, base_dir)), path)
+    return vocabularies.trailing_distinct_words(parquet.read_parquet(spark, path))
+
+
 # -- input checks --------------------------------------------------------------
 
 def input_quality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -182,6 +206,11 @@ def late_row_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     return quality.late_row_audit(_articles(spark, base_dir), threshold_seconds=3600.0)
 
 
+def feed_outages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stretches in which a feed delivered nothing for ten times its usual gap, ongoing ones included."""
+    return feeds.feed_outages(_articles(spark, base_dir))
+
+
 # -- approximate answers ---------------------------------------------------------
 
 def approx_distinct_words(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -235,6 +264,11 @@ def report_day_over_day_change(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.day_over_day_change(_reports(spark, base_dir))
 
 
+def article_first_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first all-word report that contains each delivered article, or none yet."""
+    return reports.first_reports(_articles(spark, base_dir), _reports(spark, base_dir))
+
+
 def report_history_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge every published report into a new history table, twice, and read it back.
 
