@@ -19,10 +19,7 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordtally.functions.text import DEFAULT_TARGETS, word_list, word_total, words
-
-
-ZERO_HASH = -1693959553  # the integer whose ``hash`` is 0
+from wordtally.functions.text import DEFAULT_TARGETS, word_total, words
 
 
 def approx_distinct_words(df: DataFrame, text_col: str = "description",
@@ -65,31 +62,12 @@ def count_min_sketch(df: DataFrame, text_col: str = "description",
     return toks.agg(F.count_min_sketch("word", F.lit(eps), F.lit(confidence), F.lit(0)).alias("sketch"))
 
 
-def _number(at: F.Column | int, size: int) -> F.Column:
-    """The big-endian number in ``size`` bytes of the sketch, from byte ``at``."""
-    start = (F.lit(at) + 1).cast("int")
-    return F.conv(F.hex(F.substring(F.col("sketch"), start, F.lit(size))), 16, 10).cast("bigint")
-
-
 def sketch_lookup(spark: SparkSession, sketch: DataFrame, targets: Iterable[str]) -> DataFrame:
-    """``[word, est_count]`` for each target: the minimum over its sketch cells.
-
-    A serialized sketch has its depth at byte 12, its width at byte 16, ``depth``
-    numbers from byte 20 and then the cells, row by row, in eight bytes each.  The cell
-    of a word in row ``r`` is ``|h1 + r * h2| mod width`` with 32-bit Murmur3 hashes:
-    ``h1`` has seed 0 and ``h2`` has seed ``h1``.  ``hash`` seeds each argument with the
-    hash of those before it, and that of ``ZERO_HASH`` is 0.
-    """
-    h1, h2 = F.hash(F.lit(ZERO_HASH), "word"), F.hash(F.lit(ZERO_HASH), "word", "word")
-    read = word_list(spark, targets).crossJoin(sketch).select(
-        "word", "sketch", h1.cast("bigint").alias("h1"), h2.cast("bigint").alias("h2"), _number(12, 4).alias("depth"), _number(16, 4).alias("width"))
-
-    def cell(r: F.Column) -> F.Column:
-        wrapped = F.pmod(F.col("h1") + r * F.col("h2") + 2 ** 31, F.lit(2 ** 32)) - 2 ** 31  # as 32-bit sums overflow
-        return _number(20 + 8 * (F.col("depth") + r * F.col("width") + F.abs(wrapped % F.col("width"))), 8)
-
-    rows = F.sequence(F.lit(0).cast("bigint"), F.col("depth") - 1)
-    return read.select("word", F.array_min(F.transform(rows, cell)).alias("est_count"))
+    """``[word, est_count]`` for each target, read from a sketch of fixed size on the Spark driver."""
+    reader = spark.sparkContext._jvm.org.apache.spark.util.sketch.CountMinSketch
+    counts = reader.readFrom(bytearray(sketch.first()[0]))
+    found = [(word, counts.estimateCount(word)) for word in dict.fromkeys(targets)]
+    return spark.createDataFrame(found, "word string, est_count bigint")
 
 
 def approx_word_lookup(df: DataFrame, text_col: str = "description",
