@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordtally.functions.time import utc_date
-from wordtally.operators import bursts, classify, counts, feeds, joblogs, misspellings, phrases, quality, reports, search, sketches, targets, tokens, vocabularies
+from wordtally.operators import bursts, classify, counts, feeds, joblogs, misspellings, phrases, quality, recurring, reports, search, sketches, targets, tokens, vocabularies
 from wordtally.plans import daily_reports, jobs
 from wordtally.plans.tables import load
 from wordtally.session import run_folder
@@ -165,6 +165,11 @@ def two_word_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
     return phrases.two_word_phrases(_articles(spark, base_dir))
 
 
+def recurring_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Wording of any length that five or more articles share, such as boilerplate that inflates the counts."""
+    return recurring.recurring_phrases(_articles(spark, base_dir))
+
+
 def distinctive_words_by_label(spark: SparkSession, base_dir: str) -> DataFrame:
     """Words that are significantly more frequent in one topic than in the others."""
     return phrases.distinctive_words(_articles(spark, base_dir), load(spark, base_dir, "categories"))
