@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordtally.functions.text import word_total, words
+from wordtally.operators.counts import latest_deliveries
 from wordtally.session import run_folder
 
 NUM_FEATURES = 1 << 18
@@ -32,13 +33,6 @@ class TopicModel:
     held_out_rows: int
 
 
-def latest_rows(articles: DataFrame, key: str = "article_id", order: str = "ingested_at") -> DataFrame:
-    """Each article's row with the latest arrival time (later deliveries correct earlier ones)."""
-    cols = [c for c in articles.columns if c != key]
-    latest = articles.groupBy(key).agg(F.max_by(F.struct(*cols), F.col(order)).alias("r"))
-    return latest.select(key, *[F.col(f"r.{c}").alias(c) for c in cols])
-
-
 def with_features_input(df: DataFrame) -> DataFrame:
     text = F.concat_ws(" ", F.col("title"), F.col("description"))
     return df.withColumn("words", words(text)).withColumn(
@@ -72,7 +66,7 @@ def train(articles: DataFrame, categories: DataFrame, model_path: str | None = N
     held_out = held_out if held_out is not None else (F.col("article_id") % 5 == 0)
     needed = articles.select("article_id", "ingested_at", "title", "description", "label")
     prepared = run_folder(articles.sparkSession, "topic-rows")
-    with_features_input(latest_rows(needed)).write.parquet(prepared)
+    with_features_input(latest_deliveries(needed)).write.parquet(prepared)
     rows = articles.sparkSession.read.parquet(prepared)
     known_labels = categories.select("label").distinct()
     known = rows.join(known_labels, "label", "left_semi")
