@@ -2,8 +2,8 @@ import numpy as np
 import pytest
 
 from wordtally.llm.components import connected_components
-from wordtally.llm.simhash import near_duplicates, similar_fingerprints
-from wordtally.llm.vectors import near_duplicate_vectors
+from wordtally.llm.simhash import first_links, near_duplicates, similar_fingerprints
+from wordtally.llm.vectors import hash_shape, near_duplicate_vectors
 
 
 def _components(ids, linked):
@@ -65,3 +65,33 @@ def test_vectors_link_within_their_label(spark):
     expected = {i: (sum(linked(i, j) for j in good), groups[i], groups[i] == i) for i in good} | {i: (0, i, True) for i in range(900, 907)}
     assert {row[0]: tuple(row)[1:] for row in near_duplicate_vectors(df).collect()} == expected
     assert near_duplicate_vectors(df.where("false")).count() == 0
+
+
+def test_pairs_within_a_large_group_of_near_copies_are_not_written(spark):
+    rng = np.random.default_rng(4)
+    base = int(rng.integers(0, 1 << 62))
+    prints = sorted({base} | {base ^ sum(1 << int(bit) for bit in rng.choice(62, 2, replace=False)) for _ in range(400)})
+    df = spark.createDataFrame(list(enumerate(prints)), "rep long, print long")
+    links = first_links(df)
+    assert links.count() <= 3 * len(prints)
+    assert all((prints[a] ^ prints[b]).bit_count() <= 4 for a, b in links.collect())
+    root = dict(connected_components(links, "a", "b").collect())
+    groups = spark.createDataFrame([(root.get(i, i), p) for i, p in enumerate(prints)], "rep long, print long")
+    between = similar_fingerprints(groups)
+    assert between.count() < similar_fingerprints(df).count() / 100
+    joined = connected_components(links.union(between), "a", "b")
+    assert joined.count() == len(prints) and joined.where("component <> 0").count() == 0
+
+
+def test_hashes_grow_with_the_vectors_and_keep_their_recall():
+    rng = np.random.default_rng(5)
+    shapes = [hash_shape(rows, 0.93, 0.997) for rows in (0, 1000, 100_000, 10 ** 9)]
+    assert shapes == sorted(shapes)
+    for tables, bits in shapes[:3]:
+        a, other = rng.standard_normal((2, 4000, 16))
+        a /= np.linalg.norm(a, axis=1, keepdims=True)
+        other -= (a * other).sum(axis=1, keepdims=True) * a
+        b = 0.93 * a + np.sqrt(1 - 0.93 ** 2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+        planes = rng.standard_normal((16, tables * bits))
+        equal = ((a @ planes > 0) == (b @ planes > 0)).reshape(len(a), tables, bits)
+        assert equal.all(axis=2).any(axis=1).mean() > 0.99

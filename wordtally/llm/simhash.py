@@ -15,6 +15,10 @@ codewords of the other.  Or the errors are 0, 2 and 2: then one segment is equal
 the next one shares a near codeword.  Each way and choice of segments is a family of
 keys.  A linked pair is taken from one family only, and the join on the keys checks
 its exact distance.
+
+Large groups of near copies are joined up beforehand: each fingerprint is compared with
+the first one that has the same nearest codewords.  The search then compares groups, and
+writes no pair whose ends are in one group already.
 """
 
 from __future__ import annotations
@@ -138,8 +142,9 @@ def _family(differing: Column) -> Column:
 def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     """Pairs (a, b) of the ``rep`` values whose ``print`` values differ in at most ``max_bits`` bits.
 
-    ``prints`` has one row per distinct fingerprint.  Spark splits the partitions of
-    a very common key, since the join is an inner one.
+    ``prints`` has one row per distinct fingerprint; those with equal ``rep`` are not
+    compared.  Spark splits the partitions of a very common key, since the join is an
+    inner one.
     """
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be from 0 to {MAX_BITS}")
@@ -150,6 +155,23 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
     return left.join(right, (F.col("key_a") == F.col("key_b")) & (F.col("a") < F.col("b")) & taken).select("a", "b").distinct()
 
 
+def first_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+    """Links (a, b) from each ``rep`` to the first one with equal nearest codewords, if close enough.
+
+    There are at most three for each fingerprint, however many share the codewords.
+    """
+    nearest = F.filter(_search_keys(True)("print"), lambda key: F.shiftright(key, 40) < len(PAIRS))
+    keyed = prints.select("rep", "print", F.explode(nearest).alias("key"))
+    first = keyed.groupBy("key").agg(F.min(F.struct("rep", "print")).alias("first"))
+    close = F.bit_count(F.col("print").bitwiseXOR(F.col("first.print"))) <= max_bits
+    return keyed.join(first, "key").where(close & (F.col("rep") != F.col("first.rep"))).select(F.col("rep").alias("a"), F.col("first.rep").alias("b")).distinct()
+
+
+def _joined_up(classes: DataFrame, links: DataFrame) -> DataFrame:
+    """``classes`` with each ``rep`` replaced by the smallest one that ``links`` lead to."""
+    return classes.join(connected_components(links, "a", "b"), F.col("rep") == F.col("node"), "left").select("print", F.coalesce("component", "rep").alias("rep"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, fingerprint, component_id) of every document.
 
@@ -160,8 +182,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, max_bits: int = 3,
     """
     prints = stored(docs.select(F.col(id_col).alias("id"), fingerprint(F.col(text_col), shingle_words).alias("print")), "fingerprints")
     classes = stored(prints.where("id is not null").groupBy("print").agg(F.min("id").alias("rep")), "classes")
-    components = connected_components(similar_fingerprints(classes, max_bits), "a", "b")
-    roots = classes.join(components, classes["rep"] == components["node"], "left").select("print", F.coalesce("component", "rep").alias("root"))
+    groups = stored(_joined_up(classes, first_links(classes, max_bits)), "groups")
+    roots = _joined_up(groups, similar_fingerprints(groups, max_bits)).withColumnRenamed("rep", "root")
     return prints.join(roots, "print", "left").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         F.when(F.col("id").isNotNull(), F.col("root")).alias("component_id"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -30,31 +32,47 @@ def _signs(tables: int, bits: int, seed: int):
 
 
 def _dot(a: str, b: str) -> Column:
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda total, x: total + x)
+
+
+def hash_shape(rows: int, min_cosine: float, recall: float) -> tuple[int, int]:
+    """(tables, bits) for ``rows`` vectors that are compared with each other.
+
+    The bits grow with the logarithm of the rows, so a vector meets about one unrelated
+    vector per table at any size.  There are enough tables for pairs at exactly
+    ``min_cosine`` to share one with probability ``recall``; closer pairs share more.
+    """
+    bits = min(max(8, math.ceil(math.log2(rows + 1))), 31)
+    equal = (1 - math.acos(min_cosine) / math.pi) ** bits
+    return math.ceil(math.log(1 - recall) / math.log(1 - equal)), bits
 
 
-def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, tables: int = 24, bits: int = 12, seed: int = 7,
+def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = 0.93, recall: float = 0.997, seed: int = 7,
                            id_col: str = "vec_id", vector_col: str = "embedding", label_col: str = "label") -> DataFrame:
     """(id, n_links, component_id, kept) of every vector.
 
     Two vectors are linked when their labels are equal and not null, they share the
-    number of at least one of ``tables`` sign hashes of ``bits`` bits, and their cosine
-    in double precision is at least ``min_cosine``.  The defaults find over 99% of the
-    pairs at a cosine of 0.93 and more of closer ones; ``bits`` should grow with the
-    logarithm of the number of vectors per label.  Vectors that are null, empty, zero
+    number of at least one sign hash, and their cosine in double precision is at least
+    ``min_cosine``, which lies between 0 and 1.  The largest label decides on the number
+    and length of the hashes, so that pairs at ``min_cosine`` are found with probability
+    ``recall`` and closer ones more often.  Vectors that are null, empty, zero
     or hold null or non-finite numbers have no links and are their own component.
 
     Equal vectors of a label form one class, and only classes are compared, so copies
     are counted and never paired.  A pair of classes is compared in the first table
-    that it shares.
+    that it shares.  Vectors travel with their hashes and not to each candidate pair,
+    since a large group of near copies has far more pairs than hashes.
     """
-    doubles = F.transform(vector_col, lambda x: x.cast("double") + 0.0)
+    zero = F.lit(0).cast(vectors.schema[vector_col].dataType.elementType)
+    unsigned = F.transform(vector_col, lambda x: x + zero)  # -0.0 becomes 0.0
     finite = F.forall(vector_col, lambda x: F.coalesce(x.cast("double").between(-1.7976931348623157e308, 1.7976931348623157e308), F.lit(False)))
     usable = F.coalesce(F.col(label_col).isNotNull() & finite & F.exists(vector_col, lambda x: x != 0), F.lit(False))
-    rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.when(usable, doubles).alias("vector"))
+    rows = vectors.select(F.col(id_col).alias("id"), F.col(label_col).alias("label"), F.when(usable, unsigned).alias("vector"))
     members = stored(rows.select("id", F.when(F.col("vector").isNotNull(), F.struct("label", "vector")).alias("key")), "vectors")
 
     classes = members.where("key is not null and id is not null").groupBy("key").agg(F.min("id").alias("rep"), F.count("*").alias("copies"))
+    largest = members.where("key is not null").groupBy("key.label").count().agg(F.max("count")).first()[0] or 0
+    tables, bits = hash_shape(largest, min_cosine, recall)
     length = F.sqrt(_dot("key.vector", "key.vector"))
     hashed = stored(classes.select("rep", "copies", "key", length.alias("length"), _signs(tables, bits, seed)("key.vector").alias("signs")), "classes")
     dealt = hashed.select("rep", "copies", F.col("key.label").alias("label"), F.col("key.vector").alias("vector"), "length", "signs", F.posexplode("signs").alias("table", "sign"))
