@@ -13,7 +13,7 @@ import re
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -60,23 +60,29 @@ def _scanner(rules: tuple[Rule, ...]):
     return scan
 
 
+def ledger_rows(spark: SparkSession, ledger: str, blobs: DataFrame) -> DataFrame:
+    """The ledger's rows about ``blobs``; Spark sends a short list of blobs to where the ledger is read."""
+    return spark.read.schema(LEDGER).parquet(ledger).join(blobs.select("blob"), "blob", "left_semi")
+
+
 def scan_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, spans) of every row; ``spans`` are structs of start, rule number, end in that order.
 
     Offsets count code points and exclude the end.  ``ledger`` is a folder on shared
     storage; the scan reads it, appends what it scanned and changes nothing else there.
-    Ids may repeat, once per version of a document.  A null text is an empty one.  Texts
+    Only its rows about blobs of this scan are grouped, so the cost follows the new texts
+    and not the history.  Ids may repeat, once per version of a document.  A null text is an empty one.  Texts
     move once, to meet the list of blobs to scan; a blob that many documents hold is
     known by its smallest id, so its copies do not gather in a task.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(text_col, F.lit("")).alias("text")).withColumn("blob", F.unhex(F.sha2("text", 256)))
     versions = stored(texts.select("id", "blob"), "versions")
-    empty = spark.createDataFrame([], LEDGER)
-    known = spark.read.schema(LEDGER).parquet(ledger) if fs.names(spark, ledger) else empty
+    blobs = stored(versions.groupBy("blob").agg(F.min("id").alias("id")), "blobs")
+    known = ledger_rows(spark, ledger, blobs) if fs.names(spark, ledger) else spark.createDataFrame([], LEDGER)
     current = F.array(*(F.lit(rule.name) for rule in rules))
     seen = known.select("blob", F.explode("rules").alias("rule")).groupBy("blob").agg(F.collect_set("rule").alias("seen"))
-    unseen = (versions.groupBy("blob").agg(F.min("id").alias("id")).join(seen, "blob", "left")
+    unseen = (blobs.join(seen, "blob", "left")
               .select("blob", "id", F.array_except(current, F.coalesce("seen", F.array().cast("array<string>"))).alias("rules")).where("size(rules) > 0"))
     todo = stored(unseen, "unseen").withColumnsRenamed({"blob": "_blob", "id": "_id"})
     met = texts.join(todo, texts["id"].eqNullSafe(todo["_id"]) & (texts["blob"] == todo["_blob"]))
@@ -84,7 +90,7 @@ def scan_secrets(docs: DataFrame, ledger: str, rules: tuple[Rule, ...] = RULES,
     scanned.write.mode("append").parquet(ledger)
 
     number = F.array_position(current, F.col("finding.rule")).cast("int") - 1
-    spans = (spark.read.schema(LEDGER).parquet(ledger).select("blob", F.explode("findings").alias("finding")).where(F.col("finding.rule").isin([rule.name for rule in rules]))
+    spans = (ledger_rows(spark, ledger, blobs).select("blob", F.explode("findings").alias("finding")).where(F.col("finding.rule").isin([rule.name for rule in rules]))
              .groupBy("blob").agg(F.sort_array(F.collect_set(F.struct(F.col("finding.start").alias("start"), number.alias("rule"), F.col("finding.end").alias("end")))).alias("spans")))
     none = F.array().cast("array<struct<start int, rule int, end int>>")
     return versions.join(spans, "blob", "left").select(F.col("id").alias(id_col), F.coalesce("spans", none).alias("spans"))
