@@ -40,7 +40,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_key_chars: i
     The other lines stay as they are, joined by newlines.  Only key hashes of 96 bits
     are counted and joined; texts move once, to meet the places of their dropped lines.
     A key is counted once per document before the shuffle, so one common line does
-    not gather in a task.  A null or empty text is one empty line, and a text that
+    not gather in a task.  The common keys are stored before they meet the lines: Spark
+    then sends a short list to every task, so no line moves, and joins a long one by key,
+    splitting the places of a very common line.  A null or empty text is one empty line, and a text that
     loses all lines becomes empty; a null text with nothing dropped stays null.
     A row with a null id keeps its lines, and rows that share an id count as one document:
     a place dropped in one of them is dropped in all.  Input columns named ``n_lines`` or
@@ -51,7 +53,7 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_key_chars: i
     key = line_key(F.col("_line"))
     keyed = stored(lines.select("_id", "_place", key.alias("_key")).where(F.char_length("_key") >= min_key_chars)
                    .select("_id", "_place", F.xxhash64("_key").alias("_h1"), F.hash("_key").alias("_h2")), "lines")
-    common = keyed.select("_id", "_h1", "_h2").distinct().groupBy("_h1", "_h2").count().where(F.col("count") >= min_documents).drop("count")
+    common = stored(keyed.select("_id", "_h1", "_h2").distinct().groupBy("_h1", "_h2").count().where(F.col("count") >= min_documents).drop("count"), "common-lines")
     gone = keyed.join(common, ["_h1", "_h2"]).groupBy("_id").agg(F.collect_set("_place").alias("_gone"))
     met = docs.select(F.struct("*").alias("doc")).join(gone, F.col("doc")[id_col] == F.col("_id"), "left")
     text = F.coalesce(F.col("doc")[text_col], F.lit(""))
