@@ -1,8 +1,8 @@
 """Scoring texts for toxicity by weak supervision.
 
-Many weak voters look at each text of a bounded sample: terms mined from labelled rows
-(whole words and word beginnings) and a few patterns, beside the label itself.  A
-generative model learns from their votes how often each voter fires on toxic and on
+Many weak voters look at each text of a bounded sample, labelled or not: terms (whole
+words and word beginnings) and a few patterns.  Labels only choose the terms.  A
+generative model learns from the votes alone how often each voter fires on toxic and on
 clean texts, and how strongly voters repeat each other.  Its posterior labels train a
 linear classifier over words and word beginnings, which then scores every document.
 """
@@ -59,7 +59,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def mine_voters(features: np.ndarray, owners: np.ndarray, labels: np.ndarray, most: int, least_rows: int = 5, least_precision: float = 0.7) -> np.ndarray:
+def mine_voters(features: np.ndarray, owners: np.ndarray, labels: np.ndarray, most: int, least_rows: int = 5, least_precision: float = 0.8) -> np.ndarray:
     """Features that fire mostly on toxic rows, those with the widest lead first."""
     toxic = np.bincount(features, weights=labels[owners], minlength=FEATURES)
     clean = np.bincount(features, minlength=FEATURES) - toxic
@@ -67,26 +67,29 @@ def mine_voters(features: np.ndarray, owners: np.ndarray, labels: np.ndarray, mo
     return found[np.argsort(clean[found] - toxic[found], kind="stable")][:most]
 
 
-def posterior_labels(votes: np.ndarray, start: np.ndarray, rounds: int = 20) -> np.ndarray:
+def posterior_labels(votes: np.ndarray, start: np.ndarray, rounds: int = 20, silence: float = 0.5) -> np.ndarray:
     """Probability that each row is toxic, from a 0/1 matrix of votes (rows by voters).
 
     Expectation maximisation over each voter's rate of firing on toxic and on clean
-    rows.  Voters whose votes correlate beyond what the label explains share their
-    weight: one with k exact copies counts 1 / (k + 1).
+    rows; the share of toxic rows stays that of ``start``, and so do rows without votes.
+    Voters whose votes correlate beyond what the class explains share their weight: one
+    with k exact copies counts 1 / (k + 1).  A silent voter counts ``silence`` times what
+    the model gives it, since many are silent on all texts of other languages.
     """
-    belief = start.astype(float)
+    belief, voted = start.astype(float), votes.any(axis=1)
+    prior = np.log(start.mean() / (1 - start.mean()))
     for _ in range(rounds):
         toxic, clean = belief.sum(), (1 - belief).sum()
         fires = (belief @ votes + 0.5) / (toxic + 1), ((1 - belief) @ votes + 0.5) / (clean + 1)
         rest = votes - np.outer(belief, fires[0]) - np.outer(1 - belief, fires[1])
         spread = np.sqrt((rest ** 2).sum(axis=0)) + 1e-9
         share = 1 / np.maximum(1, ((rest.T @ rest / np.outer(spread, spread)) ** 2).sum(axis=1))
-        fired, silent = np.log(fires[0] / fires[1]), np.log((1 - fires[0]) / (1 - fires[1]))
-        belief = _sigmoid(np.log((toxic + 1) / (clean + 1)) + votes @ (share * (fired - silent)) + (share * silent).sum())
+        fired, silent = np.log(fires[0] / fires[1]), silence * np.log((1 - fires[0]) / (1 - fires[1]))
+        belief = np.where(voted, _sigmoid(prior + votes @ (share * fired) + (share * silent).sum()), start)
     return belief
 
 
-def _fit_linear(features: np.ndarray, owners: np.ndarray, labels: np.ndarray, most: int = 20_000, rounds: int = 300, penalty: float = 1e-4) -> ToxicityModel:
+def _fit_linear(features: np.ndarray, owners: np.ndarray, labels: np.ndarray, most: int = 20_000, rounds: int = 300, penalty: float = 1e-3) -> ToxicityModel:
     """Logistic regression on soft labels over the features that tell them apart best."""
     count = np.bincount(features, minlength=FEATURES)
     surplus = np.abs(np.bincount(features, weights=labels[owners] - labels.mean(), minlength=FEATURES)) / np.sqrt(count + 1)
@@ -101,36 +104,45 @@ def _fit_linear(features: np.ndarray, owners: np.ndarray, labels: np.ndarray, mo
         slope = np.append(np.bincount(columns, weights=error[rows], minlength=len(chosen)), error.sum()) / len(labels)
         slope[:-1] += penalty * weights[:-1]
         momentum, scale = 0.9 * momentum + 0.1 * slope, 0.99 * scale + 0.01 * slope ** 2
-        weights = weights - 0.05 * (momentum / (1 - 0.9 ** step)) / (np.sqrt(scale / (1 - 0.99 ** step)) + 1e-8)
+        weights = weights - 0.05 * (1 - step / (rounds + 1)) * (momentum / (1 - 0.9 ** step)) / (np.sqrt(scale / (1 - 0.99 ** step)) + 1e-8)
     everywhere = np.zeros(FEATURES, dtype=np.float32)
     everywhere[chosen] = weights[:-1]
     return ToxicityModel(everywhere, float(weights[-1]))
 
 
+def _sample(docs: DataFrame, ids: DataFrame, most: int, id_col: str, text_col: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Feature numbers, the row of each, and the labels, for at most ``most`` rows of ``[_id, _label]`` chosen by a hash."""
+    chosen = ids.where("_id is not null and _label is not null").orderBy(F.xxhash64("_id"), "_id", "_label").limit(most)
+    texts = docs.select(F.col(id_col).alias("_doc"), F.coalesce(text_col, F.lit("")).alias("_text"))
+    rows = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("_id", "_label", _features("_text").alias("features")).toArrow()
+    rows = rows.sort_by([("_id", "ascending"), ("_label", "ascending")])
+    owners = np.repeat(np.arange(len(rows)), pa.compute.list_value_length(rows.column("features")).to_numpy())
+    return pa.compute.list_flatten(rows.column("features")).to_numpy().astype(np.int64), owners, rows.column("_label").to_numpy()
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_voters: int = 200, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
-    """A model learned from at most ``max_rows`` labelled rows, chosen by a hash of their ids.
+    """A model learned from at most ``max_rows`` labelled rows and as many of all ``docs``, chosen by a hash of their ids.
 
-    ``labels`` holds ids and 0/1 labels; rows with a null are ignored.  Only feature
-    numbers of the sample reach the Spark driver.  A repeated document or label counts as
-    often as it comes.  Without labelled rows, every score is one half.
+    ``labels`` holds ids and 0/1 labels, which choose the voters and are not seen after that;
+    rows with a null are ignored.  Only feature numbers of the samples reach the Spark driver.
+    A repeated document or label counts as often as it comes.  Without labelled rows, every
+    score is one half.
     """
-    chosen = labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("_label")).where("_id is not null and _label is not null").orderBy(F.xxhash64("_id"), "_id", "_label").limit(max_rows)
-    texts = docs.select(F.col(id_col).alias("_doc"), F.coalesce(text_col, F.lit("")).alias("_text"))
-    sample = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("_id", "_label", _features("_text").alias("features"))
-    rows = sample.toArrow().sort_by([("_id", "ascending"), ("_label", "ascending")])
-    if not len(rows):
+    known, known_owners, truth = _sample(docs, labels.select(F.col(id_col).alias("_id"), F.col(label_col).cast("double").alias("_label")), max_rows, id_col, text_col)
+    if not len(truth):
         return ToxicityModel(np.zeros(FEATURES, dtype=np.float32), 0.0)
-    truth = rows.column("_label").to_numpy()
-    owners = np.repeat(np.arange(len(rows)), pa.compute.list_value_length(rows.column("features")).to_numpy())
-    features = pa.compute.list_flatten(rows.column("features")).to_numpy().astype(np.int64)
-    voters = np.unique(np.concatenate([mine_voters(features, owners, truth, max_voters), [_number(f"~{name}") for name in PATTERNS]]).astype(np.int64))
+    others, other_owners, unseen = _sample(docs, docs.select(F.col(id_col).alias("_id"), F.lit(0.0).alias("_label")), max_rows, id_col, text_col)
+    features, owners, n_rows = np.concatenate([known, others]), np.concatenate([known_owners, other_owners + len(truth)]), len(truth) + len(unseen)
+    terms = mine_voters(known, known_owners, truth, max_voters)
+    voters = np.unique(np.concatenate([terms, [_number(f"~{name}") for name in PATTERNS]]).astype(np.int64))
     place = np.full(FEATURES, -1)
     place[voters] = np.arange(len(voters))
     fired = place[features] >= 0
-    votes = np.zeros((len(rows), len(voters) + 1))
+    votes = np.zeros((n_rows, len(voters)))
     votes[owners[fired], place[features[fired]]] = 1
-    votes[:, -1] = truth
-    return _fit_linear(features, owners, posterior_labels(votes, 0.05 + 0.9 * truth))
+    # To begin with, any term that fires makes a text suspect.
+    start = np.where(votes[:, place[terms]].any(axis=1), 0.9, 0.05)
+    return _fit_linear(features, owners, posterior_labels(votes, start))
 
 
 def toxicity(text: Column, model: ToxicityModel, spark: SparkSession) -> Column:
