@@ -9,6 +9,8 @@ empty.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,9 +67,32 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, folder: str) -> DataFrame:
-    """All stages in turn over the documents of ``folder``."""
+def _results(spark: SparkSession, folder: str) -> Iterator[tuple[str, DataFrame]]:
+    """The documents of ``folder``, then what each stage makes of them; all but the last are stored."""
     docs = spark.read.parquet(f"{folder.rstrip('/')}/documents.parquet")
+    yield "documents", docs
     for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, folder), name.replace(" ", "-"))
-    return STAGES[-1][1](spark, docs, folder)
+        yield name, docs
+    name, stage = STAGES[-1]
+    yield name, stage(spark, docs, folder)
+
+
+def run(spark: SparkSession, folder: str) -> DataFrame:
+    """All stages in turn over the documents of ``folder``."""
+    *_, (_, tokens) = _results(spark, folder)
+    return tokens
+
+
+def report(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents, words and bytes before and after each stage, to see what each one costs.
+
+    Words are runs of anything but ASCII whitespace.  The last stage leaves tokens in place
+    of words, and its bytes are those of the token ids.
+    """
+    rows = []
+    for name, docs in _results(spark, folder):
+        words, content = (F.col("n_tokens"), "tokens") if "tokens" in docs.columns else (F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), "text")
+        rows.append((name, *docs.agg(F.count("*"), F.coalesce(F.sum(words), F.lit(0)), F.coalesce(F.sum(F.octet_length(content)), F.lit(0))).first()))
+    steps = [(number, after[0], before[1], after[1], before[2], after[2], before[3], after[3]) for number, (before, after) in enumerate(zip(rows, rows[1:]), 1)]
+    return spark.createDataFrame(steps, "step int, stage string, documents_before long, documents_after long, words_before long, words_after long, bytes_before long, bytes_after long")

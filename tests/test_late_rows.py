@@ -76,7 +76,7 @@ def test_a_batch_reads_few_folders_however_many_came_before(spark):
         job(batch, i)
         if i in (3, 9):
             job(batch, i)  # replayed after its snapshot was committed
-    folders = {os.path.dirname(name) for name in job.deltas._current_rows(spark).inputFiles()}
+    folders = {os.path.dirname(name) for name in job.deltas.current_rows(spark).inputFiles()}
     assert len(folders) <= 3
     hours = {r.window_start: r["count"] for r in job.result(spark).where("word = 'the'").collect()}
     assert len(hours) == 11 and set(hours.values()) == {1}

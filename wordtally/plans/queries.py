@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wordtally.functions.time import utc_date
 from wordtally.operators import bursts, classify, counts, feeds, joblogs, misspellings, phrases, quality, recurring, reports, search, sketches, targets, tokens, vocabularies
-from wordtally.plans import daily_reports, jobs
+from wordtally.plans import daily_reports, jobs, versions
 from wordtally.plans.tables import load
 from wordtally.session import run_folder
 from wordtally.sources import history, jsonl, parquet
@@ -300,6 +300,19 @@ def daily_report_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
     return daily_reports.read_daily_reports(spark, path)
 
 
+def article_version_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each article with the time it was current, to restore the corpus as of any past time.
+
+    Two updates follow the arrivals: up to a month before the last one, and to the end.
+    """
+    history, articles = versions.ArticleHistory(run_folder(spark, "versions")), _articles(spark, base_dir)
+    last = articles.agg(F.max(utc_date(F.col("ingested_at")))).first()[0]
+    early = utc_date(F.col("ingested_at")) <= F.date_sub(F.lit(last), 30)
+    for arrivals in (articles.where(early), articles.where(~early)) if last else ():
+        log.info("article_version_history: %d new versions", history.update(arrivals))
+    return history.versions(spark)
+
+
 # -- job logs -------------------------------------------------------------------------
 
 def job_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:

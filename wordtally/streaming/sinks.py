@@ -64,7 +64,7 @@ class BatchTable:
         return spark.read.schema(full).option("basePath", self.path).parquet(
             *[f"{self.path}/batch={b}" for b in done])
 
-    def _current_rows(self, spark: SparkSession) -> DataFrame:
+    def current_rows(self, spark: SparkSession) -> DataFrame:
         """The newest snapshot (as batch ``id``) plus the batches committed after it."""
         snaps = self.snapshots(spark)
         if not snaps:
@@ -75,7 +75,7 @@ class BatchTable:
             self._batches_after(spark, last))
 
     def latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
-        rows = self._current_rows(spark)
+        rows = self.current_rows(spark)
         values = [c for c in rows.columns if c not in keys and c != "batch"]
         if len(values) == 1:  # a plain number keeps the aggregate free of sorting
             return rows.groupBy(*keys).agg(F.max_by(values[0], "batch").alias(values[0]))
@@ -83,7 +83,7 @@ class BatchTable:
         return rows.groupBy(*keys).agg(best.alias("v")).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
     def summed(self, spark: SparkSession, keys: Sequence[str], value: str) -> DataFrame:
-        rows = self._current_rows(spark)
+        rows = self.current_rows(spark)
         return rows.groupBy(*keys).agg(F.sum(value).cast("bigint").alias(value))
 
     def compact(self, spark: SparkSession, current: DataFrame) -> int | None:
