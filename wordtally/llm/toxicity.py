@@ -97,7 +97,7 @@ def _fit_linear(features: np.ndarray, owners: np.ndarray, labels: np.ndarray, mo
     place = np.full(FEATURES, -1)
     place[chosen] = np.arange(len(chosen))
     inside = place[features] >= 0
-    columns, rows = place[features[inside]], owners[inside]
+    columns, rows = place[features[inside]], owners[inside].astype(np.int64)
     weights, momentum, scale = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
     for step in range(1, rounds + 1):
         error = _sigmoid(np.bincount(rows, weights=weights[columns], minlength=len(labels)) + weights[-1]) - labels
@@ -116,8 +116,8 @@ def _sample(docs: DataFrame, ids: DataFrame, most: int, id_col: str, text_col: s
     texts = docs.select(F.col(id_col).alias("_doc"), F.coalesce(text_col, F.lit("")).alias("_text"))
     rows = texts.join(F.broadcast(chosen), F.col("_doc") == F.col("_id")).select("_id", "_label", _features("_text").alias("features")).toArrow()
     rows = rows.sort_by([("_id", "ascending"), ("_label", "ascending")])
-    owners = np.repeat(np.arange(len(rows)), pa.compute.list_value_length(rows.column("features")).to_numpy())
-    return pa.compute.list_flatten(rows.column("features")).to_numpy().astype(np.int64), owners, rows.column("_label").to_numpy()
+    owners = np.repeat(np.arange(len(rows), dtype=np.int32), pa.compute.list_value_length(rows.column("features")).to_numpy())
+    return pa.compute.list_flatten(rows.column("features")).to_numpy(), owners, rows.column("_label").to_numpy()
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, max_rows: int = 8000, max_voters: int = 200, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic") -> ToxicityModel:
