@@ -1,6 +1,7 @@
 import numpy as np
 import pytest
 
+from wordtally.llm import components, simhash
 from wordtally.llm.components import connected_components
 from wordtally.llm.simhash import first_links, near_duplicates, similar_fingerprints
 from wordtally.llm.vectors import hash_shape, near_duplicate_vectors
@@ -95,3 +96,20 @@ def test_hashes_grow_with_the_vectors_and_keep_their_recall():
         planes = rng.standard_normal((16, tables * bits))
         equal = ((a @ planes > 0) == (b @ planes > 0)).reshape(len(a), tables, bits)
         assert equal.all(axis=2).any(axis=1).mean() > 0.99
+
+
+def test_no_table_of_documents_is_broadcast(spark, monkeypatch):
+    plans = []
+
+    def seen(df, name, stored=components.stored):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return stored(df, name)
+
+    for module in (components, simhash):
+        monkeypatch.setattr(module, "stored", seen)
+    texts = ["one two three four five six seven"] * 3 + ["one two three four five six seven eight", "", "other words"]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 4, 4)
+    connected_components(spark.createDataFrame([(1, 2), (2, 3)], "a long, b long"), "a", "b")
+    plans.append(found._jdf.queryExecution().executedPlan().toString())
+    assert sum("SortMergeJoin" in plan for plan in plans) >= 4
+    assert not any("Broadcast" in plan for plan in plans)

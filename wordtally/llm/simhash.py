@@ -16,6 +16,9 @@ the next one shares a near codeword.  Each way and choice of segments is a famil
 keys.  A linked pair is taken from one family only, and the join on the keys checks
 its exact distance.
 
+All joins are merge joins: their tables have a row for each fingerprint or more, and a
+broadcast join would gather them in the Spark driver.
+
 Large groups of near copies are joined up beforehand: each fingerprint is compared with
 the first one that has the same nearest codewords.  The search then compares groups, and
 writes no pair whose ends are in one group already.
@@ -152,7 +155,7 @@ def similar_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFra
                    for side, nearest_only in (("a", True), ("b", False)))
     differing = F.col("print_a").bitwiseXOR(F.col("print_b"))
     taken = (F.bit_count(differing) <= max_bits) & (_family(differing) == F.shiftright("key_a", 40))
-    return left.join(right, (F.col("key_a") == F.col("key_b")) & (F.col("a") < F.col("b")) & taken).select("a", "b").distinct()
+    return left.join(right.hint("merge"), (F.col("key_a") == F.col("key_b")) & (F.col("a") < F.col("b")) & taken).select("a", "b").distinct()
 
 
 def first_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -164,12 +167,12 @@ def first_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
     keyed = prints.select("rep", "print", F.explode(nearest).alias("key"))
     first = keyed.groupBy("key").agg(F.min(F.struct("rep", "print")).alias("first"))
     close = F.bit_count(F.col("print").bitwiseXOR(F.col("first.print"))) <= max_bits
-    return keyed.join(first, "key").where(close & (F.col("rep") != F.col("first.rep"))).select(F.col("rep").alias("a"), F.col("first.rep").alias("b")).distinct()
+    return keyed.join(first.hint("merge"), "key").where(close & (F.col("rep") != F.col("first.rep"))).select(F.col("rep").alias("a"), F.col("first.rep").alias("b")).distinct()
 
 
 def _joined_up(classes: DataFrame, links: DataFrame) -> DataFrame:
     """``classes`` with each ``rep`` replaced by the smallest one that ``links`` lead to."""
-    return classes.join(connected_components(links, "a", "b"), F.col("rep") == F.col("node"), "left").select("print", F.coalesce("component", "rep").alias("rep"))
+    return classes.join(connected_components(links, "a", "b").hint("merge"), F.col("rep") == F.col("node"), "left").select("print", F.coalesce("component", "rep").alias("rep"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, max_bits: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -184,6 +187,6 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, max_bits: int = 3,
     classes = stored(prints.where("id is not null").groupBy("print").agg(F.min("id").alias("rep")), "classes")
     groups = stored(_joined_up(classes, first_links(classes, max_bits)), "groups")
     roots = _joined_up(groups, similar_fingerprints(groups, max_bits)).withColumnRenamed("rep", "root")
-    return prints.join(roots, "print", "left").select(
+    return prints.join(roots.hint("merge"), "print", "left").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         F.when(F.col("id").isNotNull(), F.col("root")).alias("component_id"))
