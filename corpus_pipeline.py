@@ -20,8 +20,8 @@ from wordtally.llm.storage import stored
 
 
 def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``kept``."""
-    met = docs.select(F.struct("*").alias("doc")).join(kept.select("doc_id"), F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left_semi")
+    """The rows of ``docs`` whose id is in ``kept``, which may be nearly as many: they are not broadcast."""
+    met = docs.select(F.struct("*").alias("doc")).join(kept.select("doc_id").hint("merge"), F.col("doc.doc_id").eqNullSafe(F.col("doc_id")), "left_semi")
     return met.select("doc.*")
 
 
@@ -49,7 +49,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
     """
     copies = F.round(F.sum("taken") / F.sum("size")).cast("int")
     mix = mixing.mix_sources(docs).where("taken > 0").groupBy("doc_id").agg(copies.alias("copies")).where("copies > 0")
-    met = docs.select(F.struct("*").alias("doc")).join(mix, F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
+    met = docs.select(F.struct("*").alias("doc")).join(mix.hint("merge"), F.col("doc.doc_id").eqNullSafe(F.col("doc_id")))
     return met.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
