@@ -58,3 +58,12 @@ def test_splitting_the_input_changes_nothing(spark, sf001):
     assert whole.exceptAll(summed).count() == 0 and summed.exceptAll(whole).count() == 0
     total = whole.agg(F.sum("count")).collect()[0][0]
     assert total == counts.corpus_stats(articles).collect()[0].n_tokens
+
+
+def test_report_changes_hold_no_scan_row_in_memory(spark, sf001):
+    rows = load(spark, sf001, "published_reports")
+    lowest = re.findall(r"(\w+Aggregate)\(", _plan(reports.headers(rows)))[-1]
+    assert lowest == "HashAggregate"
+    plan = _plan(reports.day_over_day_change(rows))
+    below = plan[plan.index("REPARTITION_BY_COL"):]
+    assert not re.search(r"Aggregate\(keys=\[[^\]]*word#", below)

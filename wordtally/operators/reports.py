@@ -25,12 +25,20 @@ FULL_PREFIX = "word_count_all"
 
 
 def headers(rows: DataFrame) -> DataFrame:
-    """One row per report: key, ``written_at`` and its row figures."""
-    return rows.groupBy("report_id").agg(
-        *[F.first(c, ignorenulls=True).alias(c) for c in KEY],
+    """One row per report: key, ``written_at`` and its row figures.
+
+    Rows are first added up by report and key, which takes no memory for each row.  Taking
+    the first key of a report from its rows would have every task sort all of its rows.
+    """
+    keyed = rows.groupBy("report_id", *KEY).agg(
         F.max("written_at").alias("written_at"),
         F.count(F.lit(1)).alias("n_rows"),
-        F.sum("count").cast("bigint").alias("total_count"))
+        F.sum("count").alias("total_count"))
+    return keyed.groupBy("report_id").agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in KEY],
+        F.max("written_at").alias("written_at"),
+        F.sum("n_rows").alias("n_rows"),
+        F.sum("total_count").cast("bigint").alias("total_count"))
 
 
 def latest_headers(rows: DataFrame) -> DataFrame:
@@ -125,7 +133,9 @@ def day_over_day_change(rows: DataFrame, prefix: str = FULL_PREFIX) -> DataFrame
     and "previous" for the corpus's next run date.  A small role table (two
     rows per report) is joined to the rows, and one aggregate per (corpus,
     run date, word) takes each role's count, the larger one for a word listed
-    twice.  That replaces two joins and a full outer join with one shuffle.
+    twice.  That replaces two joins and a full outer join with one shuffle, made
+    before the aggregate: nearly every word of a scan task is a group of its own there,
+    so a task that reads many well-compressed rows would hold all of them.
     The role table's size is only known once its stage has run, so the join
     is left to AQE, which broadcasts it at runtime when it is small.
     """
@@ -142,7 +152,8 @@ def day_over_day_change(rows: DataFrame, prefix: str = FULL_PREFIX) -> DataFrame
         F.col("run_date").alias("prev_run_date"), F.lit("prev").alias("role"))
     roles = current.unionByName(previous)
     tagged = rows.select("report_id", "word", "count").join(roles, "report_id")
-    merged = tagged.groupBy("corpus", "run_date", "prev_run_date", "word").agg(
+    group = ["corpus", "run_date", "prev_run_date", "word"]
+    merged = tagged.repartition(*group).groupBy(*group).agg(
         F.max(F.when(F.col("role") == "cur", F.col("count"))).alias("c"),
         F.max(F.when(F.col("role") == "prev", F.col("count"))).alias("p"))
     c = F.coalesce("c", F.lit(0)).cast("bigint")
