@@ -16,7 +16,8 @@ from __future__ import annotations
 
 import datetime
 import time
-from collections.abc import Sequence
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -167,3 +168,31 @@ def publish(df: DataFrame, output_dir: str, prefix: str, run_date: datetime.date
         raise PublishError(f"staged report {staged.staging} has schema {staged.read().schema.simpleString()}")
     final = staged.publish()
     return final, df.sparkSession.read.parquet(final)
+
+
+def publish_reports(rows: DataFrame, root: str, places: Mapping[int, tuple[str, str, datetime.date]]) -> list[str]:
+    """Publish many reports with one write: the rows of each ``report_id`` as a single file.
+
+    ``rows`` has ``[report_id, word, count]``, and ``places`` the folder below ``root``, the
+    prefix and the date of every report.  The files are written and checked under ``root``
+    first and then moved one by one, each replacing a report of its name in one step.
+    """
+    spark, staging = rows.sparkSession, f"{root.rstrip('/')}/_staging_{uuid.uuid4().hex}"
+    if not schema_matches(rows.drop("report_id")):
+        raise PublishError(f"the reports have schema {rows.schema.simpleString()}")
+    rows.repartition("report_id").write.partitionBy("report_id").parquet(staging)
+    files = {int(file.rsplit("/", 2)[1].removeprefix("report_id=")): file for file in fs.glob(spark, f"{staging}/report_id=*/part-*")}
+    if files.keys() != places.keys():
+        raise PublishError(f"{len(places)} reports were expected under {staging}, found {len(files)}")
+    published, folders = [], set()
+    for report_id, (folder, prefix, run_date) in places.items():
+        final = report_path(f"{root.rstrip('/')}/{folder}", prefix, run_date)
+        hadoop, target = fs.filesystem(spark, final)
+        if folder not in folders:
+            hadoop.mkdirs(target.getParent())
+            folders.add(folder)
+        fs.replace(spark, fs.path(spark, files[report_id]), target)
+        published.append(final)
+    hadoop, made = fs.filesystem(spark, staging)
+    hadoop.delete(made, True)
+    return published
