@@ -24,11 +24,17 @@ QUARANTINE_SCHEMA = "file_name string, line_no bigint, reason string, line strin
 METRICS_SCHEMA = "records bigint, " + ", ".join(f"{r} bigint" for r in jsonl.REASONS)
 
 
-def landed_lines(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """A stream of the lines of newly landed files, with their split positions (LF ends a line)."""
+def landed_lines(spark: SparkSession, landing: str, files_per_batch: int | None = None, bytes_per_batch: int | None = None) -> DataFrame:
+    """A stream of the lines of newly landed files, with their split positions (LF ends a line).
+
+    A micro-batch has a fixed cost, so where many small files land, ``bytes_per_batch``
+    is the better bound.  Only one of the two bounds may be given.
+    """
     reader = spark.readStream.option("recursiveFileLookup", "true").option("lineSep", "\n")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return jsonl.split_lines(reader.text(landing))
 
 
@@ -74,8 +80,8 @@ class IngestSink:
 
 
 def start_ingest(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                 files_per_batch: int | None = None) -> tuple[StreamingQuery, IngestSink]:
+                 files_per_batch: int | None = None, bytes_per_batch: int | None = None) -> tuple[StreamingQuery, IngestSink]:
     sink = IngestSink(out, fs.qualified(spark, landing))
-    q = (landed_lines(spark, landing, files_per_batch).writeStream
+    q = (landed_lines(spark, landing, files_per_batch, bytes_per_batch).writeStream
          .option("checkpointLocation", checkpoint).foreachBatch(sink).start())
     return q, sink
