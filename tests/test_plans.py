@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from wordtally.operators import counts, reports
+from wordtally.operators import counts, reports, search
 from wordtally.plans.tables import load
 
 
@@ -67,3 +67,10 @@ def test_report_changes_hold_no_scan_row_in_memory(spark, sf001):
     plan = _plan(reports.day_over_day_change(rows))
     below = plan[plan.index("REPARTITION_BY_COL"):]
     assert not re.search(r"Aggregate\(keys=\[[^\]]*word#", below)
+
+
+def test_postings_are_counted_within_each_article(spark):
+    rows = spark.createDataFrame([(1, "b a B, a a"), (2, "c"), (3, ""), (4, None)], "article_id long, description string")
+    postings = search._postings(rows, "description")
+    assert "Aggregate" not in _plan(postings)
+    assert sorted(map(tuple, postings.collect())) == [("a", 1, 3, 5, True), ("b", 1, 2, 5, False), ("c", 2, 1, 1, True)]

@@ -22,19 +22,31 @@ def _bucket(word: str) -> Column:
     return F.pmod(F.hash(word), F.lit(BUCKETS))
 
 
+def _postings(latest: DataFrame, text_col: str) -> DataFrame:
+    """One row per word and article; ``first`` marks one of each article's rows.
+
+    An article's words are sorted and its runs of equal words counted within its row, so a
+    task holds the words of one article at a time.
+    """
+    sized = latest.select("article_id", F.sort_array(words(text_col)).alias("words")).where(F.size("words") > 0)
+    last = lambda i: (i == F.size("words")) | (F.get("words", i - 1) != F.get("words", i))
+    ended = sized.select("article_id", "words", F.filter(F.sequence(F.lit(1), F.size("words")), last).alias("ends"))
+    runs = F.transform("ends", lambda end, i: F.struct(F.get("words", end - 1).alias("word"), (end - F.coalesce(F.get("ends", i - 1), F.lit(0))).cast("bigint").alias("uses"), (i == 0).alias("first")))
+    return ended.select("article_id", F.size("words").alias("n_words"), F.explode(runs).alias("run")).select("run.word", "article_id", "run.uses", "n_words", "run.first")
+
+
 def build_index(df: DataFrame, path: str, text_col: str = "description", id_col: str = "article_id", arrival_col: str = "ingested_at") -> None:
     """Write the index of each article's latest delivery to ``path``, replacing an index there.
 
-    ``postings`` has ``[bucket, word, article_id, uses, n_words]`` with the article's own length,
-    and ``totals`` the number of articles with words and of their words.
+    ``postings`` has ``[bucket, word, article_id, uses, n_words, first]`` with the article's own
+    length and a mark on one row of each article, and ``totals`` the number of articles with words and of their words.
     """
     latest = latest_deliveries(df.select(id_col, arrival_col, text_col), id_col, arrival_col)
-    tokens = latest.select(F.col(id_col).alias("article_id"), words(text_col).alias("words")).select("article_id", F.size("words").alias("n_words"), F.explode("words").alias("word"))
-    postings = tokens.groupBy("article_id", "word").agg(F.count("*").alias("uses"), F.first("n_words").alias("n_words"))
+    postings = _postings(latest.withColumnRenamed(id_col, "article_id"), text_col)
     spread = postings.withColumn("bucket", _bucket("word")).repartition("bucket", F.pmod(F.hash("article_id"), F.lit(TASKS_PER_BUCKET)))
     spread.sortWithinPartitions("bucket", "word").write.mode("overwrite").partitionBy("bucket").parquet(f"{path}/postings")
     stored = df.sparkSession.read.parquet(f"{path}/postings")
-    stored.agg(F.count_distinct("article_id").alias("n_articles"), F.sum("uses").alias("n_words")).write.mode("overwrite").parquet(f"{path}/totals")
+    stored.agg(F.count(F.when(F.col("first"), F.col("article_id"))).alias("n_articles"), F.sum("uses").alias("n_words")).write.mode("overwrite").parquet(f"{path}/totals")
 
 
 def search(spark: SparkSession, path: str, target_words: DataFrame, k: int = 10, saturation: float = 1.2, length_share: float = 0.75) -> DataFrame:
