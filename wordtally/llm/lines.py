@@ -11,6 +11,7 @@ from wordtally.llm.storage import stored
 
 WHITE_SPACE = " \t\n\x0b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+SHORT_LIST = 100_000  # common lines that may pass through the Spark driver on their way to every task
 
 
 def line_key(line: Column) -> Column:
@@ -41,8 +42,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_key_chars: i
     are counted and joined; texts move once, to meet the places of their dropped lines.
     A key is counted once per document before the shuffle, so one common line does
     not gather in a task.  The common keys are stored before they meet the lines: Spark
-    then sends a short list to every task, so no line moves, and joins a long one by key,
-    splitting the places of a very common line.  A null or empty text is one empty line, and a text that
+    then sends a list of up to ``SHORT_LIST`` to every task, so no line moves, and joins a
+    longer one by key, splitting the places of a very common line.  The places have a row
+    for each document, so they are never broadcast.  A null or empty text is one empty line, and a text that
     loses all lines becomes empty; a null text with nothing dropped stays null.
     A row with a null id keeps its lines, and rows that share an id count as one document:
     a place dropped in one of them is dropped in all.  Input columns named ``n_lines`` or
@@ -54,8 +56,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_key_chars: i
     keyed = stored(lines.select("_id", "_place", key.alias("_key")).where(F.char_length("_key") >= min_key_chars)
                    .select("_id", "_place", F.xxhash64("_key").alias("_h1"), F.hash("_key").alias("_h2")), "lines")
     common = stored(keyed.select("_id", "_h1", "_h2").distinct().groupBy("_h1", "_h2").count().where(F.col("count") >= min_documents).drop("count"), "common-lines")
+    common = common if common.count() <= SHORT_LIST else common.hint("merge")
     gone = keyed.join(common, ["_h1", "_h2"]).groupBy("_id").agg(F.collect_set("_place").alias("_gone"))
-    met = docs.select(F.struct("*").alias("doc")).join(gone, F.col("doc")[id_col] == F.col("_id"), "left")
+    met = docs.select(F.struct("*").alias("doc")).join(gone.hint("merge"), F.col("doc")[id_col] == F.col("_id"), "left")
     text = F.coalesce(F.col("doc")[text_col], F.lit(""))
     kept = F.when(F.col("_gone").isNull(), F.col("doc")[text_col]).otherwise(_without_lines(text, F.coalesce("_gone", F.array().cast("array<int>"))))
     return met.select(*((kept if c == text_col else F.col("doc")[c]).alias(c) for c in docs.columns if c not in ("n_lines", "n_dropped")),

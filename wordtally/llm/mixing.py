@@ -100,4 +100,4 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: fl
     pieces = placed.where("start < 2 * target").select("row", "number", "start", "end", "block", F.explode(F.sequence(F.floor(F.col("start") / F.col("block")), F.ceil(reached / F.col("block")) - 1)).alias("place"))
     overlap = F.least("end", (F.col("place") + 1) * F.col("block")) - F.greatest("start", F.col("place") * F.col("block"))
     taken = pieces.join(uses, ["number", "place"]).groupBy("row").agg(F.round(F.sum(overlap * F.col("uses"))).alias("taken"))
-    return dealt.join(taken, "row", "left").select(F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    return dealt.join(taken.hint("merge"), "row", "left").select(F.col("id").alias(id_col), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
