@@ -1,9 +1,11 @@
 import random
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
 
 from wordtally.operators.recurring import recurring_phrases
+from wordtally.session import checkpoint_root
 
 
 @pytest.mark.parametrize("least", [2, 4])
@@ -35,3 +37,17 @@ def test_phrases_equal_those_of_a_full_search(spark, least):
 
 def test_no_articles_have_no_phrases(spark):
     assert recurring_phrases(spark.createDataFrame([], "article_id long, description string")).count() == 0
+
+
+def test_articles_with_equal_texts_are_followed_once(spark):
+    # Made-up articles with one text of 400 different words.
+    text = " ".join(f"word{i}" for i in range(400))
+    root = Path(checkpoint_root(spark).removeprefix("file:"))
+    size = lambda: sum(path.stat().st_size for path in root.rglob("*") if path.is_file())
+    written = []
+    for articles in (5, 100):
+        before = size()
+        found = recurring_phrases(spark.range(articles).selectExpr("id as article_id", f"'{text}' as description")).collect()
+        assert [tuple(row) for row in found] == [(text, 400, articles)]
+        written.append(size() - before)
+    assert written[1] < 1.5 * written[0]
